@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint root.  A local-mode session without one gets a fresh
+    private folder; on a cluster the setting is required, because streaming
+    state and written tables must live where every executor can reach them."""
     root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: streaming state and written tables need a "
-            "shared folder that every executor can reach")
-    return root
+    if root is not None:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="factorframe-"))
+        return checkpoint_root(spark)
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: streaming state and written tables need a "
+        "shared folder that every executor can reach")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
