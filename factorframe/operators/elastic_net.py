@@ -506,12 +506,15 @@ def fold_expression(fold_of: dict, segment_col: str, group_col: str) -> Column:
 
 def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str,
            segment_col: str | None = None, fit_intercept: bool = True, positive: bool = False,
-           fixed: tuple[float, float] | None = None, k: int = N_FOLDS) -> FittedCV:
+           fixed: tuple[float, float] | None = None, k: int = N_FOLDS,
+           allow_fewer_folds: bool = False) -> FittedCV:
     """Fit an elastic net per segment with group k-fold penalty search.
 
     Rows missing the target or any feature are left out.  Groups (periods or
     time blocks) are dealt to ``k`` folds per segment, heaviest first, and the
-    (segment, fold) statistics are aggregated in one Spark job.
+    (segment, fold) statistics are aggregated in one Spark job.  Fewer than
+    ``k`` groups is an error unless ``allow_fewer_folds``, which then uses one
+    fold per group (at least two).
     """
     from factorframe.operators.split import deal_folds
     from factorframe.session import cut_lineage
@@ -529,9 +532,24 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
     per_segment: dict = {}
     for r in weights:
         per_segment.setdefault(r[seg], []).append((r[group_col], int(r["w"])))
-    fold_of = {s: deal_folds(ws, k) for s, ws in per_segment.items()}
+    def folds_for(ws):
+        if allow_fewer_folds:
+            return deal_folds(ws, max(2, min(k, sum(1 for _, w in ws if w > 0))))
+        return deal_folds(ws, k)
+
+    fold_of = {s: folds_for(ws) for s, ws in per_segment.items()}
     folded = complete.withColumn("fold", fold_expression(fold_of, seg, group_col))
     stats = collect_stats(sufficient_stats(folded, [seg, "fold"], features, target),
                           [seg, "fold"], len(features))
     result = cross_validate(stats, features, fit_intercept, positive, fixed=fixed)
     return FittedCV(result, folded, seg, fold_of, group_col)
+
+
+def apply_model(fit: FittedCV, df: DataFrame, name: str, oof: bool = False) -> DataFrame:
+    """Add the model's prediction as ``name``; pooled fits need no segment column."""
+    seg = fit.segment_col
+    added = seg not in df.columns
+    if added:
+        df = df.withColumn(seg, F.lit(POOLED_KEY))
+    out = df.withColumn(name, fit.predict_oof() if oof else fit.predict_full())
+    return out.drop(seg) if added else out

@@ -194,9 +194,14 @@ class SegmentedFactorModel:
     needs only the market stage never fits the others.
     """
 
-    def __init__(self, ctx: PanelContext):
+    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = False):
         self.ctx = ctx
         self.width, _ = time_blocks(ctx.split)
+        self.lenient = allow_fewer_folds
+
+    def _fit(self, rows: DataFrame, features, target: str, segment_col: str | None = None):
+        return en.fit_cv(self._blocks(rows), features, target, "block", segment_col=segment_col,
+                         allow_fewer_folds=self.lenient)
 
     def _blocks(self, df: DataFrame) -> DataFrame:
         return df.withColumn("block", block_column(self.width))
@@ -243,27 +248,25 @@ class SegmentedFactorModel:
     # stage fits
     @cached_property
     def market(self) -> en.FittedCV:
-        return en.fit_cv(self._blocks(self.period_features), A, "y", "block")
+        return self._fit(self.period_features, A, "y")
 
     @cached_property
     def labelled_features(self) -> DataFrame:
-        d = self.decomposition.select("timestamp", "id", "m", "beta", "alpha", "dispersion", "rel_dev")
+        d = self.decomposition.select("timestamp", "id", "y", "m", "beta", "alpha", "dispersion", "rel_dev")
         return self.features.drop("y").join(d, ["timestamp", "id"])
 
     @cached_property
     def beta(self) -> en.FittedCV:
-        return en.fit_cv(self._blocks(self.labelled_features), A_WITH_SQUARES, "beta", "block",
-                         segment_col="sign_segment")
+        return self._fit(self.labelled_features, A_WITH_SQUARES, "beta", "sign_segment")
 
     @cached_property
     def dispersion(self) -> en.FittedCV:
         rows = self.period_features.drop("y").join(self.dispersion_by_period, "timestamp")
-        return en.fit_cv(self._blocks(rows), A, "dispersion", "block")
+        return self._fit(rows, A, "dispersion")
 
     @cached_property
     def volatility(self) -> en.FittedCV:
-        return en.fit_cv(self._blocks(self.labelled_features), A_WITH_SQUARES, "rel_dev", "block",
-                         segment_col="sign_segment")
+        return self._fit(self.labelled_features, A_WITH_SQUARES, "rel_dev", "sign_segment")
 
     def kept_prediction(self, fit: en.FittedCV, rows: DataFrame, target: str, name: str,
                         keys=("timestamp", "id")) -> DataFrame:
@@ -286,7 +289,7 @@ class SegmentedFactorModel:
 
     @cached_property
     def alpha(self) -> en.FittedCV:
-        return en.fit_cv(self._blocks(self.relative_alpha_rows), A, "rel_alpha", "block")
+        return self._fit(self.relative_alpha_rows, A, "rel_alpha")
 
 
 def _model_table(spark: SparkSession, fit: en.FittedCV) -> DataFrame:

@@ -1 +1,262 @@
-"""End-to-end forecasting pipelines (placeholder until fitted below)."""
+"""End-to-end forecasting pipelines.
+
+* The segmented factor model normalises the 17 factors globally, fits market,
+  beta (per sign class), dispersion, volatility (per sign class) and alpha
+  stages on the training half, and forecasts each test row as
+  dispersion × relative volatility × relative alpha, clipped and centred per
+  period.
+* The class ensemble runs one model chain per technical_22 class and a pooled
+  one, all segments in the same Spark jobs (``segment`` is part of every key),
+  and blends the pooled and class forecasts with non-negative weights.
+
+Both pipelines accept training histories too short for five cross-validation
+groups by using one fold per group (at least two); the stage jobs in
+``model_jobs`` keep the strict five-fold rule.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorframe.functions.labels import sign_label
+from factorframe.functions.stats import r_score
+from factorframe.operators import elastic_net as en
+from factorframe.operators import normalize as nz
+from factorframe.operators import postprocess, risk
+from factorframe.operators.classes import POOLED
+from factorframe.plans import normalize_jobs as nj
+from factorframe.plans.context import PanelContext
+from factorframe.plans.model_jobs import A, B, SegmentedFactorModel
+from factorframe.schema import CLASS_PRIMARY
+from factorframe.session import cut_lineage
+
+KEYS = ["timestamp", "id"]
+COMPONENTS = ["alpha_component", "market_component", "beta_component",
+              "alpha_plus_market", "alpha_plus_beta", "alpha_plus_constant"]
+
+
+# ---------------------------------------------------------------- segmented factor model
+
+def _period_means(z: DataFrame, factors, by=("timestamp",)) -> DataFrame:
+    return nz.small_table(z.groupBy(*by).agg(
+        *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in factors]))
+
+
+def _components(df: DataFrame, market_intercept: float) -> DataFrame:
+    a = F.col("dispersion_pred") * F.col("rel_vol") * F.col("rel_alpha_pred")
+    df = df.withColumn("alpha_component", a)
+    df = df.withColumn("market_component", F.col("market_pred") * F.col("beta_pred"))
+    df = df.withColumn("beta_component", F.lit(market_intercept) * F.col("beta_pred"))
+    return df.withColumns({
+        "alpha_plus_market": F.col("alpha_component") + F.col("market_component"),
+        "alpha_plus_beta": F.col("alpha_component") + F.col("beta_component"),
+        "alpha_plus_constant": F.col("alpha_component") + F.lit(market_intercept)})
+
+
+def _market_intercept(model: SegmentedFactorModel) -> float:
+    return float(next(iter(model.market.result.segments.values())).full.intercept)
+
+
+def training_components(model: SegmentedFactorModel) -> DataFrame:
+    """The six component forecasts on training rows from out-of-fold stage
+    predictions (the refit model where a stage label is missing)."""
+    rows = model.relative_alpha_rows
+    market = model.kept_prediction(model.market, model.period_features.select("timestamp", *A),
+                                   "y", "market_pred", keys=["timestamp"]).select("timestamp", "market_pred")
+    disp_rows = model.period_features.select("timestamp", *A)
+    disp = model.kept_prediction(model.dispersion, disp_rows, "dispersion", "dispersion_pred",
+                                 keys=["timestamp"]).select("timestamp", "dispersion_pred")
+    rows = model.kept_prediction(model.beta, rows, "beta", "beta_pred")
+    rows = model.kept_prediction(model.alpha, rows, "rel_alpha", "rel_alpha_pred")
+    rows = rows.join(nz.small_table(market), "timestamp", "left").join(nz.small_table(disp), "timestamp", "left")
+    return _components(rows, _market_intercept(model))
+
+
+def test_components(model: SegmentedFactorModel) -> DataFrame:
+    """Stage predictions and the six components on every clean test row, from
+    training lookups and refit models only (test y is never read by them)."""
+    ctx = model.ctx
+    test = ctx.test(A)
+    imputed = nz.impute_medians(test, model.medians, A)
+    z = nz.gaussianize(imputed, model.lookup, A)
+    period = _period_means(z, A)
+    period = en.apply_model(model.dispersion, period, "dispersion_pred")
+    period = en.apply_model(model.market, period, "market_pred").select(
+        "timestamp", "dispersion_pred", "market_pred")
+    rows = nz.add_squares(nz.scale_cross_sections(z, A), A)
+    rows = rows.withColumn("sign_segment", sign_label(CLASS_PRIMARY))
+    rows = rows.join(nz.small_table(period), "timestamp", "left")
+    rows = en.apply_model(model.volatility, rows, "rel_vol")
+    rows = en.apply_model(model.alpha, rows, "rel_alpha_pred")
+    rows = en.apply_model(model.beta, rows, "beta_pred")
+    return _components(rows, _market_intercept(model))
+
+
+def segmented_forecasts(model: SegmentedFactorModel) -> DataFrame:
+    """Test-half forecasts: alpha component clipped at 3 scaled MADs and
+    centred per period (plus a zero market return)."""
+    rows = test_components(model).select("timestamp", "id", "y",
+                                         F.col("alpha_component").alias("y_hat"))
+    rows = postprocess.winsorize_mad(rows, "y_hat", ["timestamp"])
+    return postprocess.center_forecast(rows, "y_hat", ["timestamp"]).select("timestamp", "id", "y", "y_hat")
+
+
+def segmented_factor_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True))
+
+
+def forecast_components(spark: SparkSession, root: str) -> DataFrame:
+    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    return training_components(model).select("timestamp", "id", "y", *COMPONENTS)
+
+
+def component_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """R-score of each component forecast, out-of-fold on the training half
+    ('cv') and on the held-out test half ('test')."""
+    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    parts = []
+    for sample, rows in (("cv", training_components(model)), ("test", test_components(model))):
+        long = (rows.where(F.col("y").isNotNull()).select("y", *COMPONENTS)
+                .unpivot(["y"], COMPONENTS, "component", "y_hat")
+                .where(F.col("y_hat").isNotNull()))
+        parts.append(long.groupBy("component").agg(
+            F.count(F.lit(1)).alias("n"), r_score("y", "y_hat").alias("r_score"))
+            .withColumn("sample", F.lit(sample)))
+    return parts[0].unionByName(parts[1]).select("sample", "component", "n", "r_score")
+
+
+# ---------------------------------------------------------------- class ensemble
+
+class ClassEnsembleModel:
+    """Model chains for the pooled panel and each technical_22 class, fitted
+    together with ``segment`` in every key, and their non-negative blend."""
+
+    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = True):
+        self.ctx = ctx
+        self.lenient = allow_fewer_folds
+
+    def _fit(self, rows, features, target, **kw) -> en.FittedCV:
+        return en.fit_cv(rows, features, target, "timestamp", segment_col=kw.pop("segment_col", "segment"),
+                         allow_fewer_folds=self.lenient, **kw)
+
+    @cached_property
+    def lookup(self) -> nz.RangeLookup:
+        rows = nj.with_class_segments(self.ctx.train(B, with_target=False))
+        return nz.RangeLookup.from_table(nz.fit_ranges(rows, B, segment="segment"), ["segment", "factor"])
+
+    def scores(self, rows: DataFrame) -> DataFrame:
+        """Per-segment normal scores; technical_22 is constant (0) inside a class."""
+        z = nz.gaussianize(nj.with_class_segments(rows), self.lookup, B, segment="segment",
+                           segments=nj.CLASS_SEGMENTS)
+        return z.withColumn(CLASS_PRIMARY, F.when(F.col("segment") == POOLED, F.col(CLASS_PRIMARY))
+                            .otherwise(F.lit(0.0)))
+
+    @cached_property
+    def train_scores(self) -> DataFrame:
+        return cut_lineage(self.scores(self.ctx.train(B)))
+
+    @cached_property
+    def period_features(self) -> DataFrame:
+        """Per segment and period: mean score of each factor before zero-filling
+        (0 when none) and the mean y (0 when none)."""
+        z = self.train_scores
+        return nz.small_table(z.groupBy("segment", "timestamp").agg(
+            *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in B],
+            F.coalesce(F.avg("y"), F.lit(0.0)).alias("y")))
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """Labelled rows with their segment's market return, forward beta,
+        alpha, dispersion and relative deviation."""
+        rows = self.train_scores.fillna(0.0, subset=B).where(F.col("y").isNotNull())
+        return cut_lineage(risk.decompose(rows, by=["segment", "timestamp"], entity=["id"]))
+
+    @cached_property
+    def market(self) -> en.FittedCV:
+        return self._fit(self.period_features, B, "y")
+
+    @cached_property
+    def beta(self) -> en.FittedCV:
+        return self._fit(self.labelled, B, "beta")
+
+    @cached_property
+    def dispersion_by_period(self) -> DataFrame:
+        return nz.small_table(risk.period_dispersion(self.labelled, ["segment", "timestamp"])
+                              .select("segment", "timestamp", "dispersion"))
+
+    @cached_property
+    def dispersion(self) -> en.FittedCV:
+        rows = self.period_features.drop("y").join(self.dispersion_by_period, ["segment", "timestamp"])
+        return self._fit(rows, B, "dispersion")
+
+    @cached_property
+    def volatility(self) -> en.FittedCV:
+        return self._fit(self.labelled, B, "rel_dev")
+
+    @cached_property
+    def alpha_rows(self) -> DataFrame:
+        rows = en.apply_model(self.volatility, self.labelled, "rel_vol")
+        return cut_lineage(risk.relative_alpha(rows, "rel_vol"))
+
+    @cached_property
+    def alpha(self) -> en.FittedCV:
+        return self._fit(self.alpha_rows, B, "rel_alpha")
+
+    @cached_property
+    def stack_rows(self) -> DataFrame:
+        """Per labelled row: y, the pooled chain's forecast and its class chain's."""
+        oof = self.alpha.rows.select("segment", *KEYS, self.alpha.predict_oof().alias("_oof"))
+        rows = (self.alpha_rows.join(oof, ["segment"] + KEYS, "left")
+                .withColumn("rel_alpha_pred", F.coalesce(F.col("_oof"), self.alpha.predict_full()))
+                .withColumn("forecast", F.col("dispersion") * F.col("rel_vol") * F.col("rel_alpha_pred")))
+        wide = rows.groupBy(*KEYS).agg(
+            F.first("y").alias("y"),
+            F.max(F.when(F.col("segment") == POOLED, F.col("forecast"))).alias("pooled"),
+            F.max(F.when(F.col("segment") != POOLED, F.col("forecast"))).alias("class"))
+        return cut_lineage(wide)
+
+    @cached_property
+    def stack(self) -> en.FittedCV:
+        return en.fit_cv(self.stack_rows, ["pooled", "class"], "y", "timestamp",
+                         fit_intercept=False, positive=True, allow_fewer_folds=self.lenient)
+
+    def stack_weights(self) -> tuple[float, float]:
+        w = next(iter(self.stack.result.segments.values())).full.weights
+        return float(w[0]), float(w[1])
+
+    def forecasts(self) -> DataFrame:
+        """Test-half forecasts w_pooled·pooled + w_class·class (class term only
+        for rows in a class); lookups and models come from training only."""
+        z = self.scores(self.ctx.test(B))
+        period = nz.small_table(z.groupBy("segment", "timestamp").agg(
+            *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in B]))
+        period = en.apply_model(self.dispersion, period, "dispersion_pred").select(
+            "segment", "timestamp", "dispersion_pred")
+        rows = z.fillna(0.0, subset=B).join(nz.small_table(period), ["segment", "timestamp"], "left")
+        rows = en.apply_model(self.volatility, rows, "rel_vol")
+        rows = en.apply_model(self.alpha, rows, "rel_alpha_pred")
+        rows = rows.withColumn("forecast", F.col("dispersion_pred") * F.col("rel_vol") * F.col("rel_alpha_pred"))
+        w0, w1 = self.stack_weights()
+        wide = rows.groupBy(*KEYS).agg(
+            F.first("y").alias("y"),
+            F.max(F.when(F.col("segment") == POOLED, F.col("forecast"))).alias("pooled"),
+            F.max(F.when(F.col("segment") != POOLED, F.col("forecast"))).alias("class"))
+        return wide.select(*KEYS, "y", (F.lit(w0) * F.col("pooled")
+                                        + F.lit(w1) * F.coalesce(F.col("class"), F.lit(0.0))).alias("y_hat"))
+
+
+def class_ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ClassEnsembleModel(PanelContext(spark, root)).forecasts()
+
+
+def stack_nonnegative(spark: SparkSession, root: str) -> DataFrame:
+    """Blend weights of the pooled and class forecasts (non-negative, no
+    intercept), with the chosen penalties."""
+    model = ClassEnsembleModel(PanelContext(spark, root))
+    rows = [(l1, a, t, w) for _, l1, a, t, w in en.coefficient_rows(model.stack.result)]
+    names = {"pooled": "pooled", "class": "class"}
+    rows = [(l1, a, names.get(t, t), w) for l1, a, t, w in rows]
+    return spark.createDataFrame(rows, "l1_ratio double, alpha double, term string, weight double")
