@@ -75,11 +75,12 @@ def training_components(model: SegmentedFactorModel) -> DataFrame:
     return _components(rows, _market_intercept(model))
 
 
-def test_components(model: SegmentedFactorModel) -> DataFrame:
-    """Stage predictions and the six components on every clean test row, from
-    training lookups and refit models only (test y is never read by them)."""
-    ctx = model.ctx
-    test = ctx.test(A)
+def test_components(model: SegmentedFactorModel, test: DataFrame | None = None) -> DataFrame:
+    """Stage predictions and the six components on every clean test row (or
+    the given clean rows of whole test periods), from training lookups and
+    refit models only (test y is never read by them)."""
+    if test is None:
+        test = model.ctx.test(A)
     imputed = nz.impute_medians(test, model.medians, A)
     z = nz.gaussianize(imputed, model.lookup, A)
     period = _period_means(z, A)
@@ -95,10 +96,10 @@ def test_components(model: SegmentedFactorModel) -> DataFrame:
     return _components(rows, _market_intercept(model))
 
 
-def segmented_forecasts(model: SegmentedFactorModel) -> DataFrame:
+def segmented_forecasts(model: SegmentedFactorModel, test: DataFrame | None = None) -> DataFrame:
     """Test-half forecasts: alpha component clipped at 3 scaled MADs and
     centred per period (plus a zero market return)."""
-    rows = test_components(model).select("timestamp", "id", "y",
+    rows = test_components(model, test).select("timestamp", "id", "y",
                                          F.col("alpha_component").alias("y_hat"))
     rows = postprocess.winsorize_mad(rows, "y_hat", ["timestamp"])
     return postprocess.center_forecast(rows, "y_hat", ["timestamp"]).select("timestamp", "id", "y", "y_hat")

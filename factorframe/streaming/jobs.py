@@ -1 +1,101 @@
-"""Streaming jobs (placeholder)."""
+"""Streaming jobs over the panel and the forecast log.
+
+Each job reads its table as a file stream with the declared schema, processes
+every available micro-batch with a checkpoint under the shared checkpoint
+root, and returns the table it keeps current.  Locations are stable per
+source, so running a job again resumes from its checkpoint instead of
+re-applying rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorframe.operators import postprocess, scoring
+from factorframe.plans.context import PanelContext
+from factorframe.plans.model_jobs import A, SegmentedFactorModel
+from factorframe.plans.pipeline_jobs import test_components
+from factorframe.plans.score_jobs import ScoreContext
+from factorframe.schema import PANEL_SCHEMA
+from factorframe.sources.ledger import _exists
+from factorframe.sources.panel import as_mapped_panel, clean_panel, table_location
+from factorframe.streaming.ledger_stream import (ingest_ledger_stream, running_score_stream,
+                                                 score_period_stream)
+from factorframe.streaming.panel_stream import ingest_panel_stream, merge_panel_batch
+from factorframe.streaming.sources import read_stream, run_available
+
+
+def _where(spark: SparkSession, name: str, source: str) -> str:
+    return table_location(spark, name, source)
+
+
+def stream_panel_ingest(spark: SparkSession, root: str) -> DataFrame:
+    ctx = PanelContext(spark, root)
+    source = ctx.tables.path("panel")
+    base = _where(spark, "panel_stream", source)
+    table = ingest_panel_stream(spark, source, f"{base}/table", f"{base}/quarantine",
+                                f"{base}/checkpoint")
+    return as_mapped_panel(table)
+
+
+def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    ctx = ScoreContext(spark, root)
+    source = ctx.tables.path("forecasts")
+    base = _where(spark, "ledger_stream", source)
+    return ingest_ledger_stream(spark, source, f"{base}/ledger", f"{base}/checkpoint")
+
+
+def stream_period_score(spark: SparkSession, root: str) -> DataFrame:
+    ctx = ScoreContext(spark, root)
+    source = ctx.tables.path("forecasts")
+    base = _where(spark, "period_score_stream", source)
+    return score_period_stream(spark, source, ctx.truth(), ctx.run_ids(), f"{base}/ledger",
+                               f"{base}/scores", f"{base}/checkpoint")
+
+
+def stream_running_score(spark: SparkSession, root: str) -> DataFrame:
+    ctx = ScoreContext(spark, root)
+    source = ctx.tables.path("forecasts")
+    base = _where(spark, "running_score_stream", source)
+    return running_score_stream(spark, source, ctx.truth(), ctx.run_ids(), f"{base}/ledger",
+                                f"{base}/state", f"{base}/checkpoint")
+
+
+def forecast_stream(spark: SparkSession, model: SegmentedFactorModel, source: str, base: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Forecast test periods as their cross-sections arrive.
+
+    Arriving rows are merged into a buffered panel table; every period a batch
+    touches is then forecast whole from that table (normalised with the
+    training lookups, predicted, clipped and centred per period) and its
+    forecasts are rewritten, so a late row re-forecasts its own period.
+    """
+    cut = model.ctx.split.cut
+    buffer, forecasts = f"{base}/buffer", f"{base}/forecasts"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where(F.col("timestamp") >= F.lit(cut))
+        merge_panel_batch(rows, buffer, f"{base}/quarantine", epoch)
+        touched = rows.select("timestamp").distinct()
+        periods = (spark.read.parquet(buffer).join(F.broadcast(touched), "timestamp", "left_semi")
+                   .select("timestamp", "id", *A, "y"))
+        out = test_components(model, periods).select(
+            "timestamp", "id", F.col("alpha_component").alias("y_hat"))
+        out = postprocess.winsorize_mad(out, "y_hat", ["timestamp"])
+        out = postprocess.center_forecast(out, "y_hat", ["timestamp"])
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("timestamp").parquet(forecasts))
+
+    run_available(read_stream(spark, source, PANEL_SCHEMA, max_files_per_trigger), handle,
+                  f"{base}/checkpoint")
+    if not _exists(spark, forecasts):
+        return spark.createDataFrame([], "timestamp int, id bigint, y_hat double")
+    return spark.read.parquet(forecasts).select("timestamp", "id", "y_hat")
+
+
+def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
+    ctx = PanelContext(spark, root)
+    model = SegmentedFactorModel(ctx, allow_fewer_folds=True)
+    source = ctx.tables.path("panel")
+    return forecast_stream(spark, model, source, _where(spark, "forecast_stream", source))
