@@ -14,6 +14,7 @@ from factorframe.functions.normal import centred_square, score_of_bucket
 from factorframe.operators import normalize as nz
 from factorframe.operators import ranks
 from factorframe.operators.classes import POOLED
+from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
 from factorframe.schema import (CLASS_PRIMARY, CLASS_VALUES, ENSEMBLE_FACTORS,
                                 SEGMENTED_FACTORS, squared_name)
@@ -241,3 +242,152 @@ def class_ensemble_prepare(spark: SparkSession, root: str) -> DataFrame:
     z, _ = ensemble_segment_scores(PanelContext(spark, root))
     long = z.select("segment", *KEYS, *B).unpivot(["segment"] + KEYS, B, "factor", "z")
     return long.where((F.col("segment") == POOLED) | (F.col("factor") != CLASS_PRIMARY))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what the jobs above return.
+
+def _sql_medians(factors: Sequence[str]) -> str:
+    both = "technical_22 IS NOT NULL AND technical_34 IS NOT NULL"
+    return (f"paired AS (SELECT * FROM train WHERE {both}), "
+            f"plong AS ({q.long_union('paired', ['technical_22', 'technical_34'], factors)}), "
+            "med AS (SELECT technical_22, technical_34, factor, median(value) AS median, "
+            "count(value) AS n FROM plong GROUP BY ALL)")
+
+
+def _sql_imputed(factors: Sequence[str], source: str = "clean", name: str = "imputed") -> str:
+    pivot = ", ".join(f"max(median) FILTER (WHERE factor = '{f}') AS m_{f}" for f in factors)
+    filled = ", ".join(f"coalesce(c.{f}, mw.m_{f}) AS {f}" for f in factors)
+    return (f"mw AS (SELECT technical_22 AS k22, technical_34 AS k34, {pivot} FROM med GROUP BY ALL), "
+            f"{name} AS (SELECT c.timestamp, c.id, {filled}, c.y FROM {source} c LEFT JOIN mw "
+            "ON c.technical_22 = mw.k22 AND c.technical_34 = mw.k34)")
+
+
+def _sql_buckets(source: str, factors: Sequence[str], name: str, part: str = "factor",
+                 extra_keys: Sequence[str] = ()) -> str:
+    """Long rows of ``source`` with bucket and z (NULL for missing values)."""
+    keys = list(extra_keys) + ["timestamp", "id"]
+    k = ", ".join(keys)
+    on = " AND ".join(f"l.{c} = b.{c}" for c in keys + ["factor"])
+    return (f"{name}_l AS ({q.long_union(source, keys, factors)}), "
+            f"{name}_b AS (SELECT {k}, factor, value, {q.bucket_expr('value', part)} AS bucket "
+            f"FROM {name}_l WHERE value IS NOT NULL), "
+            f"{name} AS (SELECT l.*, b.bucket, s.z FROM {name}_l l LEFT JOIN {name}_b b ON {on} "
+            f"LEFT JOIN scores s ON s.bucket = b.bucket)")
+
+
+def _sql_ranges(buckets: str) -> str:
+    return ("lows AS (SELECT factor, bucket, min(value) AS lo FROM "
+            f"{buckets} WHERE bucket IS NOT NULL GROUP BY ALL), "
+            "ranges AS (SELECT factor, bucket, "
+            "CASE WHEN row_number() OVER (PARTITION BY factor ORDER BY bucket) = 1 "
+            "THEN CAST('-Infinity' AS DOUBLE) ELSE lo END AS lo, "
+            "coalesce(lead(lo) OVER (PARTITION BY factor ORDER BY bucket), "
+            "CAST('Infinity' AS DOUBLE)) AS hi, s.z FROM lows JOIN scores s USING (bucket))")
+
+
+def _sql_scaled(zrows: str, name: str, by: str = "timestamp, factor") -> str:
+    return (f"{name}_m AS (SELECT {by}, coalesce(avg(z), 0) AS mean, "
+            "CASE WHEN stddev_samp(z) IS NULL OR stddev_samp(z) < 1e-12 THEN 1.0 "
+            f"ELSE stddev_samp(z) END AS sd FROM {zrows} GROUP BY ALL), "
+            f"{name} AS (SELECT r.timestamp, r.id, r.factor, (r.z - m.mean) / m.sd AS value, "
+            "((r.z - m.mean) / m.sd * (r.z - m.mean) / m.sd - 1) / sqrt(2) AS zsq "
+            f"FROM {zrows} r JOIN {name}_m m USING ({by}))")
+
+
+_BASE = f"{q.clean_cte(A)}, {q.SPLIT_CTE}, {q.train_cte()}, {q.test_cte()}, {q.SCORES_CTE}"
+
+GROUP_MEDIAN_SQL = f"""
+WITH {_BASE}, {_sql_medians(A)}
+SELECT technical_22, technical_34, factor, median, n FROM med
+"""
+
+IMPUTE_GROUP_MEDIAN_SQL = f"""
+WITH {_BASE}, {_sql_medians(A)}, {_sql_imputed(A)}
+SELECT * FROM imputed
+"""
+
+PERCENTILE_BUCKET_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}
+SELECT timestamp, id, factor, bucket FROM tb
+"""
+
+RANK_GAUSSIANIZE_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}
+SELECT timestamp, id, factor, bucket, z FROM tb
+"""
+
+BUCKET_RANGES_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_sql_ranges('tb')}
+SELECT factor, bucket, lo, hi, z FROM ranges
+"""
+
+_LOOKUP = ("test_l AS ({long}), "
+           "looked AS (SELECT t.timestamp, t.id, t.factor, t.value, r.bucket, r.z FROM test_l t "
+           "LEFT JOIN ranges r ON r.factor = t.factor AND t.value >= r.lo AND t.value < r.hi)")
+
+BUCKET_LOOKUP_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_sql_ranges('tb')},
+{_LOOKUP.format(long=q.long_union('test', ['timestamp', 'id'], A))}
+SELECT timestamp, id, factor, bucket, z FROM looked
+"""
+
+_PERIOD = (f"ycol AS (SELECT timestamp, 'y' AS factor, y AS z FROM train), "
+           "zrows AS (SELECT timestamp, factor, z FROM tb UNION ALL SELECT * FROM ycol), "
+           "pm AS (SELECT timestamp, factor AS \"column\", coalesce(avg(z), 0) AS mean, "
+           "CASE WHEN stddev_samp(z) IS NULL OR stddev_samp(z) < 1e-12 THEN 1.0 "
+           "ELSE stddev_samp(z) END AS sd FROM zrows GROUP BY ALL)")
+
+PERIOD_MEAN_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_PERIOD}
+SELECT timestamp, "column", mean FROM pm
+"""
+
+PERIOD_STD_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_PERIOD}
+SELECT timestamp, "column", sd FROM pm
+"""
+
+CROSS_SECTION_ZSCORE_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_sql_scaled('tb', 'sc')}
+SELECT timestamp, id, factor, value FROM sc
+"""
+
+SQUARE_FEATURES_SQL = f"""
+WITH {_BASE}, {_sql_buckets('train', A, 'tb')}, {_sql_scaled('tb', 'sc')}
+SELECT timestamp, id, factor || '_Sqr' AS factor, (value * value - 1) / sqrt(2) AS value FROM sc
+"""
+
+_BASE_B = f"{q.clean_cte(B)}, {q.SPLIT_CTE}, {q.train_cte()}, {q.SCORES_CTE}"
+
+IMPUTE_CONSTANT_SQL = f"""
+WITH {_BASE_B}, {_sql_buckets('train', B, 'tb')}
+SELECT timestamp, id, factor, coalesce(z, 0.0) AS z FROM tb
+"""
+
+NORMALIZE_PANEL_SQL = f"""
+WITH {_BASE}, {_sql_medians(A)}, {_sql_imputed(A, 'train', 'itrain')},
+{_sql_buckets('itrain', A, 'ib')}, {_sql_scaled('ib', 'sc')}
+SELECT timestamp, id, factor, value, zsq FROM sc
+"""
+
+SCORE_PREPARE_SQL = f"""
+WITH {_BASE}, {_sql_medians(A)}, {_sql_imputed(A, 'test', 'itest')},
+{_sql_buckets('train', A, 'tb')}, {_sql_ranges('tb')},
+{_LOOKUP.format(long=q.long_union('itest', ['timestamp', 'id'], A))},
+{_sql_scaled('looked', 'sc')}
+SELECT timestamp, id, factor, value, zsq FROM sc
+"""
+
+BUNDLE_ROUNDTRIP_SQL = BUCKET_RANGES_SQL
+
+_SEGMENT_ROWS = ("segrows AS (SELECT 'pooled' AS segment, * FROM train UNION ALL "
+                 f"SELECT {q.class_text('technical_22')} AS segment, * FROM train "
+                 "WHERE technical_22 IN (-0.5, 0.0, 0.5))")
+
+CLASS_ENSEMBLE_PREPARE_SQL = f"""
+WITH {_BASE_B}, {_SEGMENT_ROWS},
+{_sql_buckets('segrows', B, 'sb', part='segment, factor', extra_keys=['segment'])}
+SELECT segment, timestamp, id, factor, coalesce(z, 0.0) AS z FROM sb
+WHERE segment = 'pooled' OR factor <> 'technical_22'
+"""

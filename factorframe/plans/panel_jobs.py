@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators import classes
 from factorframe.operators.split import find_split, period_slice, split_table
+from factorframe.plans import sqltext as q
 from factorframe.schema import CLASS_PRIMARY, FACTORS, SEGMENTED_FACTORS
 from factorframe.sources.panel import (as_clean_double, as_mapped_panel, clean_panel,
                                        factor_map, ingest_panel, table_location)
@@ -161,3 +162,119 @@ def sample_panel(clean: DataFrame, rows: int = SAMPLE_ROWS, seed: int = SAMPLE_S
 def panel_sample(spark: SparkSession, root: str) -> DataFrame:
     clean = clean_panel(Tables(spark, root).panel())
     return as_mapped_panel(sample_panel(clean))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what the jobs above return.
+
+
+_PAIR = ["technical_22", "technical_34"]
+_T22 = q.class_text("technical_22")
+_T34 = q.class_text("technical_34")
+
+SEGMENT_ASSIGN_SQL = f"""
+WITH {q.clean_cte(['technical_22'], with_target=False)}
+SELECT timestamp, id, 'pooled' AS segment,
+       CASE WHEN technical_22 < 0 THEN 'neg' WHEN technical_22 = 0 THEN 'zero'
+            WHEN technical_22 > 0 THEN 'pos' END AS sign_segment
+FROM clean
+UNION ALL
+SELECT timestamp, id, {_T22} AS segment,
+       CASE WHEN technical_22 < 0 THEN 'neg' WHEN technical_22 = 0 THEN 'zero'
+            WHEN technical_22 > 0 THEN 'pos' END AS sign_segment
+FROM clean WHERE technical_22 IN (-0.5, 0.0, 0.5)
+"""
+
+CLASS_LABEL_SQL = f"""
+WITH {q.clean_cte(_PAIR, with_target=False)}
+SELECT technical_22, technical_34, {_T22} || ' & ' || {_T34} AS label, count(*) AS rows
+FROM clean GROUP BY technical_22, technical_34
+"""
+
+CLASS_RETURNS_SQL = f"""
+WITH {q.clean_cte(_PAIR)},
+tagged AS (
+  SELECT 'technical_22' AS grouping, {_T22} AS class, timestamp, y FROM clean WHERE y IS NOT NULL
+  UNION ALL SELECT 'technical_34', {_T34}, timestamp, y FROM clean WHERE y IS NOT NULL
+  UNION ALL SELECT 'both', {_T22} || ' & ' || {_T34}, timestamp, y FROM clean WHERE y IS NOT NULL)
+SELECT grouping, class, timestamp, avg(y) AS mean_y, count(*) AS rows
+FROM tagged GROUP BY grouping, class, timestamp
+"""
+
+CLASS_PIVOT_SQL = f"""
+WITH {q.clean_cte(['technical_22'])}
+SELECT timestamp,
+       avg(y) FILTER (WHERE technical_22 = -0.5) AS m_neg,
+       avg(y) FILTER (WHERE technical_22 = 0) AS m_zero,
+       avg(y) FILTER (WHERE technical_22 = 0.5) AS m_pos,
+       avg(y) FILTER (WHERE technical_22 IS NULL) AS m_na
+FROM clean WHERE y IS NOT NULL GROUP BY timestamp
+"""
+
+_RETURNS_CTE = CLASS_RETURNS_SQL.strip()[len("WITH "):].split("\nSELECT grouping, class, timestamp, avg")[0]
+
+CLASS_CORRELATION_SQL = f"""
+WITH {_RETURNS_CTE},
+r AS (SELECT grouping, class, timestamp, avg(y) AS mean_y FROM tagged GROUP BY ALL),
+p AS (SELECT grouping, count(DISTINCT timestamp) AS periods FROM r GROUP BY grouping),
+c AS (SELECT grouping, class, count(mean_y) AS present FROM r GROUP BY ALL),
+pairs AS (SELECT a.grouping, a.class AS class_a, b.class AS class_b,
+                 a.present AS pa, b.present AS pb
+          FROM c a JOIN c b ON a.grouping = b.grouping),
+corr AS (SELECT a.grouping, a.class AS class_a, b.class AS class_b,
+                {q.pearson_sql('a.mean_y', 'b.mean_y')} AS r
+         FROM r a JOIN r b ON a.grouping = b.grouping AND a.timestamp = b.timestamp
+         GROUP BY ALL)
+SELECT pairs.grouping, pairs.class_a, pairs.class_b,
+       CASE WHEN pa = p.periods AND pb = p.periods THEN corr.r END AS correlation,
+       p.periods
+FROM pairs JOIN p USING (grouping)
+LEFT JOIN corr ON corr.grouping = pairs.grouping AND corr.class_a = pairs.class_a
+              AND corr.class_b = pairs.class_b
+"""
+
+EQUITY_CURVE_SQL = f"""
+WITH {_RETURNS_CTE},
+r AS (SELECT grouping, class, timestamp, avg(y) AS mean_y FROM tagged GROUP BY ALL)
+SELECT grouping, class, timestamp, mean_y,
+       sum(mean_y) OVER (PARTITION BY grouping, class ORDER BY timestamp
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+FROM r
+"""
+
+PANEL_PROFILE_SQL = f"""
+WITH k AS (SELECT timestamp, id, count(*) AS copies,
+                  max(CASE WHEN y IS NOT NULL AND NOT ({q.is_nan('y')}) THEN 1 ELSE 0 END) AS labelled
+           FROM panel GROUP BY timestamp, id)
+SELECT sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows,
+       count(DISTINCT timestamp)::BIGINT AS periods, count(DISTINCT id)::BIGINT AS entities,
+       min(timestamp) AS first_period, max(timestamp) AS last_period,
+       sum(labelled)::BIGINT AS labelled_rows
+FROM k
+"""
+
+_COVERAGE_COLS = FACTORS + ["y"]
+FACTOR_COVERAGE_SQL = f"""
+WITH {q.clean_cte(FACTORS)},
+w AS (SELECT timestamp, count(*) AS rows, {", ".join(f"count({c}) AS {c}" for c in _COVERAGE_COLS)}
+      FROM clean GROUP BY timestamp),
+l AS ({q.long_union("w", ["timestamp", "rows"], _COVERAGE_COLS, "factor", "filled")})
+SELECT factor, timestamp, rows, filled, filled / rows AS filled_share FROM l
+"""
+
+FACTOR_SELECT_SQL = f"""
+SELECT id, timestamp, {", ".join(q.clean(c) for c in SEGMENTED_FACTORS + ["y"])} FROM panel
+"""
+
+TIME_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT timestamp FROM panel WHERE timestamp IS NOT NULL),
+p AS (SELECT timestamp, CAST(row_number() OVER (ORDER BY timestamp) - 1 AS INTEGER) AS position,
+             count(*) OVER () AS n FROM d)
+SELECT timestamp, position, CASE WHEN position < n // 2 THEN 'train' ELSE 'test' END AS half FROM p
+"""
+
+FACTOR_STACK_SQL = f"""
+WITH {q.clean_cte(SEGMENTED_FACTORS, with_target=False)}
+{q.long_union("clean", ["timestamp", "id"], SEGMENTED_FACTORS)}
+"""
