@@ -16,9 +16,10 @@ from factorframe.operators import normalize as nz
 from factorframe.operators import risk
 from factorframe.operators.split import block_column, time_blocks
 from factorframe.plans import normalize_jobs as nj
+from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
-from factorframe.schema import (CLASS_PRIMARY, ENSEMBLE_FACTORS, INTERCEPT,
-                                SEGMENTED_FACTORS, squared_name)
+from factorframe.schema import (CLASS_PRIMARY, ENSEMBLE_FACTORS, FACTORS as FACTORS_ALL,
+                                INTERCEPT, SEGMENTED_FACTORS, squared_name)
 from factorframe.session import cut_lineage
 
 A = SEGMENTED_FACTORS
@@ -319,3 +320,29 @@ def relative_alpha(spark: SparkSession, root: str) -> DataFrame:
 
 def alpha_model(spark: SparkSession, root: str) -> DataFrame:
     return _model_table(spark, SegmentedFactorModel(PanelContext(spark, root)).alpha)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what the jobs above return.
+
+TIME_BLOCK_FOLDS_SQL = f"""WITH {q.clean_cte([], with_target=False)}, {q.SPLIT_CTE}, {q.train_cte()},
+t AS (SELECT DISTINCT timestamp FROM train),
+w AS (SELECT CAST(ceil((max(timestamp) - min(timestamp) + 1) / 5.0) AS INTEGER) AS width FROM t)
+SELECT timestamp, CAST(floor(timestamp / width) AS INTEGER) AS block FROM t, w"""
+
+COEFFICIENT_REPORT_SQL = """WITH t AS (SELECT DISTINCT run_id, stage, segment, term, weight FROM model_terms)
+SELECT run_id, stage, segment, term, weight, 0 AS position FROM t WHERE term = '(intercept)'
+UNION ALL
+SELECT run_id, stage, segment, term, weight,
+       CAST(row_number() OVER (PARTITION BY run_id, stage, segment ORDER BY abs(weight), term) AS INTEGER)
+FROM t WHERE term <> '(intercept)' AND weight <> 0"""
+
+LINEAR_PREDICT_SQL = f"""WITH {q.clean_cte(FACTORS_ALL, with_target=False)}, {q.SPLIT_CTE}, {q.test_cte()},
+m AS (SELECT DISTINCT run_id, term, weight FROM model_terms WHERE stage = 'alpha' AND segment IS NULL),
+tl AS ({q.long_union('test', ['timestamp', 'id'], FACTORS_ALL)}),
+p AS (SELECT m.run_id, tl.timestamp, tl.id, sum(m.weight * coalesce(tl.value, 0)) AS s
+      FROM m JOIN tl ON tl.factor = m.term GROUP BY ALL),
+ic AS (SELECT run_id, sum(weight) AS b FROM m WHERE term = '(intercept)' GROUP BY ALL),
+g AS (SELECT r.run_id, t.timestamp, t.id FROM (SELECT DISTINCT run_id FROM m) r CROSS JOIN test t)
+SELECT g.run_id, g.timestamp, g.id, coalesce(ic.b, 0) + coalesce(p.s, 0) AS prediction
+FROM g LEFT JOIN p USING (run_id, timestamp, id) LEFT JOIN ic USING (run_id)"""

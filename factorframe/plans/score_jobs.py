@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators import postprocess, scoring
+from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
 from factorframe.sources.ledger import latest_forecasts, read_ledger, upsert_ledger
 from factorframe.sources.panel import table_location
@@ -151,3 +152,93 @@ def constant_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
         F.lit(first).cast("bigint").alias("first_test_entities"),
         F.lit(test_periods).cast("bigint").alias("test_periods"),
         "r_score", "correlation")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what the jobs above return.
+
+_LEDGER_CTES = f"""dist AS (SELECT DISTINCT * FROM forecasts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, timestamp, id
+                                        ORDER BY submitted_at DESC, submission_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY run_id, timestamp, id) AS versions FROM dist),
+led AS (SELECT run_id, timestamp, id,
+               CASE WHEN {q.is_nan('y_hat')} THEN NULL ELSE y_hat END AS y_hat,
+               timezone('UTC', submitted_at) AS submitted_at, submission_id,
+               CAST(versions AS INTEGER) AS versions
+        FROM ranked WHERE rn = 1)"""
+
+_TRUTH_CTES = f"""{q.clean_cte([])}, {q.SPLIT_CTE}, {q.test_cte()},
+truth AS (SELECT timestamp, id, y FROM test WHERE y IS NOT NULL),
+aligned AS (SELECT r.run_id, t.timestamp, t.id, t.y, coalesce(l.y_hat, 0.0) AS y_hat,
+                   l.y_hat IS NOT NULL AS submitted
+            FROM (SELECT DISTINCT run_id FROM runs) r CROSS JOIN truth t
+            LEFT JOIN led l ON l.run_id = r.run_id AND l.timestamp = t.timestamp AND l.id = t.id),
+pairs AS (SELECT l.run_id, t.y, l.y_hat FROM led l JOIN truth t USING (timestamp, id)
+          WHERE l.y_hat IS NOT NULL)"""
+
+FORECAST_LEDGER_UPSERT_SQL = f"WITH {_LEDGER_CTES}\nSELECT * FROM led"
+STREAM_LEDGER_INGEST_SQL = FORECAST_LEDGER_UPSERT_SQL
+
+FORECAST_ALIGN_SQL = f"WITH {_LEDGER_CTES}, {_TRUTH_CTES}\nSELECT * FROM aligned"
+
+R_SCORE_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES}
+SELECT run_id, count(*) AS n, {q.r_score_sql('y', 'y_hat')} AS r_score FROM pairs GROUP BY run_id"""
+
+PEARSON_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES}
+SELECT run_id, count(*) AS n, {q.pearson_sql('y_hat', 'y')} AS correlation FROM pairs GROUP BY run_id"""
+
+_PERIOD_SCORES = (f"ps AS (SELECT run_id, timestamp, count(*) AS n, {q.r_score_sql('y', 'y_hat')} "
+                  "AS r_score FROM aligned GROUP BY run_id, timestamp)")
+
+SCORE_BY_PERIOD_SQL = f"WITH {_LEDGER_CTES}, {_TRUTH_CTES}, {_PERIOD_SCORES}\nSELECT * FROM ps"
+STREAM_PERIOD_SCORE_SQL = SCORE_BY_PERIOD_SQL
+SCORE_EXPORT_SQL = SCORE_BY_PERIOD_SQL
+
+FIRST_PERIOD_SCORES_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES}, {_PERIOD_SCORES},
+o AS (SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY timestamp) AS INTEGER) AS position
+      FROM ps)
+SELECT run_id, position, timestamp, n, r_score FROM o WHERE position <= 15"""
+
+_SUMMARY = (f"bs AS (SELECT run_id, count(*) AS n, {q.r_score_sql('y', 'y_hat')} AS r_score, "
+            f"{q.pearson_sql('y_hat', 'y')} AS correlation FROM aligned GROUP BY run_id)")
+
+BACKTEST_SUMMARY_SQL = f"WITH {_LEDGER_CTES}, {_TRUTH_CTES}, {_SUMMARY}\nSELECT * FROM bs"
+STREAM_RUNNING_SCORE_SQL = BACKTEST_SUMMARY_SQL
+
+RUN_LEADERBOARD_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES}, {_SUMMARY}
+SELECT r.run_id, r.name, r.kind, bs.r_score, bs.correlation,
+       CAST(rank() OVER (ORDER BY bs.r_score DESC NULLS LAST) AS INTEGER) AS rank
+FROM runs r LEFT JOIN bs USING (run_id)"""
+
+CENTER_FORECAST_SQL = f"""WITH {_LEDGER_CTES},
+v AS (SELECT run_id, timestamp, id, y_hat FROM led WHERE y_hat IS NOT NULL)
+SELECT run_id, timestamp, id, y_hat - avg(y_hat) OVER (PARTITION BY run_id, timestamp) + 0 AS y_hat
+FROM v"""
+
+_K = "3 * sqrt(pi() / 2)"
+WINSORIZE_MAD_SQL = f"""WITH {_LEDGER_CTES},
+v AS (SELECT run_id, timestamp, id, y_hat FROM led WHERE y_hat IS NOT NULL),
+m1 AS (SELECT run_id, timestamp, avg(y_hat) AS mu FROM v GROUP BY ALL),
+s1 AS (SELECT v.run_id, v.timestamp, median(v.y_hat) AS med, avg(abs(v.y_hat - m1.mu)) AS mad
+       FROM v JOIN m1 USING (run_id, timestamp) GROUP BY ALL),
+c1 AS (SELECT v.run_id, v.timestamp, v.id,
+              CASE WHEN v.y_hat > s1.med + {_K} * s1.mad THEN s1.med + {_K} * s1.mad ELSE v.y_hat END AS y_hat
+       FROM v JOIN s1 USING (run_id, timestamp)),
+m2 AS (SELECT run_id, timestamp, avg(y_hat) AS mu FROM c1 GROUP BY ALL),
+s2 AS (SELECT c1.run_id, c1.timestamp, median(c1.y_hat) AS med, avg(abs(c1.y_hat - m2.mu)) AS mad
+       FROM c1 JOIN m2 USING (run_id, timestamp) GROUP BY ALL)
+SELECT c1.run_id, c1.timestamp, c1.id,
+       CASE WHEN c1.y_hat < s2.med - {_K} * s2.mad THEN s2.med - {_K} * s2.mad ELSE c1.y_hat END AS y_hat
+FROM c1 JOIN s2 USING (run_id, timestamp)"""
+
+BACKTEST_SQL = f"""WITH {q.clean_cte([])}, {q.SPLIT_CTE}, {q.test_cte()}
+SELECT timestamp, id, y, 0.01 AS y_hat FROM test WHERE y IS NOT NULL"""
+
+CONSTANT_FORECAST_BACKTEST_SQL = f"""WITH {q.clean_cte([])}, {q.SPLIT_CTE}, {q.train_cte()}, {q.test_cte()},
+led AS (SELECT timestamp, id, y, 0.01 AS y_hat FROM test WHERE y IS NOT NULL)
+SELECT (SELECT count(*) FROM train) AS train_rows,
+       (SELECT count(*) FROM clean WHERE timestamp = (SELECT cut FROM cut)) AS first_test_entities,
+       (SELECT count(DISTINCT timestamp) FROM test) AS test_periods,
+       {q.r_score_sql('y', 'y_hat')} AS r_score,
+       {q.pearson_sql('y_hat', 'y')} AS correlation
+FROM led"""

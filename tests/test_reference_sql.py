@@ -7,7 +7,10 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck_for
+from factorframe.plans import model_jobs as mj
 from factorframe.plans import normalize_jobs as nj
+from factorframe.plans import risk_jobs as rj
+from factorframe.plans import score_jobs as sj
 from factorframe.plans import panel_jobs as pj
 
 CASES = [
@@ -58,3 +61,40 @@ def test_normalize_job_matches_sql(request, spark, name, job, sql, folder):
     root = request.getfixturevalue(folder)
     expected = duck_for(root).execute(sql).df()
     assert_same_rows(job(spark, root), expected)
+
+
+SCORE_CASES = [
+    ("entity_cumsum", rj.entity_cumsum, rj.ENTITY_CUMSUM_SQL),
+    ("entity_shift", rj.entity_shift, rj.ENTITY_SHIFT_SQL),
+    ("forward_zero_beta", rj.forward_zero_beta, rj.FORWARD_ZERO_BETA_SQL),
+    ("forward_ols_beta", rj.forward_ols_beta, rj.FORWARD_OLS_BETA_SQL),
+    ("residual_alpha", rj.residual_alpha, rj.RESIDUAL_ALPHA_SQL),
+    ("period_dispersion", rj.period_dispersion, rj.PERIOD_DISPERSION_SQL),
+    ("relative_deviation", rj.relative_deviation, rj.RELATIVE_DEVIATION_SQL),
+    ("risk_decomposition", rj.risk_decomposition, rj.RISK_DECOMPOSITION_SQL),
+    ("period_attach", rj.period_attach, rj.PERIOD_ATTACH_SQL),
+    ("forecast_ledger_upsert", sj.forecast_ledger_upsert, sj.FORECAST_LEDGER_UPSERT_SQL),
+    ("forecast_align", sj.forecast_align, sj.FORECAST_ALIGN_SQL),
+    ("r_score", sj.r_score, sj.R_SCORE_SQL),
+    ("pearson", sj.pearson, sj.PEARSON_SQL),
+    ("score_by_period", sj.score_by_period, sj.SCORE_BY_PERIOD_SQL),
+    ("backtest_summary", sj.backtest_summary, sj.BACKTEST_SUMMARY_SQL),
+    ("first_period_scores", sj.first_period_scores, sj.FIRST_PERIOD_SCORES_SQL),
+    ("run_leaderboard", sj.run_leaderboard, sj.RUN_LEADERBOARD_SQL),
+    ("score_export", sj.score_export, sj.SCORE_EXPORT_SQL),
+    ("center_forecast", sj.center_forecast, sj.CENTER_FORECAST_SQL),
+    ("winsorize_mad", sj.winsorize_mad, sj.WINSORIZE_MAD_SQL),
+    ("backtest", sj.backtest, sj.BACKTEST_SQL),
+    ("constant_forecast_backtest", sj.constant_forecast_backtest, sj.CONSTANT_FORECAST_BACKTEST_SQL),
+    ("time_block_folds", mj.time_block_folds, mj.TIME_BLOCK_FOLDS_SQL),
+    ("coefficient_report", mj.coefficient_report, mj.COEFFICIENT_REPORT_SQL),
+    ("linear_predict", mj.linear_predict, mj.LINEAR_PREDICT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SCORE_CASES, ids=[c[0] for c in SCORE_CASES])
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_risk_and_score_job_matches_sql(request, spark, name, job, sql, folder):
+    root = request.getfixturevalue(folder)
+    expected = duck_for(root).execute(sql).df()
+    assert_same_rows(job(spark, root), expected)
