@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from factorframe.functions.normal import centred_square, double_sql, score_of_bucket
 from factorframe.operators import ranks
 from factorframe.schema import CLASS_PRIMARY, CLASS_SECONDARY, squared_name
+from factorframe.session import cut_lineage
 
 # Largest fitted lookup collected to build column expressions.
 MAX_LOOKUP_ROWS = 1_000_000
@@ -25,13 +26,26 @@ MAX_LOOKUP_ROWS = 1_000_000
 MIN_DEVIATION = 1e-12
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Materialise an aggregated table whose size is checked to be small and
-    mark it for broadcast; beyond the bound it stays a regular (shuffled) input."""
-    head = df.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+def small_table(df: DataFrame) -> DataFrame:
+    """Mark an aggregated table for broadcast.
+
+    Callers use it only for tables whose size the data model bounds: one row
+    per period (the set of periods is fixed by the calendar), per class pair
+    or segment and period, or per run and period.  The table is built inside
+    the same query as a broadcast exchange, so the large side is never
+    shuffled to meet it.
+    """
+    return F.broadcast(df)
+
+
+def collected(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """Compute a small, reused table once and keep it as a local, broadcast
+    relation.  Its size is checked: beyond ``max_rows`` this is an error, not
+    a silent broadcast of a large table."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"table exceeds the {max_rows} rows allowed for a lookup")
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def long_values(wide: DataFrame, keys: Sequence[str], factors: Sequence[str],
@@ -50,7 +64,8 @@ def group_medians(train: DataFrame, factors: Sequence[str],
     its count ``n``.
     """
     pair = list(pair)
-    rows = train.where(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull())
+    rows = cut_lineage(train.where(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull())
+                       .select(*dict.fromkeys([*pair, *factors])), "paired-rows")
     long = long_values(rows.select(*pair, *[F.col(f).alias(f"_v_{f}") for f in factors]),
                        pair, [f"_v_{f}" for f in factors])
     long = long.withColumn("factor", F.regexp_replace("factor", "^_v_", ""))
@@ -114,22 +129,19 @@ class RangeLookup:
         return F.broadcast(spark.createDataFrame(self.rows, self.schema))
 
     def bucket_sql(self, value_sql: str, key: tuple) -> str:
-        """Bucket of a value under one key's ranges as SQL text: a balanced tree
-        of comparisons, depth about log2 of the bucket count."""
+        """Bucket of a value under one key's ranges as SQL text: the number of
+        lower bounds (after the open first one) at or below the value indexes
+        the sorted bucket list.  The expression stays small whatever the
+        number of buckets, so wide projections keep compiling."""
         entries = self.ranges.get(key)
         if not entries:
             return "CAST(NULL AS INT)"
-        los = [lo for lo, _ in entries]
-        buckets = [b for _, b in entries]
-
-        def tree(i: int, j: int) -> str:
-            if i == j:
-                return str(buckets[i])
-            mid = (i + j + 1) // 2
-            return (f"CASE WHEN {value_sql} < {double_sql(los[mid])} "
-                    f"THEN {tree(i, mid - 1)} ELSE {tree(mid, j)} END")
-
-        return f"CASE WHEN {value_sql} IS NULL THEN CAST(NULL AS INT) ELSE {tree(0, len(entries) - 1)} END"
+        bounds = ", ".join(double_sql(lo) for lo, _ in entries[1:])
+        buckets = ", ".join(str(b) for _, b in entries)
+        if not bounds:
+            return f"CASE WHEN {value_sql} IS NULL THEN CAST(NULL AS INT) ELSE {buckets} END"
+        return (f"CASE WHEN {value_sql} IS NULL THEN CAST(NULL AS INT) ELSE "
+                f"get(array({buckets}), size(filter(array({bounds}), l -> l <= {value_sql}))) END")
 
     def bucket(self, value: str, key: tuple) -> Column:
         return F.expr(self.bucket_sql(f"`{value}`", key))

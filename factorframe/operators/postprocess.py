@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators import ranks
 from factorframe.operators.normalize import small_table
+from factorframe.session import cut_lineage
 
 SCALE = math.sqrt(math.pi / 2.0)
 
@@ -29,6 +30,7 @@ def winsorize_mad(df: DataFrame, col: str = "y_hat", by: Sequence[str] = ("times
     """Cap at median + k·c·MAD, recompute both on the capped values, then floor
     at median - k·c·MAD (c = sqrt(pi/2), MAD about the mean).  NULLs stay."""
     by = list(by)
+    df = cut_lineage(df, "winsorize-input")
     present = df.where(F.col(col).isNotNull())
     s1 = _centre_and_spread(present, by, col)
     capped = (df.join(s1, by, "left")
@@ -36,6 +38,7 @@ def winsorize_mad(df: DataFrame, col: str = "y_hat", by: Sequence[str] = ("times
                                       F.col("_med") + F.lit(k * SCALE) * F.col("_mad"))
                           .otherwise(F.col(col)))
               .drop("_med", "_mad"))
+    capped = cut_lineage(capped, "winsorize-capped")
     s2 = _centre_and_spread(capped.where(F.col(col).isNotNull()), by, col)
     return (capped.join(s2, by, "left")
             .withColumn(col, F.when(F.col(col) < F.col("_med") - F.lit(k * SCALE) * F.col("_mad"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorframe.functions.normal import bucket_of_rank, score_of_bucket
+from factorframe.session import cut_lineage
 
 DEFAULT_BINS = 32
 SKETCH_ACCURACY = 10_000
@@ -32,7 +33,9 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
     """For every distinct non-null value of every key: its multiplicity ``k``,
     the number of smaller values ``below`` and the key's count ``n``."""
     keys = list(keys)
-    counts = value_counts(long_df, keys, value)
+    # the distinct-value counts feed the cut points, the bins and the offsets:
+    # write them once instead of recomputing the upstream plan three times
+    counts = cut_lineage(value_counts(long_df, keys, value), "value-counts")
     if bins > 1:
         qs = [i / bins for i in range(1, bins)]
         cuts = counts.groupBy(*keys).agg(

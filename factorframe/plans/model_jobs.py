@@ -122,6 +122,25 @@ def diagnostics(fit: en.FittedCV, target: str = "y") -> DataFrame:
         "train_correlation", "train_r_score", "cv_correlation", "cv_r_score")
 
 
+def segment_diagnostics(fit: en.FittedCV, target: str) -> DataFrame:
+    """Per segment: penalties, sparsity and training / out-of-fold fit quality."""
+    spark = fit.rows.sparkSession
+    meta = spark.createDataFrame(
+        [(str(seg), float(sf.full.l1_ratio), float(sf.full.alpha), int((sf.full.weights != 0).sum()))
+         for seg, sf in fit.result.segments.items()],
+        "segment string, l1_ratio double, alpha double, nonzero int")
+    rows = fit.rows.select(F.col(fit.segment_col).cast("string").alias("segment"),
+                           F.col(target).alias("y"), fit.predict_full().alias("train"),
+                           fit.predict_oof().alias("cv"))
+    quality = rows.groupBy("segment").agg(
+        pearson("train", "y").alias("train_correlation"),
+        r_score("y", "train").alias("train_r_score"),
+        pearson("cv", "y").alias("cv_correlation"),
+        r_score("y", "cv").alias("cv_r_score"))
+    return (F.broadcast(meta).join(quality, "segment", "left")
+            .withColumn("rejected", F.col("nonzero") == 0))
+
+
 def fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics(EnsembleData(PanelContext(spark, root)).cv)
 
@@ -209,7 +228,7 @@ class SegmentedFactorModel:
 
     @cached_property
     def medians(self) -> DataFrame:
-        return nz.small_table(nz.group_medians(self.ctx.train(A, with_target=False), A))
+        return nz.collected(nz.group_medians(self.ctx.train(A, with_target=False), A))
 
     @cached_property
     def _normalized(self):
@@ -235,7 +254,7 @@ class SegmentedFactorModel:
         means = z.groupBy("timestamp").agg(
             *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in A],
             F.coalesce(F.avg("y"), F.lit(0.0)).alias("y"))
-        return nz.small_table(means)
+        return nz.collected(means)
 
     @cached_property
     def decomposition(self) -> DataFrame:
@@ -244,7 +263,7 @@ class SegmentedFactorModel:
     @cached_property
     def dispersion_by_period(self) -> DataFrame:
         rows = self.decomposition
-        return nz.small_table(risk.period_dispersion(rows).select("timestamp", "dispersion"))
+        return nz.collected(risk.period_dispersion(rows).select("timestamp", "dispersion"))
 
     # stage fits
     @cached_property
@@ -346,3 +365,19 @@ ic AS (SELECT run_id, sum(weight) AS b FROM m WHERE term = '(intercept)' GROUP B
 g AS (SELECT r.run_id, t.timestamp, t.id FROM (SELECT DISTINCT run_id FROM m) r CROSS JOIN test t)
 SELECT g.run_id, g.timestamp, g.id, coalesce(ic.b, 0) + coalesce(p.s, 0) AS prediction
 FROM g LEFT JOIN p USING (run_id, timestamp, id) LEFT JOIN ic USING (run_id)"""
+
+
+def stage_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Fit quality of every stage model of the segmented factor model.  Uses one
+    fold per group when the training history is too short for five."""
+    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    stages = [("market", model.market, "y"), ("beta", model.beta, "beta"),
+              ("dispersion", model.dispersion, "dispersion"),
+              ("volatility", model.volatility, "rel_dev"), ("alpha", model.alpha, "rel_alpha")]
+    parts = [segment_diagnostics(fit, target).withColumn("stage", F.lit(stage))
+             for stage, fit, target in stages]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("stage", "segment", "l1_ratio", "alpha", "nonzero", "rejected",
+                      "train_correlation", "train_r_score", "cv_correlation", "cv_r_score")

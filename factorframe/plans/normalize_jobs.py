@@ -18,7 +18,7 @@ from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
 from factorframe.schema import (CLASS_PRIMARY, CLASS_VALUES, ENSEMBLE_FACTORS,
                                 SEGMENTED_FACTORS, squared_name)
-from factorframe.session import scratch_path
+from factorframe.session import cut_lineage, scratch_path
 
 A = SEGMENTED_FACTORS
 B = ENSEMBLE_FACTORS
@@ -151,9 +151,9 @@ def normalized_training(ctx: PanelContext, medians: DataFrame | None = None) ->
     Raw class columns are kept as ``raw_technical_22`` / ``raw_technical_34``."""
     train = ctx.train(A)
     if medians is None:
-        medians = nz.group_medians(ctx.train(A, with_target=False), A)
+        medians = nz.collected(nz.group_medians(ctx.train(A, with_target=False), A))
     imputed = nz.impute_medians(train, medians, A)
-    imputed = imputed.withColumn("raw_" + CLASS_PRIMARY, F.col(CLASS_PRIMARY))
+    imputed = cut_lineage(imputed.withColumn("raw_" + CLASS_PRIMARY, F.col(CLASS_PRIMARY)), "imputed")
     lookup = nz.RangeLookup.from_table(nz.fit_ranges(imputed, A), ["factor"])
     z = nz.gaussianize(imputed, lookup, A)
     scaled = nz.scale_cross_sections(z, A)
@@ -192,7 +192,7 @@ def prepare_scoring(test: DataFrame, medians: DataFrame, lookup: nz.RangeLookup,
 
 def score_prepare(spark: SparkSession, root: str) -> DataFrame:
     ctx = PanelContext(spark, root)
-    medians = nz.small_table(nz.group_medians(ctx.train(A, with_target=False), A))
+    medians = nz.collected(nz.group_medians(ctx.train(A, with_target=False), A))
     _, lookup = training_lookup(ctx)
     return _long_pair(prepare_scoring(ctx.test(A), medians, lookup))
 

@@ -72,7 +72,7 @@ def training_components(model: SegmentedFactorModel) -> DataFrame:
     rows = model.kept_prediction(model.beta, rows, "beta", "beta_pred")
     rows = model.kept_prediction(model.alpha, rows, "rel_alpha", "rel_alpha_pred")
     rows = rows.join(nz.small_table(market), "timestamp", "left").join(nz.small_table(disp), "timestamp", "left")
-    return _components(rows, _market_intercept(model))
+    return cut_lineage(_components(rows, _market_intercept(model)), "train-components")
 
 
 def test_components(model: SegmentedFactorModel, test: DataFrame | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def test_components(model: SegmentedFactorModel, test: DataFrame | None = None)
     if test is None:
         test = model.ctx.test(A)
     imputed = nz.impute_medians(test, model.medians, A)
-    z = nz.gaussianize(imputed, model.lookup, A)
+    z = cut_lineage(nz.gaussianize(imputed, model.lookup, A), "test-scores")
     period = _period_means(z, A)
     period = en.apply_model(model.dispersion, period, "dispersion_pred")
     period = en.apply_model(model.market, period, "market_pred").select(
@@ -93,7 +93,7 @@ def test_components(model: SegmentedFactorModel, test: DataFrame | None = None)
     rows = en.apply_model(model.volatility, rows, "rel_vol")
     rows = en.apply_model(model.alpha, rows, "rel_alpha_pred")
     rows = en.apply_model(model.beta, rows, "beta_pred")
-    return _components(rows, _market_intercept(model))
+    return cut_lineage(_components(rows, _market_intercept(model)), "test-components")
 
 
 def segmented_forecasts(model: SegmentedFactorModel, test: DataFrame | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ class ClassEnsembleModel:
         """Per segment and period: mean score of each factor before zero-filling
         (0 when none) and the mean y (0 when none)."""
         z = self.train_scores
-        return nz.small_table(z.groupBy("segment", "timestamp").agg(
+        return nz.collected(z.groupBy("segment", "timestamp").agg(
             *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in B],
             F.coalesce(F.avg("y"), F.lit(0.0)).alias("y")))
 
@@ -185,8 +185,8 @@ class ClassEnsembleModel:
 
     @cached_property
     def dispersion_by_period(self) -> DataFrame:
-        return nz.small_table(risk.period_dispersion(self.labelled, ["segment", "timestamp"])
-                              .select("segment", "timestamp", "dispersion"))
+        return nz.collected(risk.period_dispersion(self.labelled, ["segment", "timestamp"])
+                            .select("segment", "timestamp", "dispersion"))
 
     @cached_property
     def dispersion(self) -> en.FittedCV:
@@ -231,7 +231,7 @@ class ClassEnsembleModel:
     def forecasts(self) -> DataFrame:
         """Test-half forecasts w_pooled·pooled + w_class·class (class term only
         for rows in a class); lookups and models come from training only."""
-        z = self.scores(self.ctx.test(B))
+        z = cut_lineage(self.scores(self.ctx.test(B)), "ensemble-test-scores")
         period = nz.small_table(z.groupBy("segment", "timestamp").agg(
             *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in B]))
         period = en.apply_model(self.dispersion, period, "dispersion_pred").select(

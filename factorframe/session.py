@@ -61,12 +61,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{require_checkpoint_root(spark)}/factorframe/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a stage so later stages reuse it and a lost executor does not
-    replay the whole plan.  Uses a reliable checkpoint in the shared folder when
-    the cluster names one; otherwise keeps the stage cached (recomputed from
-    lineage on loss)."""
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise a stage as a Parquet table under the shared checkpoint root
+    and continue from the written table.
+
+    Later stages then reuse the result instead of recomputing its plan, and a
+    lost executor replays only from the written table.  One write job, no
+    double computation (a reliable RDD checkpoint of an unpersisted plan
+    computes it twice), and the read-back is columnar, so later projections
+    prune columns.
+    """
     spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -83,7 +83,6 @@ def upsert_ledger(batch: DataFrame, path: str) -> None:
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp").parquet(path))
-    merged.unpersist()
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

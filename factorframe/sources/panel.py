@@ -37,8 +37,10 @@ def clean_panel(raw: DataFrame, factors: Sequence[str] | None = None,
     """
     factors = list(FACTORS if factors is None else factors)
     values = factors + ([TARGET] if with_target else [])
-    return (raw.where(key_is_present())
-            .select(F.col("timestamp"), F.col("id"), *[as_clean_double(c) for c in values])
+    exprs = ["timestamp", "id"] + [
+        f"nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS `{c}`" for c in values]
+    return (raw.where("timestamp IS NOT NULL AND id IS NOT NULL")
+            .selectExpr(*exprs)
             .dropDuplicates(KEYS))
 
 

@@ -51,7 +51,6 @@ def _rewrite_periods(fresh: DataFrame, path: str, keys: Sequence[str]) -> None:
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp").parquet(path))
-    merged.unpersist()
 
 
 def score_period_stream(spark: SparkSession, source: str, truth: DataFrame, ids: Sequence,
@@ -172,7 +171,6 @@ def running_score_stream(spark: SparkSession, source: str, truth: DataFrame, ids
         spark.createDataFrame(out, _state_schema()).write.mode("overwrite").parquet(
             f"{state}/version={int(epoch)}")
         upsert_ledger(batch, ledger)
-        rows.unpersist()
 
     run_available(read_stream(spark, source, FORECASTS_SCHEMA, max_files_per_trigger), handle, checkpoint)
     return pooled_from_state(spark, state, truth, id_list)

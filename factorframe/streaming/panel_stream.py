@@ -32,7 +32,6 @@ def merge_panel_batch(batch: DataFrame, table: str, quarantine: str, epoch: int)
     merged = cut_lineage(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("timestamp").parquet(table))
-    merged.unpersist()
 
 
 def ingest_panel_stream(spark: SparkSession, source: str, table: str, quarantine: str,
