@@ -510,12 +510,14 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
            allow_fewer_folds: bool = False) -> FittedCV:
     """Fit an elastic net per segment with group k-fold penalty search.
 
-    Rows missing the target or any feature are left out.  One Spark job sums
-    the statistics per (segment, group); groups (periods or time blocks) are
-    then dealt to ``k`` folds per segment on their row counts, heaviest first,
-    and fold statistics are sums of group statistics.  Fewer than ``k`` groups
-    is an error unless ``allow_fewer_folds``, which then uses one fold per
-    group (at least two).
+    Rows missing the target or any feature are left out.  A first, cheap job
+    counts the rows of every (segment, group); groups (periods or time blocks)
+    are dealt to ``k`` folds per segment on those counts, heaviest first.  A
+    second job sums the statistics per (segment, fold): each partition emits
+    at most segments × folds partial sums, however many periods it holds.
+    Fewer than ``k`` groups is an error unless ``allow_fewer_folds``, which
+    then uses one fold per group (at least two) and skips segments seen in a
+    single group.
     """
     from factorframe.operators.split import deal_folds
 
@@ -525,24 +527,24 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
     complete = rows.where(F.col(seg).isNotNull() & F.col(target).isNotNull())
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
-    by_group = collect_stats(sufficient_stats(complete, [seg, group_col], features, target),
-                             [seg, group_col], len(features))
+    counts = complete.groupBy(seg, group_col).agg(F.count(F.lit(1)).alias("w")).collect()
     per_segment: dict = {}
-    for (s_key, g_key), st in by_group.items():
-        per_segment.setdefault(s_key, []).append((g_key, int(round(st.n))))
+    for r in counts:
+        per_segment.setdefault(r[seg], []).append((r[group_col], int(r["w"])))
+    if allow_fewer_folds:
+        per_segment = {s_key: ws for s_key, ws in per_segment.items() if len(ws) >= 2}
 
     def folds_for(ws):
         if allow_fewer_folds:
-            return deal_folds(ws, max(2, min(k, sum(1 for _, w in ws if w > 0))))
+            return deal_folds(ws, max(2, min(k, len(ws))))
         return deal_folds(ws, k)
 
     fold_of = {s_key: folds_for(ws) for s_key, ws in per_segment.items()}
-    stats: dict[tuple, Stats] = {}
-    for (s_key, g_key), st in by_group.items():
-        key = (s_key, fold_of[s_key][g_key])
-        stats[key] = stats[key] + st if key in stats else st
+    folded = complete.withColumn("fold", fold_expression(fold_of, seg, group_col)) \
+        .where(F.col("fold").isNotNull())
+    stats = collect_stats(sufficient_stats(folded, [seg, "fold"], features, target),
+                          [seg, "fold"], len(features))
     result = cross_validate(stats, features, fit_intercept, positive, fixed=fixed)
-    folded = complete.withColumn("fold", fold_expression(fold_of, seg, group_col))
     return FittedCV(result, folded, seg, fold_of, group_col)
 
 

@@ -58,7 +58,7 @@ def test_panel_stream_restart_matches_batch(spark):
     table = ingest_panel_stream(spark, source, f"{base}/t", f"{base}/q", f"{base}/c", max_files_per_trigger=1)
     expected = clean_panel(spark.createDataFrame(first + second + third, PANEL_SCHEMA))
     got = table.select(*expected.columns)
-    assert got.count() == 5
+    assert got.count() == expected.count() == 6
     assert sorted(map(tuple, got.select("timestamp", "id", "y", "derived_0").collect()),
                   key=str) == sorted(map(tuple, expected.select("timestamp", "id", "y", "derived_0").collect()),
                                      key=str)
