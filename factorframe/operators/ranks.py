@@ -40,7 +40,8 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
         qs = [i / bins for i in range(1, bins)]
         cuts = counts.groupBy(*keys).agg(
             F.percentile_approx(value, qs, SKETCH_ACCURACY).alias("_cuts"))
-        binned = (counts.join(cuts, keys)
+        # one row of cut points per key: bounded by the number of keys
+        binned = (counts.join(F.broadcast(cuts), keys)
                   .withColumn("_bin", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
                   .drop("_cuts"))
     else:
@@ -55,7 +56,8 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
         F.sum("_bin_k").over(by_key).alias("n"))
     in_bin = (Window.partitionBy(*keys, "_bin").orderBy(value)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (binned.join(offsets, keys + ["_bin"])
+    # offsets have one row per key and bin: bounded by keys × bins
+    return (binned.join(F.broadcast(offsets), keys + ["_bin"])
             .select(*keys, value, "k",
                     (F.col("_offset") + F.coalesce(F.sum("k").over(in_bin), F.lit(0)))
                     .cast("bigint").alias("below"),

@@ -169,3 +169,17 @@ def test_clean_panel_drops_copies_and_nan(spark):
     df = spark.createDataFrame(rows, "timestamp int, id bigint, f float, y float")
     out = clean_panel(df, ["f"]).orderBy("timestamp").collect()
     assert len(out) == 2 and out[0]["f"] is None and out[1]["f"] == 2.0
+
+
+def test_panel_sample_laws(spark):
+    from factorframe.plans.panel_jobs import sample_panel
+    # a made-up complete panel: 10 periods x 20 entities
+    rows = [(t, i, float(t * 100 + i)) for t in range(10) for i in range(20)]
+    df = spark.createDataFrame(rows, "timestamp int, id bigint, y double")
+    out = sample_panel(df, rows=50, seed=42)
+    got = out.collect()
+    assert len({r["timestamp"] for r in got}) == 5
+    assert len({r["id"] for r in got}) == 10
+    assert len(got) == 50
+    again = sample_panel(df, rows=50, seed=42).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, again))
