@@ -20,6 +20,9 @@ from factorframe.session import cut_lineage
 
 DEFAULT_BINS = 32
 SKETCH_ACCURACY = 10_000
+# Keys with at most this many distinct values are ranked in one window
+# partition; wider keys are split into quantile bins ranked in parallel.
+SINGLE_TASK_VALUES = 2_000_000
 
 
 def value_counts(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -36,6 +39,10 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
     # the distinct-value counts feed the cut points, the bins and the offsets:
     # write them once instead of recomputing the upstream plan three times
     counts = cut_lineage(value_counts(long_df, keys, value), "value-counts")
+    if bins > 1:
+        widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if widest <= SINGLE_TASK_VALUES:
+            bins = 1
     if bins > 1:
         qs = [i / bins for i in range(1, bins)]
         cuts = counts.groupBy(*keys).agg(

@@ -211,10 +211,13 @@ class SegmentedFactorModel:
     """The five-stage segmented factor model fitted on the training half.
 
     Stages are fitted lazily and each keeps its fitted rows, so a job that
-    needs only the market stage never fits the others.
+    needs only the market stage never fits the others.  Stage labels that
+    need twenty rows ahead can leave a short training history with fewer than
+    five time blocks; the fit then uses one fold per block (at least two)
+    unless ``allow_fewer_folds`` is off, in which case it raises.
     """
 
-    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = False):
+    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = True):
         self.ctx = ctx
         self.width, _ = time_blocks(ctx.split)
         self.lenient = allow_fewer_folds

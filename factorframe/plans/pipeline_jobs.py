@@ -10,8 +10,7 @@
   and blends the pooled and class forecasts with non-negative weights.
 
 Both pipelines accept training histories too short for five cross-validation
-groups by using one fold per group (at least two); the stage jobs in
-``model_jobs`` keep the strict five-fold rule.
+groups by using one fold per group (at least two).
 """
 
 from __future__ import annotations

@@ -29,19 +29,21 @@ def key_is_present() -> Column:
 
 
 def clean_panel(raw: DataFrame, factors: Sequence[str] | None = None,
-                with_target: bool = True) -> DataFrame:
+                with_target: bool = True, copies_only: bool = True) -> DataFrame:
     """One row per (timestamp, id) with the listed factors (all by default) and y.
 
     Only the requested columns are read and shuffled: the projection sits below
-    the de-duplication, so the Parquet scan prunes every other column.
+    the de-duplication, so the Parquet scan prunes every other column.  Rows
+    repeated under one key are delivered as exact copies, so a plain DISTINCT
+    (no per-column ``first`` buffers) removes them; ``copies_only=False``
+    de-duplicates on the key alone for inputs without that guarantee.
     """
     factors = list(FACTORS if factors is None else factors)
     values = factors + ([TARGET] if with_target else [])
     exprs = ["timestamp", "id"] + [
         f"nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS `{c}`" for c in values]
-    return (raw.where("timestamp IS NOT NULL AND id IS NOT NULL")
-            .selectExpr(*exprs)
-            .dropDuplicates(KEYS))
+    projected = raw.where("timestamp IS NOT NULL AND id IS NOT NULL").selectExpr(*exprs)
+    return projected.distinct() if copies_only else projected.dropDuplicates(KEYS)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def ingest_panel(raw: DataFrame, table_path: str, quarantine_path: str) -> DataF
     the time split.
     """
     quarantined_rows(raw).write.mode("overwrite").parquet(quarantine_path)
-    (clean_panel(raw)
+    (clean_panel(raw, copies_only=False)
      .sortWithinPartitions("timestamp")
      .write.mode("overwrite").parquet(table_path))
     spark = raw.sparkSession

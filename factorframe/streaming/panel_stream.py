@@ -22,7 +22,7 @@ from factorframe.streaming.sources import read_stream, run_available
 def merge_panel_batch(batch: DataFrame, table: str, quarantine: str, epoch: int) -> None:
     spark = batch.sparkSession
     quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
-    incoming = clean_panel(batch)
+    incoming = clean_panel(batch, copies_only=False)
     if _exists(spark, table):
         touched = incoming.select("timestamp").distinct()
         current = spark.read.parquet(table).join(F.broadcast(touched), "timestamp", "left_semi")

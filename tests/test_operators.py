@@ -37,8 +37,10 @@ def test_range_lookup_on_probes(spark):
     assert got == [24, 61, 61, 99, None]
 
 
-def test_ranks_are_exact_with_many_bins_and_ties(spark):
-    # made-up values with heavy ties, spread over several bins
+@pytest.mark.parametrize("single_task_values", [0, 10_000])
+def test_ranks_are_exact_with_many_bins_and_ties(spark, monkeypatch, single_task_values):
+    # made-up values with heavy ties; with a zero limit they are ranked in bins
+    monkeypatch.setattr(ranks, "SINGLE_TASK_VALUES", single_task_values)
     values = [float(v % 37) for v in range(2000)] + [float(v) for v in range(500)]
     long = _long(spark, values)
     got = {r["value"]: (r["below"], r["k"]) for r in ranks.value_ranks(long, ["factor"], bins=8).collect()}
