@@ -16,12 +16,10 @@ unpenalised intercept b and features used as given (no rescaling).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,51 +44,14 @@ def _stat_layout(p: int) -> tuple[int, np.ndarray, np.ndarray]:
     return 3 + 2 * p + len(iu[0]), iu[0], iu[1]
 
 
-def _partial_stats(batches: Iterator[pa.RecordBatch], keys: list[str], xs: list[str],
-                   y: str) -> Iterator[pa.RecordBatch]:
-    """Per-partition sums for each group key, emitted once per partition in
-    long form (key..., slot, value)."""
-    p = len(xs)
-    size, iu, ju = _stat_layout(p)
-    acc: dict[tuple, np.ndarray] = {}
-    key_types: list = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        key_types = [batch.schema.field(k).type for k in keys]
-        X = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float)
-                             for c in xs]) if p else np.zeros((batch.num_rows, 0))
-        Y = batch.column(y).to_numpy(zero_copy_only=False).astype(float)
-        if keys:
-            codes, uniques = pd.MultiIndex.from_arrays(
-                [batch.column(k).to_pandas() for k in keys]).factorize()
-            groups = [(tuple(u), codes == g) for g, u in enumerate(uniques)]
-        else:
-            groups = [((), np.ones(batch.num_rows, dtype=bool))]
-        for key, idx in groups:
-            xi, yi = X[idx], Y[idx]
-            xtx = xi.T @ xi
-            vec = np.concatenate([[len(yi), yi.sum(), yi @ yi], xi.sum(0), xi.T @ yi, xtx[iu, ju]])
-            if key in acc:
-                acc[key] += vec
-            else:
-                acc[key] = vec
-    if not acc:
-        return
-    out_keys = [[] for _ in keys]
-    slots, values = [], []
-    for key, vec in acc.items():
-        for j, k in enumerate(key):
-            out_keys[j].extend([k] * size)
-        slots.extend(range(size))
-        values.extend(vec.tolist())
-    arrays = ([pa.array(vals, type=t) for vals, t in zip(out_keys, key_types)]
-              + [pa.array(slots, pa.int32()), pa.array(values, pa.float64())])
-    yield pa.RecordBatch.from_arrays(arrays, names=keys + ["slot", "value"])
-
-
 def sufficient_stats(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str) -> DataFrame:
-    """Long table (keys..., slot, value) of summed statistics per key."""
+    """Long table (keys..., slot, value) of summed statistics per key.
+
+    Each partition adds up its Arrow batches with NumPy and emits one partial
+    sum per key it holds; Spark then sums the partials per (key, slot).  The
+    per-partition function is self-contained (defined here, importing only
+    NumPy, pandas and PyArrow), so executors need nothing but those.
+    """
     keys, xs = list(keys), list(xs)
     schema = T.StructType([df.schema[k] for k in keys]
                           + [T.StructField("slot", T.IntegerType()),
@@ -98,7 +59,45 @@ def sufficient_stats(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: s
     rows = df.select(*keys, *[F.col(c).cast("double") for c in xs], F.col(y).cast("double"))
 
     def partial(batches):
-        return _partial_stats(batches, keys, xs, y)
+        import numpy as np
+        import pandas as pd
+        import pyarrow as pa
+
+        p = len(xs)
+        iu, ju = np.triu_indices(p)
+        size = 3 + 2 * p + len(iu)
+        acc: dict = {}
+        key_types: list = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            key_types = [batch.schema.field(k).type for k in keys]
+            X = (np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float)
+                                  for c in xs]) if p else np.zeros((batch.num_rows, 0)))
+            Y = batch.column(y).to_numpy(zero_copy_only=False).astype(float)
+            if keys:
+                codes, uniques = pd.MultiIndex.from_arrays(
+                    [batch.column(k).to_pandas() for k in keys]).factorize()
+                groups = [(tuple(u), codes == g) for g, u in enumerate(uniques)]
+            else:
+                groups = [((), np.ones(batch.num_rows, dtype=bool))]
+            for key, idx in groups:
+                xi, yi = X[idx], Y[idx]
+                xtx = xi.T @ xi
+                vec = np.concatenate([[len(yi), yi.sum(), yi @ yi], xi.sum(0), xi.T @ yi, xtx[iu, ju]])
+                acc[key] = acc[key] + vec if key in acc else vec
+        if not acc:
+            return
+        out_keys: list = [[] for _ in keys]
+        slots, values = [], []
+        for key, vec in acc.items():
+            for j, k in enumerate(key):
+                out_keys[j].extend([k] * size)
+            slots.extend(range(size))
+            values.extend(vec.tolist())
+        arrays = ([pa.array(vals, type=t) for vals, t in zip(out_keys, key_types)]
+                  + [pa.array(slots, pa.int32()), pa.array(values, pa.float64())])
+        yield pa.RecordBatch.from_arrays(arrays, names=keys + ["slot", "value"])
 
     return (rows.mapInArrow(partial, schema)
             .groupBy(*keys, "slot").agg(F.sum("value").alias("value")))
