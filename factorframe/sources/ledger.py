@@ -36,7 +36,7 @@ def ledger_state(forecasts: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("submission_id")).alias("submission_ids")))
 
 
-def _merge_states(states: DataFrame) -> DataFrame:
+def merge_states(states: DataFrame) -> DataFrame:
     return (states.groupBy(*LEDGER_KEY)
             .agg(F.max("w").alias("w"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("submission_ids"))))
@@ -58,7 +58,7 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     return ledger_view(ledger_state(forecasts))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,10 +74,10 @@ def upsert_ledger(batch: DataFrame, path: str) -> None:
     """
     spark = batch.sparkSession
     incoming = ledger_state(batch)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = incoming.select("timestamp").distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), "timestamp", "left_semi")
-        merged = _merge_states(current.unionByName(incoming))
+        merged = merge_states(current.unionByName(incoming))
     else:
         merged = incoming
     merged = cut_lineage(merged)

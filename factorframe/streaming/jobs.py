@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.operators import postprocess, scoring
+from factorframe.operators import postprocess
 from factorframe.plans.context import PanelContext
 from factorframe.plans.model_jobs import A, SegmentedFactorModel
 from factorframe.plans.pipeline_jobs import test_components
 from factorframe.plans.score_jobs import ScoreContext
 from factorframe.schema import PANEL_SCHEMA
-from factorframe.sources.ledger import _exists
-from factorframe.sources.panel import as_mapped_panel, clean_panel, table_location
+from factorframe.sources.ledger import path_exists
+from factorframe.sources.panel import as_mapped_panel, table_location
 from factorframe.streaming.ledger_stream import (ingest_ledger_stream, running_score_stream,
                                                  score_period_stream)
 from factorframe.streaming.panel_stream import ingest_panel_stream, merge_panel_batch
@@ -89,7 +89,7 @@ def forecast_stream(spark: SparkSession, model: SegmentedFactorModel, source: st
 
     run_available(read_stream(spark, source, PANEL_SCHEMA, max_files_per_trigger), handle,
                   f"{base}/checkpoint")
-    if not _exists(spark, forecasts):
+    if not path_exists(spark, forecasts):
         return spark.createDataFrame([], "timestamp int, id bigint, y_hat double")
     return spark.read.parquet(forecasts).select("timestamp", "id", "y_hat")
 

@@ -24,7 +24,7 @@ from factorframe.operators import scoring
 from factorframe.operators.normalize import small_table
 from factorframe.schema import FORECASTS_SCHEMA
 from factorframe.session import cut_lineage
-from factorframe.sources.ledger import (LEDGER_KEY, _exists, _merge_states, ledger_state,
+from factorframe.sources.ledger import (LEDGER_KEY, path_exists, merge_states, ledger_state,
                                         read_ledger, upsert_ledger)
 from factorframe.streaming.sources import read_stream, run_available
 
@@ -41,7 +41,7 @@ def ingest_ledger_stream(spark: SparkSession, source: str, ledger: str, checkpoi
 def _rewrite_periods(fresh: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Replace the rows of ``keys`` in the period-partitioned table at ``path``."""
     spark = fresh.sparkSession
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = fresh.select("timestamp").distinct()
         current = (spark.read.parquet(path).join(F.broadcast(touched), "timestamp", "left_semi")
                    .join(fresh.select(*keys), list(keys), "left_anti"))
@@ -60,7 +60,7 @@ def score_period_stream(spark: SparkSession, source: str, truth: DataFrame, ids:
     truth = cut_lineage(truth.select("timestamp", "id", "y"))
     totals = small_table(scoring.truth_summary(truth, ["timestamp"]))
     id_list = [int(i) for i in ids]
-    if not _exists(spark, scores):
+    if not path_exists(spark, scores):
         nothing = {c: F.lit(None).cast("double") for c in
                    ["n_s", "mean_f_s", "m2_f_s", "sum_y_s", "sum_yy_s", "c_s", "sse_s"]}
         baseline = scoring.with_runs(totals, id_list).withColumns(nothing).select(
@@ -127,11 +127,11 @@ def running_score_stream(spark: SparkSession, source: str, truth: DataFrame, ids
             upsert_ledger(batch, ledger)   # state already holds this batch
             return
         incoming = ledger_state(batch.where(F.col("run_id").isin(id_list)))
-        if _exists(spark, ledger):
+        if path_exists(spark, ledger):
             touched = incoming.select("timestamp").distinct()
             old = (spark.read.parquet(ledger).join(F.broadcast(touched), "timestamp", "left_semi")
                    .join(incoming.select(*LEDGER_KEY), LEDGER_KEY, "left_semi"))
-            new = _merge_states(old.unionByName(incoming))
+            new = merge_states(old.unionByName(incoming))
             old_f = old.select(*LEDGER_KEY, F.col("w.y_hat").alias("f_old"))
         else:
             new = incoming
@@ -178,7 +178,7 @@ def running_score_stream(spark: SparkSession, source: str, truth: DataFrame, ids
 
 def latest_state(spark: SparkSession, state: str) -> DataFrame | None:
     """The newest state version (one row per run), or None before the first batch."""
-    if not _exists(spark, state):
+    if not path_exists(spark, state):
         return None
     versions = spark.read.parquet(state)
     top = versions.agg(F.max("version")).first()[0]

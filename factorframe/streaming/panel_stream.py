@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factorframe.schema import KEYS, PANEL_SCHEMA
 from factorframe.session import cut_lineage
-from factorframe.sources.ledger import _exists
+from factorframe.sources.ledger import path_exists
 from factorframe.sources.panel import clean_panel, quarantined_rows
 from factorframe.streaming.sources import read_stream, run_available
 
@@ -23,7 +23,7 @@ def merge_panel_batch(batch: DataFrame, table: str, quarantine: str, epoch: int)
     spark = batch.sparkSession
     quarantined_rows(batch).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
     incoming = clean_panel(batch, copies_only=False)
-    if _exists(spark, table):
+    if path_exists(spark, table):
         touched = incoming.select("timestamp").distinct()
         current = spark.read.parquet(table).join(F.broadcast(touched), "timestamp", "left_semi")
         merged = current.unionByName(incoming).dropDuplicates(KEYS)
