@@ -47,7 +47,9 @@ def forecast_align(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pairs(ctx: ScoreContext) -> DataFrame:
-    return scoring.pair_with_truth(ctx.latest(), ctx.truth())
+    """Submitted forecasts matched to any clean labelled row."""
+    labelled = ctx.clean([]).where(F.col("y").isNotNull()).select("timestamp", "id", "y")
+    return scoring.pair_with_truth(ctx.latest(), labelled)
 
 
 def r_score(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +175,8 @@ aligned AS (SELECT r.run_id, t.timestamp, t.id, t.y, coalesce(l.y_hat, 0.0) AS y
                    l.y_hat IS NOT NULL AS submitted
             FROM (SELECT DISTINCT run_id FROM runs) r CROSS JOIN truth t
             LEFT JOIN led l ON l.run_id = r.run_id AND l.timestamp = t.timestamp AND l.id = t.id),
-pairs AS (SELECT l.run_id, t.y, l.y_hat FROM led l JOIN truth t USING (timestamp, id)
-          WHERE l.y_hat IS NOT NULL)"""
+pairs AS (SELECT l.run_id, c.y, l.y_hat FROM led l JOIN clean c USING (timestamp, id)
+          WHERE l.y_hat IS NOT NULL AND c.y IS NOT NULL)"""
 
 FORECAST_LEDGER_UPSERT_SQL = f"WITH {_LEDGER_CTES}\nSELECT * FROM led"
 STREAM_LEDGER_INGEST_SQL = FORECAST_LEDGER_UPSERT_SQL
