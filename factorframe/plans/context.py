@@ -14,6 +14,25 @@ from factorframe.sources.panel import clean_panel
 from factorframe.sources.tables import Tables
 
 
+# Time splits already found in this process, keyed by application, table path
+# and the table files' sizes and modification times: a split is a property of
+# the table's contents and is looked up again only when the files change.
+_SPLITS: dict[tuple, TimeSplit] = {}
+
+
+def _table_signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        files = [(f.getPath().toString(), f.getLen(), f.getModificationTime())
+                 for f in fs.listStatus(p)]
+        return tuple(sorted(files))
+    return ((path, status.getLen(), status.getModificationTime()),)
+
+
 class PanelContext:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -25,7 +44,12 @@ class PanelContext:
 
     @cached_property
     def split(self) -> TimeSplit:
-        return find_split(self.raw)
+        path = self.tables.path("panel")
+        key = (self.spark.sparkContext.applicationId, path,
+               _table_signature(self.spark, path))
+        if key not in _SPLITS:
+            _SPLITS[key] = find_split(self.raw)
+        return _SPLITS[key]
 
     def clean(self, factors: Sequence[str] | None = None, with_target: bool = True) -> DataFrame:
         return clean_panel(self.raw, factors, with_target)
