@@ -29,3 +29,10 @@ def test_segmented_forecast_ignores_test_returns(spark, sf_dir):
     a = pipeline_jobs.segmented_factor_forecast(spark, sf_dir).select("timestamp", "id", "y_hat")
     b = pipeline_jobs.segmented_factor_forecast(spark, other).select("timestamp", "id", "y_hat")
     assert_same_rows(b, a.toPandas(), rel=1e-12, abs_tol=1e-15)
+
+
+def test_class_ensemble_forecast_ignores_test_returns(spark, sf_dir):
+    other = _with_scrambled_test_returns(spark, sf_dir)
+    a = pipeline_jobs.class_ensemble_forecast(spark, sf_dir).select("timestamp", "id", "y_hat")
+    b = pipeline_jobs.class_ensemble_forecast(spark, other).select("timestamp", "id", "y_hat")
+    assert_same_rows(b, a.toPandas(), rel=1e-12, abs_tol=1e-15)
