@@ -36,3 +36,12 @@ def test_class_ensemble_forecast_ignores_test_returns(spark, sf_dir):
     a = pipeline_jobs.class_ensemble_forecast(spark, sf_dir).select("timestamp", "id", "y_hat")
     b = pipeline_jobs.class_ensemble_forecast(spark, other).select("timestamp", "id", "y_hat")
     assert_same_rows(b, a.toPandas(), rel=1e-12, abs_tol=1e-15)
+
+
+def test_stream_forecast_equals_batch(spark, sf_dir):
+    from factorframe.plans.model_jobs import SegmentedFactorModel
+    from factorframe.streaming.jobs import forecast_stream
+    model = SegmentedFactorModel(PanelContext(spark, sf_dir))
+    batch = pipeline_jobs.segmented_forecasts(model).select("timestamp", "id", "y_hat")
+    streamed = forecast_stream(spark, model, f"{sf_dir}/panel.parquet", tempfile.mkdtemp(prefix="run-"))
+    assert_same_rows(streamed.select("timestamp", "id", "y_hat"), batch.toPandas(), rel=1e-9, abs_tol=1e-15)
