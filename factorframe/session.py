@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint root.  A local-mode session without one gets a fresh
-    private folder; on a cluster the setting is required, because streaming
-    state and written tables must live where every executor can reach them."""
+    """The shared checkpoint root.  A session in local mode, where one process
+    does everything, gets a fresh private folder if it has none; on any cluster
+    the setting is required, because streaming state and written tables must live
+    where every executor can reach them."""
     root = checkpoint_root(spark)
     if root is not None:
         return root
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="factorframe-"))
         return checkpoint_root(spark)
     raise RuntimeError(
@@ -56,6 +59,17 @@ def require_checkpoint_root(spark: SparkSession) -> str:
         "shared folder that every executor can reach")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers also look for packages where this one lies, so that
+    functions that run in tasks can be imported there.  Executors on machines
+    without that folder need the package installed or sent along."""
+    environment = spark.sparkContext.environment
+    folder = str(Path(__file__).resolve().parent.parent)
+    paths = [path for path in environment.get("PYTHONPATH", "").split(":") if path]
+    if folder not in paths:
+        environment["PYTHONPATH"] = ":".join([*paths, folder])
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     return f"{require_checkpoint_root(spark)}/factorframe/{purpose}-{uuid.uuid4().hex[:12]}"
