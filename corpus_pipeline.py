@@ -7,6 +7,9 @@ last returns the place of every piece of text in a sequence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,19 @@ from factorframe.llm.jobs import read
 from factorframe.session import cut_lineage, share_package
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def stage(function: Stage) -> Stage:
+    """A stage whose tasks can import the library, wherever the session began."""
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        share_package(spark)
+        return function(spark, docs, sf_dir)
+    return run_stage
+
+
+@stage
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that a classifier trained on the labelled ones finds good."""
     measured = cut_lineage(quality.measure(docs), "statistics")
@@ -22,22 +38,26 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.keep_good(docs, model)
 
 
+@stage
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told."""
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
+@stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     kept = text_links.link_texts(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
 
 
+@stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until every source has its share."""
     return mixing.mix_documents(docs)
 
 
+@stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of 2048 tokens."""
     return packing.pack_documents(docs.select("doc_id", "text"))
@@ -51,8 +71,7 @@ STAGES = [("quality classifier", drop_poor_quality), ("language identification",
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; every stage's result is
     written before the next one reads it."""
-    share_package(spark)
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for name, step in STAGES[:-1]:
+        docs = cut_lineage(step(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)
