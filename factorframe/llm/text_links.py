@@ -4,8 +4,8 @@ Every set is embedded as a fixed number of minimum hash values, its tokens; two
 sets share each token with a chance equal to their Jaccard similarity.  A run
 starts with all sets together and splits them recursively: each node draws a few
 tokens and sends a set on under the values it has for them, so that similar sets
-stay together along some path.  Groups that are small enough are compared member
-by member.  Runs are repeated, here side by side, until a pair at the threshold
+stay together along some path.  Groups that are small enough, or that do not split
+because their members are alike, are compared member by member.  Runs are repeated, here side by side, until a pair at the threshold
 is missed with less than the allowed probability.
 
 What this finds are families of similar texts.  Inside a family every pair is then
@@ -124,18 +124,25 @@ def chosen_paths(classes: DataFrame, runs: int) -> DataFrame:
             "tokens", (F.lit(first) + run) % TOKENS + 1)) for first in drawn])
 
     ready: list[DataFrame] = []
-    open_nodes = classes.select("class_id", "tokens", F.explode(F.sequence(
-        F.lit(0), F.lit(runs - 1))).alias("run"), F.lit(0).cast("long").alias("node"))
+    large = classes.select("class_id", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
+                           F.lit(0).cast("long").alias("node"), F.lit(None).cast("long").alias("size"))
     for level in range(DEEPEST):
-        members = cut_lineage(open_nodes.select("class_id", "run", F.explode(
-            branches(level, F.col("run"), F.col("node"))).alias("node")), "paths")
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        shared = cut_lineage(members.join(sizes, "node"), "paths")
+        members = cut_lineage(
+            large.join(classes.select("class_id", "tokens"), "class_id")
+            .select("class_id", "run", F.col("node").alias("above"), F.col("size").alias("above_size"),
+                    F.explode(branches(level, F.col("run"), F.col("node"))).alias("node")), "paths")
+        sizes = cut_lineage(members.groupBy("node", "above", "above_size").agg(
+            F.count(F.lit(1)).alias("size")).where("size > 1"), "sizes")
+        # A group that hardly splits is alike throughout: compare it as it is, once.
+        alike = sizes.where("2 * size >= above_size").select("above").distinct()
+        ready.append(large.join(alike, F.col("node") == F.col("above"), "left_semi")
+                     .select("node", "class_id"))
+        shared = cut_lineage(members.join(alike, "above", "left_anti").join(
+            sizes.select("node", "size"), "node").select("node", "class_id", "run", "size"), "paths")
         ready.append(shared.where(F.col("size") <= SMALL_GROUP).select("node", "class_id"))
-        large = shared.where(F.col("size") > SMALL_GROUP).select("node", "class_id", "run")
+        large = shared.where(F.col("size") > SMALL_GROUP)
         if large.isEmpty():
             return _all(ready)
-        open_nodes = large.join(classes.select("class_id", "tokens"), "class_id")
     return _all([*ready, large.select("node", "class_id")])
 
 
