@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from factorframe.llm.batches import values
 
 PIECES_PER_GROUP = 50_000
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 1_500_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -39,18 +39,30 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        unseen = list(set(words).difference(self))
+        data = text.encode()
+        if b"<|" not in data:  # the tokenizer ignores case, but not in its special tokens
+            data = data.lower()
+        words = data.split()
+        unseen = [word for word in set(words) if word not in self]
         if unseen:
             if len(self) > WORDS_KEPT:
                 self.clear()
                 unseen = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in unseen],
-                                                       add_special_tokens=False)
-            self.update((word, np.array(found.ids, "<u4").tobytes())
-                        for word, found in zip(unseen, encoded))
+            self.learn(unseen)
         return b"".join(map(self.__getitem__, words))
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words.  A comma or full stop behind a letter is a token of its
+        own, so such a word is made of two parts."""
+        marked = [word for word in words if word[-1:] in b",." and word[-2:-1].isalpha()]
+        parts = {word[:-1] for word in marked} | {b",", b"."} | set(words).difference(marked)
+        plain = [part for part in parts if part not in self]
+        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in plain],
+                                                   add_special_tokens=False)
+        self.update((part, np.array(found.ids, "<u4").tobytes())
+                    for part, found in zip(plain, encoded))
+        self.update((word, self[word[:-1]] + self[word[-1:]]) for word in marked)
+
 
 @lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
