@@ -29,8 +29,9 @@ from factorframe.session import cut_lineage
 
 DEPTH = 5
 TOP = 2  # context bytes that one part's grams share; the levels above join all parts
-CHUNK_BYTES = 6_000_000
-DOCUMENTS_PER_PART = 10_000
+CHUNK_BYTES = 4_000_000
+DOCUMENTS_PER_PART = 4_000
+WORDS_KEPT = 300_000
 END_WORD = " "  # counted at the end of every text; no word contains white space
 TEXTS, GRAMS, WORDS = 0, 1, 2
 
@@ -62,7 +63,7 @@ class Chunk:
     """The distinct grams and words of some texts, and where each text has them."""
 
     def __init__(self, texts: list[bytes]):
-        if len(word_hashes()) > 1_000_000:
+        if len(word_hashes()) > WORDS_KEPT:
             word_hashes().clear()
         grams = [tree.text_grams(text, DEPTH) for text in texts]
         words = [word_keys(text) for text in texts]
