@@ -113,8 +113,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, *, default: str = "allow") ->
              .groupBy("url").agg(F.max("top").alias("top"))
              .select(F.col("url").alias("of_url"), "top"))
     kept = urls.drop("host", "path", "rule", "verdict")
-    return (kept.join(found, F.col("url") == F.col("of_url"), "left")
+    return (kept.join(found, kept["url"] == found["of_url"], "left")
             .select(*[kept[name] for name in kept.columns],
-                    url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
-                    F.col("top.rule").alias("rule"),
-                    F.coalesce("top.verdict", F.lit(default)).alias("verdict")))
+                    url_host(kept["url"]).alias("host"), url_path(kept["url"]).alias("path"),
+                    found["top"]["rule"].alias("rule"),
+                    F.coalesce(found["top"]["verdict"], F.lit(default)).alias("verdict")))
