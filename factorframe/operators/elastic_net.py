@@ -16,6 +16,7 @@ unpenalised intercept b and features used as given (no rescaling).
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -483,9 +484,6 @@ class FittedCV:
     fold_of: dict              # segment -> {group: fold}
     group_col: str
 
-    def fold_column(self) -> Column:
-        return fold_expression(self.fold_of, self.segment_col, self.group_col)
-
     def predict_full(self) -> Column:
         return prediction(self.result, self.segment_col)
 
@@ -506,7 +504,7 @@ def fold_expression(fold_of: dict, segment_col: str, group_col: str) -> Column:
 def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str,
            segment_col: str | None = None, fit_intercept: bool = True, positive: bool = False,
            fixed: tuple[float, float] | None = None, k: int = N_FOLDS,
-           allow_fewer_folds: bool = False) -> FittedCV:
+           least_groups: int = N_FOLDS) -> FittedCV:
     """Fit an elastic net per segment with group k-fold penalty search.
 
     Rows missing the target or any feature are left out.  A first, cheap job
@@ -514,9 +512,9 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
     are dealt to ``k`` folds per segment on those counts, heaviest first.  A
     second job sums the statistics per (segment, fold): each partition emits
     at most segments × folds partial sums, however many periods it holds.
-    Fewer than ``k`` groups is an error unless ``allow_fewer_folds``, which
-    then uses one fold per group (at least two) and skips segments seen in a
-    single group.
+    With fewer than ``k`` groups some folds stay empty and take no part in the
+    average.  Fewer than ``least_groups`` are an error, but a segment seen in a
+    single group has nothing to be validated on: it gets no model and a warning.
     """
     from factorframe.operators.split import deal_folds
 
@@ -530,15 +528,13 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
     per_segment: dict = {}
     for r in counts:
         per_segment.setdefault(r[seg], []).append((r[group_col], int(r["w"])))
-    if allow_fewer_folds:
-        per_segment = {s_key: ws for s_key, ws in per_segment.items() if len(ws) >= 2}
-
-    def folds_for(ws):
-        if allow_fewer_folds:
-            return deal_folds(ws, max(2, min(k, len(ws))))
-        return deal_folds(ws, k)
-
-    fold_of = {s_key: folds_for(ws) for s_key, ws in per_segment.items()}
+    fold_of = {}
+    for s_key, ws in per_segment.items():
+        if len(ws) == 1 and least_groups <= 2:
+            warnings.warn(f"segment {s_key!r} has rows in only one {group_col}: no model of {target}",
+                          stacklevel=2)
+        else:
+            fold_of[s_key] = deal_folds(ws, k, least_groups)
     folded = complete.withColumn("fold", fold_expression(fold_of, seg, group_col)) \
         .where(F.col("fold").isNotNull())
     stats = collect_stats(sufficient_stats(folded, [seg, "fold"], features, target),

@@ -147,15 +147,14 @@ class RangeLookup:
         return F.expr(self.bucket_sql(f"`{value}`", key))
 
 
-def fit_ranges(wide: DataFrame, factors: Sequence[str], segment: str | None = None,
-               bins: int = ranks.DEFAULT_BINS) -> DataFrame:
+def fit_ranges(wide: DataFrame, factors: Sequence[str], segment: str | None = None) -> DataFrame:
     """bucket_ranges over the rows of ``wide`` for each factor (and segment)."""
     keys = ["factor"] if segment is None else [segment, "factor"]
     ids = [] if segment is None else [segment]
     long = long_values(wide.select(*ids, *[F.col(f).alias(f"_v_{f}") for f in factors]),
                        ids, [f"_v_{f}" for f in factors])
     long = long.withColumn("factor", F.regexp_replace("factor", "^_v_", ""))
-    return ranks.bucket_ranges(long, keys, bins=bins)
+    return ranks.bucket_ranges(long, keys)
 
 
 def bucket_columns(df: DataFrame, lookup: RangeLookup, factors: Sequence[str],

@@ -10,6 +10,7 @@ approximate cut points only balance the work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +19,8 @@ from pyspark.sql import functions as F
 from factorframe.functions.normal import bucket_of_rank, score_of_bucket
 from factorframe.session import cut_lineage
 
-DEFAULT_BINS = 32
 SKETCH_ACCURACY = 10_000
-# Keys with at most this many distinct values are ranked in one window
-# partition; wider keys are split into quantile bins ranked in parallel.
-SINGLE_TASK_VALUES = 2_000_000
+VALUES_PER_BIN = 100_000  # distinct values that one task ranks
 
 
 def value_counts(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -32,27 +30,21 @@ def value_counts(long_df: DataFrame, keys: Sequence[str], value: str = "value")
 
 
 def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
-                bins: int = DEFAULT_BINS) -> DataFrame:
+                values_per_bin: int = VALUES_PER_BIN) -> DataFrame:
     """For every distinct non-null value of every key: its multiplicity ``k``,
-    the number of smaller values ``below`` and the key's count ``n``."""
+    the number of smaller values ``below`` and the key's count ``n``.  The number
+    of bins follows from the key with the most distinct values."""
     keys = list(keys)
     # the distinct-value counts feed the cut points, the bins and the offsets:
     # write them once instead of recomputing the upstream plan three times
     counts = cut_lineage(value_counts(long_df, keys, value), "value-counts")
-    if bins > 1:
-        widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if widest <= SINGLE_TASK_VALUES:
-            bins = 1
-    if bins > 1:
-        qs = [i / bins for i in range(1, bins)]
-        cuts = counts.groupBy(*keys).agg(
-            F.percentile_approx(value, qs, SKETCH_ACCURACY).alias("_cuts"))
-        # one row of cut points per key: bounded by the number of keys
-        binned = (counts.join(F.broadcast(cuts), keys)
-                  .withColumn("_bin", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
-                  .drop("_cuts"))
-    else:
-        binned = counts.withColumn("_bin", F.lit(0))
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    bins = max(1, math.ceil(widest / values_per_bin))
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx(
+        value, [(i + 1) / bins for i in range(bins)], max(SKETCH_ACCURACY, 10 * bins)).alias("_cuts"))
+    binned = (counts.join(cuts, keys)
+              .withColumn("_bin", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+              .drop("_cuts"))
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("k").alias("_bin_k"))
     by_key = Window.partitionBy(*keys)
     offsets = per_bin.select(
@@ -63,20 +55,18 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
         F.sum("_bin_k").over(by_key).alias("n"))
     in_bin = (Window.partitionBy(*keys, "_bin").orderBy(value)
               .rowsBetween(Window.unboundedPreceding, -1))
-    # offsets have one row per key and bin: bounded by keys × bins
-    return (binned.join(F.broadcast(offsets), keys + ["_bin"])
+    return (binned.join(offsets, keys + ["_bin"])
             .select(*keys, value, "k",
                     (F.col("_offset") + F.coalesce(F.sum("k").over(in_bin), F.lit(0)))
                     .cast("bigint").alias("below"),
                     F.col("n").cast("bigint").alias("n")))
 
 
-def exact_median(long_df: DataFrame, keys: Sequence[str], value: str = "value",
-                 bins: int = DEFAULT_BINS) -> DataFrame:
+def exact_median(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Exact median per key (mean of the two middle values for an even count)
     and the count ``n`` of non-null values; keys without values are absent."""
     keys = list(keys)
-    ranks = value_ranks(long_df, keys, value, bins)
+    ranks = value_ranks(long_df, keys, value)
     lo_rank = F.floor((F.col("n") + 1) / 2)
     hi_rank = F.floor(F.col("n") / 2) + 1
 
@@ -101,8 +91,7 @@ def approx_median(long_df: DataFrame, keys: Sequence[str], value: str = "value",
                  F.count(F.lit(1)).alias("n")))
 
 
-def bucket_ranges(long_df: DataFrame, keys: Sequence[str], value: str = "value",
-                  bins: int = DEFAULT_BINS) -> DataFrame:
+def bucket_ranges(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Range lookup per key and occupied percentile bucket.
 
     lo is the least value of the bucket (-inf for the lowest occupied bucket),
@@ -110,7 +99,7 @@ def bucket_ranges(long_df: DataFrame, keys: Sequence[str], value: str = "value",
     score.  At most 100 rows per key.
     """
     keys = list(keys)
-    ranks = value_ranks(long_df, keys, value, bins)
+    ranks = value_ranks(long_df, keys, value)
     lows = (ranks.withColumn("bucket", bucket_of_rank(F.col("below"), F.col("k"), F.col("n")))
             .groupBy(*keys, "bucket").agg(F.min(value).alias("lo")))
     w = Window.partitionBy(*keys).orderBy("bucket")
@@ -127,19 +116,21 @@ def approx_buckets(long_df: DataFrame, keys: Sequence[str], value: str = "value"
 
     The sketch gives ``points`` quantiles at the mid-points of equal steps.  A
     value's share is estimated as the mean of the shares of quantiles strictly
-    below and at-or-below it; the estimate is within 1/99 of the true average
-    rank share, so the bucket is within 1 of the exact one.  Buckets are
+    below and at-or-below it, plus the half rank by which an average rank exceeds
+    a share; the estimate is within 1/99 of the true average rank share, so the bucket is within 1 of the exact one.  Buckets are
     monotone in the value and equal values share a bucket.
     """
     keys = list(keys)
     qs = [(i + 0.5) / points for i in range(points)]
     sketch = (long_df.where(F.col(value).isNotNull()).groupBy(*keys)
-              .agg(F.percentile_approx(value, qs, accuracy).alias("_q")))
+              .agg(F.percentile_approx(value, qs, accuracy).alias("_q"),
+                   F.count(F.lit(1)).alias("_n")))
+    sketch = cut_lineage(sketch, "sketch")  # its size is then known to the join
     v = F.col(value)
     below = F.size(F.filter("_q", lambda q: q < v))
     at_or_below = F.size(F.filter("_q", lambda q: q <= v))
-    share = (below + at_or_below) / F.lit(2.0 * points)
+    share = (below + at_or_below) / F.lit(2.0 * points) + 0.5 / F.col("_n")
     bucket = F.least(F.floor(F.lit(99.0) * share), F.lit(99)).cast("int")
     return (long_df.join(sketch, keys, "left")
             .withColumn("bucket", F.when(v.isNotNull(), bucket))
-            .drop("_q"))
+            .drop("_q", "_n"))

@@ -93,11 +93,14 @@ def block_column(width: int, ts: str = "timestamp"):
     return F.floor(F.col(ts) / F.lit(width)).cast("int")
 
 
-def deal_folds(weights: list[tuple[object, int]], k: int = 5) -> dict[object, int]:
+def deal_folds(weights: list[tuple[object, int]], k: int = 5,
+               least_groups: int | None = None) -> dict[object, int]:
     """Deal whole groups to ``k`` folds: heaviest group first (ties by smaller key)
-    into the lightest fold (ties to the lower fold number)."""
+    into the lightest fold (ties to the lower fold number).  Fewer than
+    ``least_groups`` groups (``k`` by default) are an error; with fewer than ``k``,
+    some folds stay empty."""
     groups = [(g, w) for g, w in weights if w > 0]
-    if len(groups) < k:
+    if len(groups) < (k if least_groups is None else least_groups):
         raise ValueError(
             f"cannot form {k} folds from {len(groups)} groups with labelled rows")
     groups.sort(key=lambda gw: (-gw[1], gw[0]))

@@ -213,18 +213,16 @@ class SegmentedFactorModel:
     Stages are fitted lazily and each keeps its fitted rows, so a job that
     needs only the market stage never fits the others.  Stage labels that
     need twenty rows ahead can leave a short training history with fewer than
-    five time blocks; the fit then uses one fold per block (at least two)
-    unless ``allow_fewer_folds`` is off, in which case it raises.
+    five time blocks; some of the five folds are then empty.
     """
 
-    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = True):
+    def __init__(self, ctx: PanelContext):
         self.ctx = ctx
         self.width, _ = time_blocks(ctx.split)
-        self.lenient = allow_fewer_folds
 
     def _fit(self, rows: DataFrame, features, target: str, segment_col: str | None = None):
         return en.fit_cv(self._blocks(rows), features, target, "block", segment_col=segment_col,
-                         allow_fewer_folds=self.lenient)
+                         least_groups=2)
 
     def _blocks(self, df: DataFrame) -> DataFrame:
         return df.withColumn("block", block_column(self.width))
@@ -371,9 +369,8 @@ FROM g LEFT JOIN p USING (run_id, timestamp, id) LEFT JOIN ic USING (run_id)"""
 
 
 def stage_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """Fit quality of every stage model of the segmented factor model.  Uses one
-    fold per group when the training history is too short for five."""
-    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    """Fit quality of every stage model of the segmented factor model."""
+    model = SegmentedFactorModel(PanelContext(spark, root))
     stages = [("market", model.market, "y"), ("beta", model.beta, "beta"),
               ("dispersion", model.dispersion, "dispersion"),
               ("volatility", model.volatility, "rel_dev"), ("alpha", model.alpha, "rel_alpha")]

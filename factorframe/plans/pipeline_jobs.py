@@ -105,18 +105,18 @@ def segmented_forecasts(model: SegmentedFactorModel, test: DataFrame | None = No
 
 
 def segmented_factor_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True))
+    return segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root)))
 
 
 def forecast_components(spark: SparkSession, root: str) -> DataFrame:
-    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    model = SegmentedFactorModel(PanelContext(spark, root))
     return training_components(model).select("timestamp", "id", "y", *COMPONENTS)
 
 
 def component_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """R-score of each component forecast, out-of-fold on the training half
     ('cv') and on the held-out test half ('test')."""
-    model = SegmentedFactorModel(PanelContext(spark, root), allow_fewer_folds=True)
+    model = SegmentedFactorModel(PanelContext(spark, root))
     parts = []
     for sample, rows in (("cv", training_components(model)), ("test", test_components(model))):
         long = (rows.where(F.col("y").isNotNull()).select("y", *COMPONENTS)
@@ -134,13 +134,12 @@ class ClassEnsembleModel:
     """Model chains for the pooled panel and each technical_22 class, fitted
     together with ``segment`` in every key, and their non-negative blend."""
 
-    def __init__(self, ctx: PanelContext, allow_fewer_folds: bool = True):
+    def __init__(self, ctx: PanelContext):
         self.ctx = ctx
-        self.lenient = allow_fewer_folds
 
     def _fit(self, rows, features, target, **kw) -> en.FittedCV:
         return en.fit_cv(rows, features, target, "timestamp", segment_col=kw.pop("segment_col", "segment"),
-                         allow_fewer_folds=self.lenient, **kw)
+                         least_groups=2, **kw)
 
     @cached_property
     def lookup(self) -> nz.RangeLookup:
@@ -221,7 +220,7 @@ class ClassEnsembleModel:
     @cached_property
     def stack(self) -> en.FittedCV:
         return en.fit_cv(self.stack_rows, ["pooled", "class"], "y", "timestamp",
-                         fit_intercept=False, positive=True, allow_fewer_folds=self.lenient)
+                         fit_intercept=False, positive=True, least_groups=2)
 
     def stack_weights(self) -> tuple[float, float]:
         w = next(iter(self.stack.result.segments.values())).full.weights

@@ -3,7 +3,7 @@ truth, per-period and pooled scores, reports and forecast post-processing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +117,13 @@ def constant_forecaster(value: float = CONSTANT_FORECAST) -> Forecaster:
     return forecast
 
 
-def run_backtest(ctx: PanelContext, forecaster: Forecaster) -> DataFrame:
+def run_backtest(ctx: PanelContext, forecaster: Forecaster,
+                 factors: Sequence[str] | None = None) -> DataFrame:
     """Replay the test half: the forecaster sees every test period's features
     with y withheld; its forecasts are lined up with the truth afterwards.
-    All periods are forecast in one plan instead of a loop over periods."""
-    features = ctx.test(with_target=False)
+    All periods are forecast in one plan instead of a loop over periods.  Only
+    the ``factors`` that the forecaster uses are read (all by default)."""
+    features = ctx.test(factors, with_target=False)
     forecasts = forecaster(features).select("timestamp", "id", "y_hat")
     truth = ctx.test([]).where(F.col("y").isNotNull()).select("timestamp", "id", "y")
     return (truth.join(forecasts, ["timestamp", "id"], "left")
@@ -129,7 +131,7 @@ def run_backtest(ctx: PanelContext, forecaster: Forecaster) -> DataFrame:
 
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
-    return run_backtest(PanelContext(spark, root), constant_forecaster())
+    return run_backtest(PanelContext(spark, root), constant_forecaster(), factors=[])
 
 
 def ledger_scores(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +145,7 @@ def constant_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Sizes and pooled score of the constant 0.01 replay; the per-period score
     series is written alongside as CSV."""
     ctx = PanelContext(spark, root)
-    ledger = run_backtest(ctx, constant_forecaster())
+    ledger = run_backtest(ctx, constant_forecaster(), factors=[])
     per_period, pooled = ledger_scores(ledger)
     export_scores(per_period, table_location(spark, "constant_backtest_scores", ctx.tables.path("panel")))
     train_rows = ctx.train([]).count()

@@ -76,6 +76,8 @@ def forecast_stream(spark: SparkSession, model: SegmentedFactorModel, source: st
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(F.col("timestamp") >= F.lit(cut))
+        if rows.isEmpty():  # training periods only: nothing to forecast
+            return
         merge_panel_batch(rows, buffer, f"{base}/quarantine", epoch)
         touched = rows.select("timestamp").distinct()
         periods = (spark.read.parquet(buffer).join(F.broadcast(touched), "timestamp", "left_semi")
@@ -96,6 +98,6 @@ def forecast_stream(spark: SparkSession, model: SegmentedFactorModel, source: st
 
 def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
     ctx = PanelContext(spark, root)
-    model = SegmentedFactorModel(ctx, allow_fewer_folds=True)
+    model = SegmentedFactorModel(ctx)
     source = ctx.tables.path("panel")
     return forecast_stream(spark, model, source, _where(spark, "forecast_stream", source))

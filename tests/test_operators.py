@@ -37,13 +37,13 @@ def test_range_lookup_on_probes(spark):
     assert got == [24, 61, 61, 99, None]
 
 
-@pytest.mark.parametrize("single_task_values", [0, 10_000])
-def test_ranks_are_exact_with_many_bins_and_ties(spark, monkeypatch, single_task_values):
-    # made-up values with heavy ties; with a zero limit they are ranked in bins
-    monkeypatch.setattr(ranks, "SINGLE_TASK_VALUES", single_task_values)
+@pytest.mark.parametrize("values_per_bin", [40, 10_000])
+def test_ranks_are_exact_with_many_bins_and_ties(spark, values_per_bin):
+    # made-up values with heavy ties; a small limit ranks them in many bins
     values = [float(v % 37) for v in range(2000)] + [float(v) for v in range(500)]
     long = _long(spark, values)
-    got = {r["value"]: (r["below"], r["k"]) for r in ranks.value_ranks(long, ["factor"], bins=8).collect()}
+    ranked = ranks.value_ranks(long, ["factor"], values_per_bin=values_per_bin).collect()
+    got = {r["value"]: (r["below"], r["k"]) for r in ranked}
     ordered = sorted(values)
     for v, (below, k) in got.items():
         assert below == sum(1 for x in ordered if x < v)
@@ -150,6 +150,24 @@ def test_time_split_and_blocks(spark):
     assert width == 2 and sorted({t // width for t in range(3, 13)}) == [1, 2, 3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 20, 45])
+def test_approx_buckets_of_few_values(spark, n):
+    long = _long(spark, [float(v) for v in range(n)])
+    exact = [min(99, int(99 * (v + 1) / n)) for v in range(n)]
+    got = {r["value"]: r["bucket"] for r in ranks.approx_buckets(long, ["factor"]).collect()}
+    assert all(abs(got[float(v)] - exact[v]) <= 1 for v in range(n))
+
+
+def test_folds_without_groups_stay_empty():
+    assert deal_folds([(7, 3), (8, 9)], 5, least_groups=2) == {8: 0, 7: 1}
+
+
+def test_constant_backtest_reads_no_factor(spark, sf_dir):
+    from factorframe.plans.score_jobs import backtest
+    plan = backtest(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "technical_" not in plan and "fundamental_" not in plan
+
+
 def test_fold_dealing():
     folds = deal_folds([(0, 5), (1, 9), (2, 9), (3, 1), (4, 3), (5, 2)], 5)
     assert folds[1] == 0 and folds[2] == 1 and folds[0] == 2 and folds[4] == 3
