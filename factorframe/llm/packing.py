@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from factorframe.llm.batches import values
 
 PIECES_PER_GROUP = 50_000
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 800_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 

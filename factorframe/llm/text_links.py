@@ -35,7 +35,7 @@ BRANCHES = 2  # tokens that a node draws
 SMALL_GROUP = 1000
 DEEPEST = 4  # levels of splitting; what is still large is compared in blocks
 BLOCK_ROWS = 512
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
 MIXERS = np.random.default_rng(7).integers(1, 1 << 63, (2, TOKENS), np.uint64) | np.uint64(1)
 
 
