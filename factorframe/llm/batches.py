@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +12,13 @@ from pyspark.sql import DataFrame
 ROWS_AT_ONCE = 256
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable, *arguments) -> Any:
+    """What ``make`` returns, kept by a Python worker from one task to the next.
+    Only the latest is kept, so one job's word memory makes room for the next."""
+    return make(*arguments)
+
+
 def values(column: pa.Array | pa.ChunkedArray) -> Iterator:
     """The column's Python values, converted a few rows at a time so that very
     long texts are not all held twice."""

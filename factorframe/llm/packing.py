@@ -13,14 +13,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.llm.batches import values
+from factorframe.llm.batches import kept, values
 
 PIECES_PER_GROUP = 50_000
 WORDS_KEPT = 800_000
@@ -64,12 +63,6 @@ class WordTokens(dict):
         self.update((word, self[word[:-1]] + self[word[-1:]]) for word in marked)
 
 
-@lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    """The words' tokens, kept by a Python worker from one task to the next."""
-    return WordTokens(path)
-
-
 def cut_documents(documents: DataFrame, *, capacity: int = 2048, end_id: int = 0,
                   tokenizer: str = "word_bpe_49k.json", folder: str | None = None) -> DataFrame:
     """Tokenize ``doc_id`` and ``text`` and cut what is longer than ``capacity``.
@@ -83,7 +76,7 @@ def cut_documents(documents: DataFrame, *, capacity: int = 2048, end_id: int = 0
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
+        tokens = kept(WordTokens, os.path.join(folder or os.environ["TOKENIZER_DIR"], tokenizer))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), values(batch.column(1))):

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.llm.batches import values
+from factorframe.llm.batches import kept, values
 from factorframe.llm.groups import Forest, compare_part, connected_components, split_groups
 from factorframe.llm.vector_links import vector_matrix
 from factorframe.session import cut_lineage
@@ -47,12 +46,6 @@ class WordHashes(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """Hashes that a Python worker keeps from one task to the next."""
-    return WordHashes()
-
-
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -63,7 +56,7 @@ def ngrams(text: str | None, n: int) -> np.ndarray:
     """Distinct hashes of the word n-grams of a lower-cased text.  A text with
     fewer words is one n-gram; one without words has none."""
     words = (text or "").lower().split()
-    known = word_hashes()
+    known = kept(WordHashes)
     if len(known) > WORDS_KEPT:
         known.clear()
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))

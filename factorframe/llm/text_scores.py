@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm import context_tree as tree
-from factorframe.llm.batches import values
-from factorframe.llm.text_links import mixed, word_hashes
+from factorframe.llm.batches import kept, values
+from factorframe.llm.text_links import WordHashes, mixed
 from factorframe.session import cut_lineage
 
 DEPTH = 5
@@ -54,7 +54,7 @@ def normal(text: str | None) -> bytes:
 
 def word_keys(text: bytes) -> np.ndarray:
     """64-bit hashes of the text's words and its end."""
-    known = word_hashes()
+    known = kept(WordHashes)
     words = text.decode().split(" ") if text else []
     return np.fromiter(map(known.__getitem__, [*words, END_WORD]), np.uint64, len(words) + 1)
 
@@ -63,8 +63,8 @@ class Chunk:
     """The distinct grams and words of some texts, and where each text has them."""
 
     def __init__(self, texts: list[bytes]):
-        if len(word_hashes()) > WORDS_KEPT:
-            word_hashes().clear()
+        if len(kept(WordHashes)) > WORDS_KEPT:
+            kept(WordHashes).clear()
         grams = [tree.text_grams(text, DEPTH) for text in texts]
         words = [word_keys(text) for text in texts]
         self.starts = {GRAMS: np.cumsum([0, *map(len, grams)]), WORDS: np.cumsum([0, *map(len, words)])}
