@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 256
 
@@ -27,9 +28,10 @@ def values(column: pa.Array | pa.ChunkedArray) -> Iterator:
 
 
 def keep_rows(documents: DataFrame, wanted: Callable[[str | None], bool]) -> DataFrame:
-    """The documents whose ``text`` is wanted, with all their columns."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([wanted(text) for text in values(batch["text"])], pa.bool_()))
+    """The documents whose ``text`` is wanted, with all their columns.  Only the
+    texts go to Python, and one truth value for each comes back."""
+    @F.arrow_udf("boolean")
+    def is_wanted(texts: pa.Array) -> pa.Array:
+        return pa.array(map(wanted, values(texts)), pa.bool_())
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(is_wanted("text"))
