@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from factorframe.llm.batches import keep_rows
 from factorframe.llm import language, mixing, packing, quality, text_links, text_scores
 from factorframe.llm import context_tree as tree
 
@@ -162,3 +163,12 @@ def test_context_tree_predicts_a_distribution():
     ones, _, _ = tree.mix_subtrees(every, known, 3, 0)
     logs = tree.byte_log10(ones, every & 0xFF)
     assert (10 ** logs[(every >> 8 << 8) == context]).sum() == pytest.approx(1)
+
+
+def test_filter_keeps_whole_rows(spark):
+    rows = [(1, "a", None), (2, None, "x"), (3, "", "x"), (4, "long", "y"), (4, "long", "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, is_wanted string")
+    kept = keep_rows(documents, lambda text: text is None or len(text) > 1)
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[1], rows[3], rows[4]]
+    assert keep_rows(documents.limit(0), lambda text: True).count() == 0
