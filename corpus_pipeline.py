@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.llm import language, mixing, packing, quality, text_links
+from factorframe.llm.batches import prepare_session
 from factorframe.llm.jobs import read
-from factorframe.session import cut_lineage, share_package
-
+from factorframe.session import cut_lineage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -25,7 +25,7 @@ def stage(function: Stage) -> Stage:
     """A stage whose tasks can import the library, wherever the session began."""
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        share_package(spark)
+        prepare_session(spark)
         return function(spark, docs, sf_dir)
     return run_stage
 

@@ -7,10 +7,24 @@ from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe.session import share_package
+
 ROWS_AT_ONCE = 256
+BATCH_BYTES = 4 << 20
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for jobs that read texts in Python: its tasks can
+    import this package, and they get the rows in batches of about 4 MB.  Spark's
+    own 64 MB are held several times over by the JVM and by Python, for every task.
+    A session with a limit of its own keeps it."""
+    share_package(spark)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting) == f"{64 << 20}b":
+        spark.conf.set(setting, f"{BATCH_BYTES}b")
 
 
 @lru_cache(maxsize=1)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from factorframe.llm import (archives, language, mixing, packing, quality, text_links,
                              text_scores, url_rules, vector_links, vector_search)
-from factorframe.session import cut_lineage, share_package
+from factorframe.llm.batches import prepare_session
+from factorframe.session import cut_lineage
 
 HOST_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"),
               ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -16,7 +17,7 @@ HOST_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"),
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of the folder, in a session whose tasks can use this package."""
-    share_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
