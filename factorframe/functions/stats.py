@@ -43,3 +43,13 @@ def r_score(y: str | Column, f: str | Column) -> Column:
     sse = F.sum((y - f) * (y - f))
     sst = F.var_pop(y) * F.count(y)
     return signed_root(r_squared_from(sse, sst))
+
+
+def weighted_r_squared(y: str, f: str, weight: str, mean: str) -> Column:
+    """R² of forecast ``f`` against ``y`` with row weights, as one aggregate
+    expression; ``mean`` holds the weighted mean of ``y`` on every row."""
+    y, f, weight = F.col(y), F.col(f), F.col(weight)
+    sse = F.sum(weight * (y - f) * (y - f))
+    sst = F.sum(weight * (y - F.col(mean)) * (y - F.col(mean)))
+    # equal values can leave a rounding error in their weighted mean
+    return r_squared_from(sse, F.when(F.max(y) == F.min(y), 0.0).otherwise(sst))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorframe.functions.stats import r_squared_from, signed_root
+from factorframe.functions.stats import r_squared_from, signed_root, weighted_r_squared
 from factorframe.operators.normalize import small_table
 
 # Largest number of runs expanded on the driver.
@@ -115,6 +115,75 @@ def pair_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(sd > 0, F.covar_samp(y, f) / sd).alias("correlation"))
 
 
+def scores_with_total(ledger: DataFrame, by: Sequence[str], period: str = "timestamp") -> DataFrame:
+    """Scores of complete ledgers (``y``, ``y_hat``): one row per ledger and period,
+    with the ledger's score and correlation over all its rows beside them."""
+    pooled = pair_scores(ledger, by).select(*by, F.col("r_score").alias("pooled_r_score"), "correlation")
+    return (pair_scores(ledger, [*by, period]).select(*by, period, "n", "r_score")
+            .join(pooled, list(by)))
+
+
+def class_scores(latest: DataFrame, truth: DataFrame, runs: DataFrame, label: str,
+                 classes: dict[str, float]) -> DataFrame:
+    """How well each run calls the mean return of every class, period by period.
+
+    ``truth`` has one row per period and entity with ``y`` and the class ``label``;
+    rows without a forecast count as 0.  A period weighs as many as its rows in the
+    classes and is left out if it lacks one of them.  ``r2_<name>`` is the weighted
+    R² of each class, ``r_score`` the signed root of their plain mean.  Runs without
+    a usable period have null scores.
+    """
+    rows = truth.where(F.col(label).isin(list(classes.values()))).select("timestamp", "id", "y", label)
+
+    def of(value: float, column: str) -> Column:
+        return F.when(F.col(label) == value, F.col(column))
+
+    periods = rows.groupBy("timestamp").agg(
+        F.count(F.lit(1)).alias("weight"),
+        *[F.count(of(v, "y")).alias(f"n_{c}") for c, v in classes.items()],
+        *[F.avg(of(v, "y")).alias(f"y_{c}") for c, v in classes.items()],
+    ).where(" and ".join(f"n_{c} > 0" for c in classes))
+    called = (latest.where(F.col("y_hat").isNotNull()).select("run_id", "timestamp", "id", "y_hat")
+              .join(rows, ["timestamp", "id"]).groupBy("run_id", "timestamp")
+              .agg(*[F.sum(of(v, "y_hat")).alias(f"sum_{c}") for c, v in classes.items()]))
+    run = Window.partitionBy("run_id")
+    grid = (with_runs(periods, run_ids(runs)).join(called, ["run_id", "timestamp"], "left")
+            .withColumns({f"f_{c}": F.coalesce(F.col(f"sum_{c}"), F.lit(0.0)) / F.col(f"n_{c}")
+                          for c in classes})
+            .withColumns({f"mean_{c}": F.sum(F.col("weight") * F.col(f"y_{c}")).over(run)
+                          / F.sum("weight").over(run) for c in classes}))
+    scored = grid.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("periods"),
+        *[weighted_r_squared(f"y_{c}", f"f_{c}", "weight", f"mean_{c}").alias(f"r2_{c}") for c in classes])
+    mean = sum((F.col(f"r2_{c}") for c in classes), F.lit(0.0)) / len(classes)
+    return (runs.select("run_id").distinct().join(scored, "run_id", "left")
+            .select("run_id", F.coalesce("periods", F.lit(0)).alias("periods"),
+                    *[f"r2_{c}" for c in classes], signed_root(mean).alias("r_score")))
+
+
+def reconcile(latest: DataFrame, panel: DataFrame, runs: DataFrame, first_period: int) -> DataFrame:
+    """Per run and period, what became of the entities that it had to forecast.
+
+    Runs are expected to answer for every entity of ``panel`` in all periods from
+    ``first_period`` on; other periods show up where a run submitted anything.
+    ``expected`` = ``answered`` + ``empty`` (null forecast) + ``missing``; ``stray``
+    forecasts name an entity that the panel lacks in that period.
+    """
+    keys = ["run_id", "timestamp"]
+    entities = panel.select("timestamp", "id", F.lit(True).alias("known"))
+    sizes = panel.groupBy("timestamp").agg(F.count(F.lit(1)).alias("expected"))
+    known, answer = F.col("known").isNotNull(), F.col("y_hat").isNotNull()
+    found = (latest.join(entities, ["timestamp", "id"], "left").groupBy(*keys).agg(
+        F.count_if(known & answer).alias("answered"), F.count_if(known & ~answer).alias("empty"),
+        F.count_if(~known).alias("stray"), F.count_if(F.col("versions") > 1).alias("resubmitted")))
+    due = with_runs(sizes.where(F.col("timestamp") >= first_period).select("timestamp"), run_ids(runs))
+    counts = (due.join(found, keys, "full").join(sizes, "timestamp", "left")
+              .fillna(0, ["expected", "answered", "empty", "stray", "resubmitted"])
+              .withColumn("missing", F.expr("expected - answered - empty")))
+    return counts.select(*keys, "expected", "answered", "empty", "missing", "stray", "resubmitted",
+                         F.expr("empty + missing + stray = 0").alias("complete"))
+
+
 def aligned_ledger(latest: DataFrame, truth: DataFrame, ids: Sequence) -> DataFrame:
     """Every run's ledger row by row: y_hat is the run's forecast or 0."""
     rows = with_runs(truth.select("timestamp", "id", "y"), ids)

@@ -24,7 +24,7 @@ from factorframe.functions.labels import sign_label
 from factorframe.functions.stats import r_score
 from factorframe.operators import elastic_net as en
 from factorframe.operators import normalize as nz
-from factorframe.operators import postprocess, risk
+from factorframe.operators import postprocess, risk, scoring
 from factorframe.operators.classes import POOLED
 from factorframe.plans import normalize_jobs as nj
 from factorframe.plans.context import PanelContext
@@ -251,6 +251,18 @@ def class_ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ClassEnsembleModel(PanelContext(spark, root)).forecasts()
 
 
+def fitted_forecast_score(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of both fitted forecasts per test period and over the whole half.
+    Rows without a forecast count as a forecast of 0."""
+    ctx = PanelContext(spark, root)
+    forecasts = {"segmented_factor": segmented_forecasts(SegmentedFactorModel(ctx)),
+                 "class_ensemble": ClassEnsembleModel(ctx).forecasts()}
+    ledgers = [rows.where(F.col("y").isNotNull()).select(
+        F.lit(kind).alias("kind"), "timestamp", F.col("y").cast("double").alias("y"),
+        F.coalesce("y_hat", F.lit(0.0)).alias("y_hat")) for kind, rows in forecasts.items()]
+    return scoring.scores_with_total(cut_lineage(ledgers[0].union(ledgers[1]), "fitted-ledgers"), ["kind"])
+
+
 def stack_nonnegative(spark: SparkSession, root: str) -> DataFrame:
     """Blend weights of the pooled and class forecasts (non-negative, no
     intercept), with the chosen penalties."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorframe.operators import postprocess, scoring
 from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
+from factorframe.schema import CLASS_PRIMARY
 from factorframe.sources.ledger import latest_forecasts, read_ledger, upsert_ledger
 from factorframe.sources.panel import table_location
 
@@ -94,6 +95,21 @@ def score_export(spark: SparkSession, root: str) -> DataFrame:
     return scores
 
 
+def class_return_score(spark: SparkSession, root: str) -> DataFrame:
+    """R-scores of each run for the mean returns of the three classes."""
+    ctx = ScoreContext(spark, root)
+    truth = ctx.test([CLASS_PRIMARY]).where(F.col("y").isNotNull())
+    return scoring.class_scores(ctx.latest(), truth, ctx.tables.runs(), CLASS_PRIMARY,
+                                {"neg": -0.5, "zero": 0.0, "pos": 0.5})
+
+
+def forecast_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Answered, empty, missing and stray forecasts of each run and period."""
+    ctx = ScoreContext(spark, root)
+    return scoring.reconcile(ctx.latest(), ctx.clean([], with_target=False), ctx.tables.runs(),
+                             ctx.split.cut)
+
+
 def center_forecast(spark: SparkSession, root: str) -> DataFrame:
     ctx = ScoreContext(spark, root)
     ledger = ctx.latest().where(F.col("y_hat").isNotNull()).select("run_id", "timestamp", "id", "y_hat")
@@ -214,6 +230,40 @@ SELECT r.run_id, r.name, r.kind, bs.r_score, bs.correlation,
        CAST(rank() OVER (ORDER BY bs.r_score DESC NULLS LAST) AS INTEGER) AS rank
 FROM runs r LEFT JOIN bs USING (run_id)"""
 
+_CLASSES = {"neg": -0.5, "zero": 0, "pos": 0.5}
+CLASS_RETURN_SCORE_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES}, {q.clean_cte([CLASS_PRIMARY], 'labels')},
+c AS (SELECT run_id, timestamp, {CLASS_PRIMARY} AS class, avg(a.y) AS t, avg(y_hat) AS f, count(*) AS n
+      FROM aligned a JOIN labels USING (timestamp, id)
+      WHERE {CLASS_PRIMARY} IN (-0.5, 0, 0.5) GROUP BY ALL),
+p AS (SELECT *, sum(n) OVER (PARTITION BY run_id, timestamp) AS w FROM c
+      QUALIFY count(*) OVER (PARTITION BY run_id, timestamp) = 3),
+m AS (SELECT *, sum(w * t) OVER k / sum(w) OVER k AS mean FROM p WINDOW k AS (PARTITION BY run_id, class)),
+r AS (SELECT run_id, class, count(*) AS periods,
+             CASE WHEN max(t) > min(t) THEN 1 - sum(w * (t - f) ** 2) / sum(w * (t - mean) ** 2)
+                  WHEN sum(w * (t - f) ** 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
+      FROM m GROUP BY ALL)
+SELECT run_id, coalesce(max(periods), 0) AS periods,
+       {', '.join(f'max(r2) FILTER (class = {v}) AS r2_{c}' for c, v in _CLASSES.items())},
+       CASE WHEN count(r2) > 0 THEN greatest(-1.0, sign(avg(r2)) * sqrt(abs(avg(r2)))) END AS r_score
+FROM (SELECT DISTINCT run_id FROM runs) LEFT JOIN r USING (run_id) GROUP BY run_id"""
+
+FORECAST_RECONCILE_SQL = f"""WITH {_LEDGER_CTES}, {q.SPLIT_CTE},
+due AS (SELECT DISTINCT run_id, timestamp, id, TRUE AS known
+        FROM (SELECT DISTINCT timestamp, id FROM panel),
+             (SELECT run_id, cut AS first FROM runs, cut
+              UNION ALL SELECT run_id, NULL FROM forecasts) r
+        WHERE timestamp >= first OR (run_id, timestamp) IN (SELECT (run_id, timestamp) FROM led)),
+a AS (SELECT run_id, timestamp, known, y_hat, submission_id, versions
+      FROM due FULL JOIN led USING (run_id, timestamp, id))
+SELECT run_id, timestamp, count(known) AS expected,
+       count(*) FILTER (known AND y_hat IS NOT NULL) AS answered,
+       count(*) FILTER (known AND submission_id IS NOT NULL AND y_hat IS NULL) AS empty,
+       count(*) FILTER (submission_id IS NULL) AS missing,
+       count(*) FILTER (known IS NULL) AS stray,
+       count(*) FILTER (versions > 1) AS resubmitted,
+       bool_and(known IS NOT NULL AND y_hat IS NOT NULL) AS complete
+FROM a GROUP BY run_id, timestamp"""
+
 CENTER_FORECAST_SQL = f"""WITH {_LEDGER_CTES},
 v AS (SELECT run_id, timestamp, id, y_hat FROM led WHERE y_hat IS NOT NULL)
 SELECT run_id, timestamp, id, y_hat - avg(y_hat) OVER (PARTITION BY run_id, timestamp) + 0 AS y_hat

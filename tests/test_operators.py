@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factorframe.functions.normal import NORMAL_SCORES, centred_square
 from factorframe.functions.stats import pearson, r_score
 from factorframe.operators import normalize as nz
-from factorframe.operators import postprocess, ranks, risk
+from factorframe.operators import postprocess, ranks, risk, scoring
 from factorframe.operators.split import TimeSplit, deal_folds, find_split, time_blocks
 
 
@@ -203,3 +203,32 @@ def test_panel_sample_laws(spark):
     assert len(got) == 50
     again = sample_panel(df, rows=50, seed=42).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+
+
+def test_scores_with_total_of_worked_ledgers(spark):
+    rows = [("a", 1, 1.0, 1.0), ("a", 1, 2.0, 2.0), ("a", 1, 3.0, 4.0),  # 1 - 1/2
+            ("a", 2, 5.0, 5.0), ("a", 2, 5.0, 5.0),                      # all equal and right
+            ("b", 1, 1.0, 0.0), ("b", 1, 1.0, 0.0)]                      # all equal and wrong
+    ledger = spark.createDataFrame(rows, "kind string, timestamp int, y double, y_hat double")
+    got = {(r.kind, r.timestamp): r for r in scoring.scores_with_total(ledger, ["kind"]).collect()}
+    assert got["a", 1].r_score == pytest.approx(0.5 ** 0.5) and got["a", 1].n == 3
+    assert got["a", 2].r_score == 1.0 and got["b", 1].r_score == 0.0
+    total = 1 - 1 / sum((y - 3.2) ** 2 for y in (1, 2, 3, 5, 5))
+    assert got["a", 1].pooled_r_score == got["a", 2].pooled_r_score == pytest.approx(total ** 0.5)
+    assert got["a", 1].correlation == pytest.approx(0.969345, abs=1e-6)
+    assert got["b", 1].correlation is None
+
+
+def test_class_scores_of_a_perfect_forecast_and_of_none(spark):
+    classes = {"low": -0.5, "high": 0.5}
+    truth = [(t, i, 0.1 * i * t, -0.5 if i % 2 else 0.5) for t in (1, 2, 3) for i in (1, 2, 3)]
+    truth.append((4, 1, 9.0, 0.5))  # lacks a class: left out
+    latest = spark.createDataFrame([(1, t, i, y) for t, i, y, _ in truth],
+                                   "run_id bigint, timestamp int, id bigint, y_hat double")
+    truth = spark.createDataFrame(truth, "timestamp int, id bigint, y double, class double")
+    runs = spark.createDataFrame([(1,), (2,)], "run_id bigint")
+    got = {r.run_id: r for r in scoring.class_scores(latest, truth, runs, "class", classes).collect()}
+    assert got[1].periods == got[2].periods == 3
+    assert got[1].r_score == pytest.approx(1.0) and got[2].r_score == -1.0
+    none = scoring.class_scores(latest, truth.where("class > 0"), runs, "class", classes).collect()
+    assert [(r.periods, r.r_score) for r in none] == [(0, None)] * 2

@@ -45,3 +45,35 @@ def test_stream_forecast_equals_batch(spark, sf_dir):
     batch = pipeline_jobs.segmented_forecasts(model).select("timestamp", "id", "y_hat")
     streamed = forecast_stream(spark, model, f"{sf_dir}/panel.parquet", tempfile.mkdtemp(prefix="run-"))
     assert_same_rows(streamed.select("timestamp", "id", "y_hat"), batch.toPandas(), rel=1e-9, abs_tol=1e-15)
+
+
+def test_stream_forecast_of_single_periods_survives_a_restart(spark, sf_dir):
+    """Periods arrive one file at a time, training periods first."""
+    from factorframe.plans.model_jobs import SegmentedFactorModel
+    from factorframe.streaming.jobs import forecast_stream
+    ctx = PanelContext(spark, sf_dir)
+    model = SegmentedFactorModel(ctx)
+    cut = ctx.split.cut
+    folder, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+
+    def arrive(period: int) -> None:
+        ctx.raw.where(F.col("timestamp") == period).coalesce(1).write.mode("append").parquet(folder)
+
+    for period in (cut - 1, cut):
+        arrive(period)
+    forecast_stream(spark, model, folder, base, max_files_per_trigger=1)
+    arrive(cut + 1)
+    streamed = forecast_stream(spark, model, folder, base, max_files_per_trigger=1)
+    batch = pipeline_jobs.segmented_forecasts(model).where(F.col("timestamp") <= cut + 1)
+    assert_same_rows(streamed, batch.select("timestamp", "id", "y_hat").toPandas(), rel=1e-9, abs_tol=1e-15)
+
+
+def test_fitted_forecasts_are_scored_by_period_and_as_a_whole(spark, sf_dir):
+    scores = pipeline_jobs.fitted_forecast_score(spark, sf_dir).toPandas()
+    context = PanelContext(spark, sf_dir)
+    truth = context.test([]).where("y is not null").groupBy("timestamp").count().toPandas()
+    sizes = dict(zip(truth["timestamp"], truth["count"]))
+    for kind in ("segmented_factor", "class_ensemble"):
+        rows = scores[scores.kind == kind]
+        assert dict(zip(rows.timestamp, rows.n)) == sizes
+        assert rows.pooled_r_score.nunique() == 1 and rows.r_score.between(-1, 1).all()

@@ -82,6 +82,8 @@ SCORE_CASES = [
     ("first_period_scores", sj.first_period_scores, sj.FIRST_PERIOD_SCORES_SQL),
     ("run_leaderboard", sj.run_leaderboard, sj.RUN_LEADERBOARD_SQL),
     ("score_export", sj.score_export, sj.SCORE_EXPORT_SQL),
+    ("class_return_score", sj.class_return_score, sj.CLASS_RETURN_SCORE_SQL),
+    ("forecast_reconcile", sj.forecast_reconcile, sj.FORECAST_RECONCILE_SQL),
     ("center_forecast", sj.center_forecast, sj.CENTER_FORECAST_SQL),
     ("winsorize_mad", sj.winsorize_mad, sj.WINSORIZE_MAD_SQL),
     ("backtest", sj.backtest, sj.BACKTEST_SQL),
