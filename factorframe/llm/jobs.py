@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.llm import (archives, language, mixing, packing, quality, text_links,
+from factorframe.llm import (archives, language, mixing, packing, quality, sharding, text_links,
                              text_scores, url_rules, vector_links, vector_search)
 from factorframe.llm.batches import prepare_session
 from factorframe.session import cut_lineage
@@ -103,3 +103,13 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return text_scores.score_texts(documents.withColumn("training", ~left_out(2, 7))).select(
         "doc_id", left_out(2, 7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 16 uniformly shuffled shards of equal row counts."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    documents = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(documents, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
