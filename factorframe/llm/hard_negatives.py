@@ -1,12 +1,13 @@
 """Hard negatives: rows of another label that score high, but not too high.
 
 Vectors are turned by a random rotation and stored as one bit per component, with
-the code vector's product with the vector (its alignment) and what the vector has
-beside it.  For an anchor, bit counts over the planes of its quantized components
-give the code's share of an inner product.  What lies beside the code is bounded
-by the Cauchy-Schwarz inequality, and quantization by its known error.  So each
-score has an interval that certainly holds it.  Only rows whose interval can
-matter are scored, in whole numbers.
+the vector's alignment with that code.  What the code leaves is coded after
+another rotation, a few times over, and the length of the last remainder is stored.  For an
+anchor, bit counts over the planes of its quantized components give the codes'
+share of an inner product.  The remainder's share is bounded by the Cauchy-Schwarz
+inequality, and quantization by its known error.  So each score has an interval
+that certainly holds it.  Only rows whose interval can matter are scored, in whole
+numbers.
 
 Rows are searched in shards, with the anchors in batches; nothing larger than a
 shard and a batch is in memory at once.
@@ -15,6 +16,7 @@ shard and a batch is in memory at once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,15 @@ from factorframe.session import cut_lineage
 
 SHARD_ROWS = 8192
 ANCHORS_AT_ONCE = 2048
-PLANES = 8  # bits of an anchor's quantized component
+ROUNDS = 6  # codes of a vector, each of what the codes before it leave
+PLANES = 12  # bits of an anchor's quantized component
 SLACK = 1e-9  # relative, above the rounding errors of double precision
 
 
-def rotation(size: int, seed: int = 0) -> np.ndarray:
-    """A random orthogonal matrix."""
-    return np.linalg.qr(np.random.default_rng([seed, size]).normal(size=(size, size)))[0]
+@lru_cache(maxsize=ROUNDS)
+def rotation(size: int, turn: int) -> np.ndarray:
+    """A random orthogonal matrix, the same in every task."""
+    return np.linalg.qr(np.random.default_rng([turn, size]).normal(size=(size, size)))[0]
 
 
 def pack_bits(bits: np.ndarray) -> np.ndarray:
@@ -44,54 +48,58 @@ def pack_bits(bits: np.ndarray) -> np.ndarray:
 
 
 class Codes:
-    """Stored codes of a shard's vectors."""
+    """Stored codes of a shard's vectors: ``words`` (by vector and round), ``aligned``
+    (the same) and ``beside``."""
 
     def __init__(self, words: np.ndarray, aligned: np.ndarray, beside: np.ndarray, size: int):
         self.words, self.aligned, self.beside, self.size = words, aligned, beside, size
+        self.ones = np.bitwise_count(words).sum(axis=2, dtype=np.int64)
 
     @classmethod
-    def of(cls, vectors: np.ndarray, seed: int = 0) -> Codes:
-        size = vectors.shape[1]
-        turned = vectors @ rotation(size, seed)
-        aligned = np.abs(turned).sum(axis=1) / np.sqrt(size)  # the code has each component's sign
-        beside = np.sqrt(np.maximum((turned ** 2).sum(axis=1) - aligned ** 2, 0))
-        return cls(pack_bits(turned > 0), aligned, beside, size)
-
-    def bounds(self, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Least and greatest inner product of every vector with a rotated anchor."""
-        least, span = turned.min(), np.ptp(turned)
-        step = span / ((1 << PLANES) - 1) or 1.0
-        levels = np.rint((turned - least) / step).astype(np.int64)
-        planes = pack_bits((levels[None, :] >> np.arange(PLANES)[:, None] & 1).astype(bool))
-        ones = np.bitwise_count(self.words).sum(axis=1, dtype=np.int64)
-        marked = np.zeros(len(self.words), np.int64)
-        for plane in range(PLANES):
-            marked += np.bitwise_count(self.words & planes[plane]).sum(axis=1, dtype=np.int64) << plane
-        root = np.sqrt(self.size)
-        along = (least * (2 * ones - self.size) + step * (2 * marked - levels.sum())) / root
-        error = np.abs(turned - least - step * levels).sum() / root
-        length = np.sqrt(turned @ turned)
-        off_code = np.sqrt(np.maximum(length ** 2 - np.maximum(np.abs(along) - error, 0) ** 2, 0))
-        middle = self.aligned * along
-        reach = (self.aligned * error + self.beside * off_code
-                 + SLACK * (1 + length * np.hypot(self.aligned, self.beside)))
+    def of(cls, vectors: np.ndarray) -> Codes:
+        left, size, words, aligned = vectors, vectors.shape[1], [], []
+        for turn in range(ROUNDS):
+            left = left @ rotation(size, turn)
+            words.append(pack_bits(left > 0))
+            aligned.append(np.abs(left).mean(axis=1))
+            left = left - np.where(left > 0, 1, -1) * aligned[-1][:, None]
+        return cls(np.stack(words, axis=1), np.stack(aligned, axis=1),
+                   np.sqrt((left ** 2).sum(axis=1)), size)
+
+    def bounds(self, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest inner product of every vector with an anchor."""
+        length = np.sqrt(anchor @ anchor)
+        middle = np.zeros(len(self.words))
+        reach = self.beside * length + SLACK * (1 + length * (
+            self.beside + self.aligned.sum(axis=1) * np.sqrt(self.size)))
+        for turn in range(ROUNDS):
+            anchor = anchor @ rotation(self.size, turn)
+            least, step = anchor.min(), np.ptp(anchor) / ((1 << PLANES) - 1) or 1.0
+            levels = np.rint((anchor - least) / step).astype(np.int64)
+            planes = pack_bits((levels[None, :] >> np.arange(PLANES)[:, None] & 1).astype(bool))
+            marked = np.zeros(len(self.words), np.int64)
+            for place, plane in enumerate(planes):
+                marked += np.bitwise_count(self.words[:, turn] & plane).sum(axis=1, dtype=np.int64) << place
+            along = least * (2 * self.ones[:, turn] - self.size) + step * (2 * marked - levels.sum())
+            middle += self.aligned[:, turn] * along
+            reach += self.aligned[:, turn] * np.abs(anchor - least - step * levels).sum()
         return middle - reach, middle + reach
 
 
-def encode(rows: DataFrame, seed: int = 0) -> DataFrame:
+def encode(rows: DataFrame) -> DataFrame:
     """Store the code of every ``vector``: ``code``, ``aligned`` and ``beside``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.array([len(vector) for vector in batch["vector"]], np.int64)
             for length in np.unique(lengths):
                 part = pa.Table.from_batches([batch.filter(pa.array(lengths == length))])
-                codes = Codes.of(vector_matrix(part["vector"]), seed)
+                codes = Codes.of(vector_matrix(part["vector"]))
                 for name, values in (("code", [row.tobytes() for row in codes.words]),
-                                     ("aligned", codes.aligned), ("beside", codes.beside)):
+                                     ("aligned", list(codes.aligned)), ("beside", codes.beside)):
                     part = part.append_column(name, pa.array(values))
                 yield from part.combine_chunks().to_batches()
 
-    empty = rows.withColumns({"code": F.lit(b""), "aligned": F.lit(0.0), "beside": F.lit(0.0)})
+    empty = rows.withColumns({"code": F.lit(b""), "aligned": F.array(F.lit(0.0)), "beside": F.lit(0.0)})
     return rows.mapInArrow(run, empty.schema)
 
 
@@ -108,17 +116,16 @@ def largest(values: np.ndarray, k: int) -> float:
 class Shard:
     """Rows of a shard, seen from one anchor at a time."""
 
-    def __init__(self, rows: pa.Table, seed: int):
+    def __init__(self, rows: pa.Table):
         self.ids, self.labels = rows["id"].to_numpy(), rows["label"].to_numpy()
         self.vectors = vector_matrix(rows["vector"]).astype(np.int64)
         size = self.vectors.shape[1]
-        words = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(rows), -1)
-        self.codes = Codes(words, rows["aligned"].to_numpy(), rows["beside"].to_numpy(), size)
-        self.turn = rotation(size, seed)
+        words = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(rows), ROUNDS, -1)
+        self.codes = Codes(words, vector_matrix(rows["aligned"]), rows["beside"].to_numpy(), size)
 
     def look_from(self, anchor: dict) -> None:
         self.anchor = np.array(anchor["vector"], np.int64)
-        self.low, self.high = self.codes.bounds(self.anchor @ self.turn)
+        self.low, self.high = self.codes.bounds(self.anchor)
 
     def scores(self, at: np.ndarray) -> np.ndarray:
         return self.vectors[at] @ self.anchor
@@ -150,13 +157,13 @@ def _negatives(shard: Shard, anchor: dict, k: int, least: int, most: int):
         yield positive["id"], shard.ids[at][first], scores[first]
 
 
-def _search(coded: DataFrame, anchors: DataFrame, shards: int, batches: int, seed: int,
+def _search(coded: DataFrame, anchors: DataFrame, shards: int, batches: int,
             find: Callable) -> DataFrame:
     """Show every anchor to every shard; ``find`` yields what it needs from there."""
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: dict[str, list] = {"anchor_id": [], "positive_id": [], "vec_id": [], "score": []}
         if len(rows) and len(asked):
-            shard = Shard(rows, seed)
+            shard = Shard(rows)
             for anchor in asked.to_pylist():
                 shard.look_from(anchor)
                 for positive, ids, scores in find(shard, anchor):
@@ -177,7 +184,7 @@ def _search(coded: DataFrame, anchors: DataFrame, shards: int, batches: int, see
 
 
 def mine_negatives(rows: DataFrame, anchors: DataFrame, *, positives: int = 5, negatives: int = 10,
-                   least: int = 30, most: int = 90, seed: int = 0) -> DataFrame:
+                   least: int = 30, most: int = 90) -> DataFrame:
     """Hard negatives for each of an anchor's positives.
 
     ``rows`` has ``vec_id``, ``label`` and ``vector``, an array of whole numbers;
@@ -199,22 +206,21 @@ def mine_negatives(rows: DataFrame, anchors: DataFrame, *, positives: int = 5, n
             F.col("vec_id").alias("id"), F.col("label").cast("long").alias("label"),
             F.col("vector").cast("array<long>").alias("vector"), F.size("vector").alias("length"))
 
-    coded = cut_lineage(encode(sound(rows), seed), "codes")
+    coded = cut_lineage(encode(sound(rows)), "codes")
     anchors = cut_lineage(sound(anchors), "anchors")
     shards = max(1, -(-coded.count() // SHARD_ROWS))
     batches = max(1, -(-anchors.count() // ANCHORS_AT_ONCE))
 
     best = Window.partitionBy("anchor_id").orderBy(F.col("score").desc(), "vec_id")
     found = cut_lineage(
-        _search(coded, anchors, shards, batches, seed, lambda s, a: _positives(s, a, positives))
+        _search(coded, anchors, shards, batches, lambda s, a: _positives(s, a, positives))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives), "positives")
     known = found.groupBy("anchor_id").agg(F.collect_list(F.struct(
         F.col("vec_id").alias("id"), "score")).alias("positives"))
     anchors = cut_lineage(anchors.join(known, F.col("id") == F.col("anchor_id")).drop("anchor_id"), "anchors")
 
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.col("score").desc(), "vec_id")
-    mined = (_search(coded, anchors, shards, batches, seed,
-                     lambda s, a: _negatives(s, a, negatives, least, most))
+    mined = (_search(coded, anchors, shards, batches, lambda s, a: _negatives(s, a, negatives, least, most))
              .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives))
     scores = found.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
     return mined.join(scores, ["anchor_id", "positive_id"]).select(

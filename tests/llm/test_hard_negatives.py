@@ -46,10 +46,10 @@ def test_intervals_hold_every_product_and_rule_rows_out():
     for size in (3, 64, 100):
         vectors = np.rint(rng.normal(size=(500, size)) * 40)
         codes, anchor = hn.Codes.of(vectors), np.rint(rng.normal(size=size) * 40)
-        low, high = codes.bounds(anchor @ hn.rotation(size))
+        low, high = codes.bounds(anchor)
         products = vectors @ anchor
         assert (low <= products).all() and (products <= high).all()
-        assert (high - low < 2 * np.linalg.norm(anchor) * np.linalg.norm(vectors, axis=1)).mean() > 0.9
+        assert (high - low < 0.5 * np.linalg.norm(anchor) * np.linalg.norm(vectors, axis=1)).mean() > 0.9
 
 
 def test_empty_tables(spark):
