@@ -91,10 +91,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     state = None
     while True:
         both = found.unionByName(found.select(F.col("high").alias("low"), F.col("low").alias("high")))
-        least = both.groupBy("low").agg(F.min("high").alias("least"))
+        # Written tables let Spark split a node with very many neighbours in the joins.
+        least = cut_lineage(both.groupBy("low").agg(F.min("high").alias("least")), "least")
         large = (both.where("high > low").join(least, "low")
                  .select(*edges(F.col("high"), F.least("low", "least"))).distinct())
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        large = cut_lineage(large, "links")
+        least = cut_lineage(large.groupBy("high").agg(F.min("low").alias("least")), "least")
         small = (large.join(least, "high").where("low > least")
                  .select(*edges(F.col("low"), F.col("least")))
                  .unionByName(least.select(F.col("least").alias("low"), "high")).distinct())

@@ -5,8 +5,9 @@ sets share each token with a chance equal to their Jaccard similarity.  A run
 starts with all sets together and splits them recursively: each node draws a few
 tokens and sends a set on under the values it has for them, so that similar sets
 stay together along some path.  Groups that are small enough, or that do not split
-because their members are alike, are compared member by member.  Runs are repeated, here side by side, until a pair at the threshold
-is missed with less than the allowed probability.
+because their members are alike, are searched for connected members.  Runs are
+repeated, here side by side, until a pair at the threshold is missed with less than
+the allowed probability.
 
 What this finds are families of similar texts.  Inside a family every pair is then
 compared exactly, on the whole texts.  Texts with equal n-gram sets are one class
@@ -33,7 +34,9 @@ TOKENS = 64
 BRANCHES = 2  # tokens that a node draws
 SMALL_GROUP = 1000
 DEEPEST = 4  # levels of splitting; what is still large is compared in blocks
-BLOCK_ROWS = 512
+TOKENS_AT_ONCE = 16_384  # sets that one task connects by their tokens
+TEXTS_AT_ONCE = 512
+SETS_AT_ONCE = 2048  # sets that one task compares exactly, pair by pair
 WORDS_KEPT = 250_000
 MIXERS = np.random.default_rng(7).integers(1, 1 << 63, (2, TOKENS), np.uint64) | np.uint64(1)
 
@@ -146,34 +149,73 @@ def _all(frames: list[DataFrame]) -> DataFrame:
     return found
 
 
+def connected_rows(tokens: np.ndarray, agreeing: int) -> np.ndarray:
+    """For every row the first one that it is connected with, through rows that agree
+    in so many columns.  Rows that are already connected are not compared again, so
+    a group of alike rows takes one pass."""
+    root, waiting = np.arange(len(tokens)), np.arange(len(tokens))
+    rest = tokens
+    while len(waiting):
+        first, front = waiting[0], tokens[waiting[:1]]
+        waiting, rest = waiting[1:], rest[1:]
+        while len(front) and len(waiting):
+            near = np.zeros(len(waiting), bool)
+            for row in front:
+                if near.all():
+                    break
+                near |= np.count_nonzero(rest == row, axis=1) >= agreeing
+            if not near.any():
+                break
+            root[waiting[near]], front = first, rest[near]
+            waiting, rest = waiting[~near], rest[~near]
+    return root
+
+
 def _families(classes: DataFrame, paths: DataFrame, threshold: float) -> DataFrame:
     """Classes connected by similarities that their tokens make likely."""
     doubt = 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
     agreeing = math.floor((threshold - doubt) * TOKENS)
 
-    def compare(part: pa.Table) -> pa.Table:
+    def connect(part: pa.Table) -> pa.Table:
         tokens, ids = vector_matrix(part["tokens"]).astype(np.int32), part["class_id"].to_numpy()
-        columns = np.ascontiguousarray(tokens.T)
+        root = connected_rows(tokens, agreeing)
+        linked = root != np.arange(len(root))
+        return pa.table({"class_id": ids[linked], "root": ids[root[linked]]})
 
-        def linked(start: int, end: int) -> np.ndarray:
-            same = np.zeros((end - start, len(ids)), np.uint8)
-            for column in columns:
-                same += column[start:end, None] == column[None, :]
-            return same >= agreeing
-
-        forest = Forest(len(ids))
-        for start, found in compare_part(len(ids), part["inner"][0].as_py(),
-                                         part["side"].to_numpy(), linked):
-            forest.join(start, found)
-        return pa.table({"class_id": ids, "root": ids[forest.roots()]})
-
-    near = (split_groups(paths, "node", "class_id", BLOCK_ROWS)
+    near = (split_groups(paths, "node", "class_id", TOKENS_AT_ONCE)
             .join(classes.select("class_id", "tokens"), "class_id")
-            .select("part", "inner", "side", "class_id", "tokens").groupBy("part")
-            .applyInArrow(compare, "class_id long, root long").where("class_id != root"))
+            .select("part", "class_id", "tokens").groupBy("part")
+            .applyInArrow(connect, "class_id long, root long"))
     return connected_components(near, "class_id", "root")
 
 
+def _differences(members: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """Each member's n-gram set as its ``size`` and its symmetric difference from that
+    of the family's first member.  Near copies differ in few n-grams, so thousands of
+    them fit where their texts would not."""
+    def differ(part: pa.Table, first: pa.Table) -> pa.Table:
+        model = ngrams(first["model"][0].as_py(), n)
+        sizes, apart = [], []
+        for text in values(part["text"]):
+            grams = ngrams(text, n)
+            sizes.append(len(grams))
+            apart.append(np.setxor1d(grams, model, assume_unique=True).tobytes())
+        return pa.table({"class_id": part["class_id"], "family": part["family"], "copies": part["copies"],
+                         "size": pa.array(sizes, pa.int64()), "apart": pa.array(apart, pa.binary())})
+
+    parts = F.ceil(F.count(F.lit(1)) / TEXTS_AT_ONCE).cast("int")
+    counts = cut_lineage(members.groupBy("family").agg(parts.alias("parts")), "families")
+    dealt = (members.join(counts, "family").join(texts, "class_id")
+             .withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")))
+    first = counts.join(texts, F.col("family") == F.col("class_id")).select(
+        "family", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.col("text").alias("model"))
+    return cut_lineage(
+        dealt.select("family", "part", "class_id", "copies", "text").groupBy("family", "part")
+        .cogroup(first.groupBy("family", "part"))
+        .applyInArrow(differ, "class_id long, family long, copies long, size long, apart binary"), "differences")
+
+
 def common_grams(sets: list[np.ndarray]) -> np.ndarray:
     """Number of common elements of every two sets."""
     grams = np.concatenate(sets)
@@ -218,14 +260,16 @@ def link_texts(documents: DataFrame, *, threshold: float = 0.8, n: int = 5,
 
     def compare(part: pa.Table) -> pa.Table:
         ids, copies = part["class_id"].to_numpy(), part["copies"].to_numpy()
-        sets = [ngrams(text, n) for text in values(part["text"])]
-        sizes = np.array([len(grams) for grams in sets], np.float32)
-        common = common_grams(sets)
+        apart = [np.frombuffer(grams, np.uint64) for grams in part["apart"].to_pylist()]
+        common = common_grams(apart)
+        # Twice the common n-grams of two sets: their sizes less what only one of them has.
+        rest = part["size"].to_numpy() - np.array([len(grams) for grams in apart])
+        sizes = part["size"].to_numpy()
         links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
 
         def linked(start: int, end: int) -> np.ndarray:
-            either = sizes[start:end, None] + sizes[None, :] - common[start:end]
-            return common[start:end] >= np.float64(threshold) * either - 1e-6
+            both = (rest[start:end, None] + rest[None, :]) / 2 + common[start:end]
+            return both >= threshold * (sizes[start:end, None] + sizes[None, :] - both) - 1e-6
 
         for start, found in compare_part(len(ids), part["inner"][0].as_py(),
                                          part["side"].to_numpy(), linked):
@@ -235,11 +279,11 @@ def link_texts(documents: DataFrame, *, threshold: float = 0.8, n: int = 5,
 
     members = families.select(F.col("node").alias("class_id"), F.col("component").alias("family"),
                               "copies")
-    parts = split_groups(members, "family", "class_id", BLOCK_ROWS)
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(
         members.select("class_id"), "class_id", "left_semi").dropDuplicates(["class_id"])
     compared = cut_lineage(
-        parts.join(texts, "class_id").select("part", "inner", "side", "class_id", "copies", "text")
+        split_groups(_differences(members, texts, n), "family", "class_id", SETS_AT_ONCE)
+        .select("part", "inner", "side", "class_id", "copies", "size", "apart")
         .groupBy("part").applyInArrow(compare, "class_id long, links long, root long")
         .where("links > 0"), "compared")
     linked = compared.groupBy("class_id").agg(F.sum("links").alias("links"))
