@@ -127,10 +127,19 @@ def plan_copies(rows: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share:
 def mix_documents(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                   source_column: str = "source", **options) -> DataFrame:
     """The mix itself: the given documents, unchanged, each as often as planned.
-    Options are those of :func:`plan_copies`."""
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("key"),
-                            F.col(source_column).alias("source"),
-                            word_count(F.col(text_column)).alias("size"))
-    repeated = (plan_copies(rows, **options).where("copies > 0")
-                .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
-    return repeated.select("row.*")
+    Options are those of :func:`plan_copies`.
+
+    Only keys, sources and sizes are planned with; the texts are moved once, to
+    their numbers of copies.  Rows that share a key and a source are taken equally
+    often.  Null keys, sources and texts are allowed.
+    """
+    sizes = documents.groupBy(F.col(id_column).alias("key"), F.col(source_column).alias("source")).agg(
+        F.sum(word_count(F.col(text_column))).alias("size"))
+    plan = cut_lineage(plan_copies(cut_lineage(sizes, "sizes"), **options).where("copies > 0").select(
+        F.col("key").alias("of_key"), F.col("source").alias("of_source"),
+        F.sequence(F.lit(1), F.col("copies")).alias("copies")), "plan")
+    found = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("key"),
+                             F.col(source_column).alias("source")).join(
+        plan.hint("shuffle_hash"), F.col("key").eqNullSafe(F.col("of_key"))
+        & F.col("source").eqNullSafe(F.col("of_source")))
+    return found.select("row", F.explode("copies").alias("copy")).select("row.*")
