@@ -20,7 +20,19 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     aa = F.when(both, a)
     bb = F.when(both, b)
     den = F.stddev_samp(aa) * F.stddev_samp(bb)
-    return F.when(den > 0, F.try_divide(F.covar_samp(aa, bb), den))
+    return F.when(~is_constant(aa) & ~is_constant(bb) & (den > 0),
+                  F.try_divide(F.covar_samp(aa, bb), den))
+
+
+def is_constant(values: Column) -> Column:
+    """Whether all values are equal.  Their variance cannot tell: put together from
+    several partitions, that of a constant may come out slightly above 0."""
+    return F.min(values) == F.max(values)
+
+
+def squared_spread(values: Column) -> Column:
+    """Sum of squared distances from the mean; exactly 0 for equal values."""
+    return F.when(is_constant(values), 0.0).otherwise(F.var_pop(values) * F.count(values))
 
 
 def signed_root(r2: Column) -> Column:
@@ -41,8 +53,7 @@ def r_score(y: str | Column, f: str | Column) -> Column:
     y = F.col(y) if isinstance(y, str) else y
     f = F.col(f) if isinstance(f, str) else f
     sse = F.sum((y - f) * (y - f))
-    sst = F.var_pop(y) * F.count(y)
-    return signed_root(r_squared_from(sse, sst))
+    return signed_root(r_squared_from(sse, squared_spread(y)))
 
 
 def weighted_r_squared(y: str, f: str, weight: str, mean: str) -> Column:

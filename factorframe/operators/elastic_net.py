@@ -483,6 +483,7 @@ class FittedCV:
     segment_col: str
     fold_of: dict              # segment -> {group: fold}
     group_col: str
+    sizes: dict                # segment -> complete rows, also of segments without a model
 
     def predict_full(self) -> Column:
         return prediction(self.result, self.segment_col)
@@ -540,7 +541,8 @@ def fit_cv(data: DataFrame, features: Sequence[str], target: str, group_col: str
     stats = collect_stats(sufficient_stats(folded, [seg, "fold"], features, target),
                           [seg, "fold"], len(features))
     result = cross_validate(stats, features, fit_intercept, positive, fixed=fixed)
-    return FittedCV(result, folded, seg, fold_of, group_col)
+    sizes = {s_key: sum(w for _, w in ws) for s_key, ws in per_segment.items()}
+    return FittedCV(result, folded, seg, fold_of, group_col, sizes)
 
 
 def apply_model(fit: FittedCV, df: DataFrame, name: str, oof: bool = False) -> DataFrame:

@@ -2,9 +2,8 @@
 fitted range lookups, and per-period centring and scaling.
 
 Fitted state is small: medians per class pair and factor, and at most 100
-ranges per factor.  Both are collected (with a size check) and applied as
-column expressions, so applying them is a narrow, code-generated projection
-with no join against the panel.
+ranges per factor.  Both are collected (with a size check) and travel with the
+tasks, so applying them needs no join against the panel.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.functions.normal import centred_square, double_sql, score_of_bucket
+from factorframe.functions.normal import centred_square, score_of_bucket
 from factorframe.operators import ranks
 from factorframe.schema import CLASS_PRIMARY, CLASS_SECONDARY, squared_name
 from factorframe.session import cut_lineage
@@ -128,23 +129,34 @@ class RangeLookup:
         """The lookup as a (broadcastable) DataFrame."""
         return F.broadcast(spark.createDataFrame(self.rows, self.schema))
 
-    def bucket_sql(self, value_sql: str, key: tuple) -> str:
-        """Bucket of a value under one key's ranges as SQL text: the number of
-        lower bounds (after the open first one) at or below the value indexes
-        the sorted bucket list.  The expression stays small whatever the
-        number of buckets, so wide projections keep compiling."""
-        entries = self.ranges.get(key)
-        if not entries:
-            return "CAST(NULL AS INT)"
-        bounds = ", ".join(double_sql(lo) for lo, _ in entries[1:])
-        buckets = ", ".join(str(b) for _, b in entries)
-        if not bounds:
-            return f"CASE WHEN {value_sql} IS NULL THEN CAST(NULL AS INT) ELSE {buckets} END"
-        return (f"CASE WHEN {value_sql} IS NULL THEN CAST(NULL AS INT) ELSE "
-                f"get(array({buckets}), size(filter(array({bounds}), l -> l <= {value_sql}))) END")
-
-    def bucket(self, value: str, key: tuple) -> Column:
-        return F.expr(self.bucket_sql(f"`{value}`", key))
+    def buckets(self, factors: Sequence[str], segment: Column | None = None) -> Column:
+        """Buckets of all factors of a row, as an array, by binary search among the
+        sorted lower bounds.  Without ranges for its key, a value has no bucket."""
+        width = len(factors)
+        found: dict[str, list] = {}
+        for key, entries in self.ranges.items():
+            if key[-1] in factors:
+                found.setdefault(key[0] if segment is not None else "", []).append((
+                    list(factors).index(key[-1]), np.array([lo for lo, _ in entries[1:]], float),
+                    np.array([bucket for _, bucket in entries], np.int32)))
+
+        @F.arrow_udf("array<int>")
+        def search(values: pa.Array, segments: pa.Array) -> pa.Array:
+            matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            of_row = segments.to_numpy(zero_copy_only=False)
+            buckets = np.full(matrix.shape, -1, np.int32)
+            for name, lookups in found.items():
+                rows = np.flatnonzero(of_row == name)
+                for at, bounds, names in lookups:
+                    column = matrix[rows, at]
+                    buckets[rows, at] = np.where(
+                        np.isnan(column), -1, names[np.searchsorted(bounds, column, side="right")])
+            return pa.ListArray.from_arrays(
+                pa.array(np.arange(len(matrix) + 1) * width, pa.int32()),
+                pa.array(buckets.ravel(), mask=buckets.ravel() < 0))
+
+        return search(F.array(*[F.col(f).cast("double") for f in factors]),
+                      F.lit("") if segment is None else segment)
 
 
 def fit_ranges(wide: DataFrame, factors: Sequence[str], segment: str | None = None) -> DataFrame:
@@ -158,25 +170,18 @@ def fit_ranges(wide: DataFrame, factors: Sequence[str], segment: str | None = No
 
 
 def bucket_columns(df: DataFrame, lookup: RangeLookup, factors: Sequence[str],
-                   suffix: str = "_bucket", segment: str | None = None,
-                   segments: Sequence[str] = ()) -> DataFrame:
+                   suffix: str = "_bucket", segment: str | None = None) -> DataFrame:
     """Add ``<factor><suffix>`` with each row's bucket under the lookup."""
-    cols = {}
-    for f in factors:
-        if segment is None:
-            cols[f + suffix] = lookup.bucket(f, (f,))
-        else:
-            branches = " ".join(
-                f"WHEN `{segment}` = '{s}' THEN {lookup.bucket_sql(f'`{f}`', (s, f))}"
-                for s in segments)
-            cols[f + suffix] = F.expr(f"CASE {branches} ELSE CAST(NULL AS INT) END")
-    return df.withColumns(cols)
+    found = lookup.buckets(factors, None if segment is None else F.col(segment))
+    return (df.withColumn("_found", found)
+            .withColumns({f + suffix: F.get("_found", F.lit(at)) for at, f in enumerate(factors)})
+            .drop("_found"))
 
 
 def gaussianize(df: DataFrame, lookup: RangeLookup, factors: Sequence[str],
-                segment: str | None = None, segments: Sequence[str] = ()) -> DataFrame:
+                segment: str | None = None) -> DataFrame:
     """Replace each factor by the normal score of its bucket (NULL stays NULL)."""
-    tmp = bucket_columns(df, lookup, factors, "_bkt", segment, segments)
+    tmp = bucket_columns(df, lookup, factors, "_bkt", segment)
     return (tmp.withColumns({f: score_of_bucket(F.col(f + "_bkt")) for f in factors})
             .drop(*[f + "_bkt" for f in factors]))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.operators import ranks
@@ -15,36 +15,31 @@ from factorframe.session import cut_lineage
 SCALE = math.sqrt(math.pi / 2.0)
 
 
-def _centre_and_spread(df: DataFrame, by: list[str], col: str) -> DataFrame:
-    """median and mean absolute deviation (about the mean) of ``col`` per group."""
+def _spread(df: DataFrame, by: list[str], col: Column) -> DataFrame:
+    """Mean absolute deviation of ``col`` about its mean, per group, as ``_mad``."""
     means = small_table(df.groupBy(*by).agg(F.avg(col).alias("_mean")))
-    mad = (df.join(means, by).groupBy(*by)
-           .agg(F.avg(F.abs(F.col(col) - F.col("_mean"))).alias("_mad")))
-    med = ranks.exact_median(df.select(*by, F.col(col).alias("_v")), by, "_v") \
-        .select(*by, F.col("median").alias("_med"))
-    return small_table(mad.join(med, by))
+    return df.join(means, by).groupBy(*by).agg(F.avg(F.abs(col - F.col("_mean"))).alias("_mad"))
 
 
 def winsorize_mad(df: DataFrame, col: str = "y_hat", by: Sequence[str] = ("timestamp",),
                   k: float = 3.0) -> DataFrame:
     """Cap at median + k·c·MAD, recompute both on the capped values, then floor
-    at median - k·c·MAD (c = sqrt(pi/2), MAD about the mean).  NULLs stay."""
-    by = list(by)
+    at median - k·c·MAD (c = sqrt(pi/2), MAD about the mean).  NULLs stay.
+
+    Capping leaves the median as it is: the larger middle value is at most one MAD
+    above it.  So only the MAD is computed twice.
+    """
+    by, reach = list(by), F.lit(k * SCALE)
     df = cut_lineage(df, "winsorize-input")
-    present = df.where(F.col(col).isNotNull())
-    s1 = _centre_and_spread(present, by, col)
-    capped = (df.join(s1, by, "left")
-              .withColumn(col, F.when(F.col(col) > F.col("_med") + F.lit(k * SCALE) * F.col("_mad"),
-                                      F.col("_med") + F.lit(k * SCALE) * F.col("_mad"))
-                          .otherwise(F.col(col)))
-              .drop("_med", "_mad"))
-    capped = cut_lineage(capped, "winsorize-capped")
-    s2 = _centre_and_spread(capped.where(F.col(col).isNotNull()), by, col)
-    return (capped.join(s2, by, "left")
-            .withColumn(col, F.when(F.col(col) < F.col("_med") - F.lit(k * SCALE) * F.col("_mad"),
-                                    F.col("_med") - F.lit(k * SCALE) * F.col("_mad"))
-                        .otherwise(F.col(col)))
-            .drop("_med", "_mad"))
+    present = df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("_v"))
+    medians = ranks.exact_median(present, by, "_v").select(*by, F.col("median").alias("_med"))
+    caps = cut_lineage(_spread(present, by, F.col("_v")).join(medians, by).select(
+        *by, "_med", (F.col("_med") + reach * F.col("_mad")).alias("_cap")), "caps")
+    capped = present.join(small_table(caps), by).withColumn("_v", F.least("_v", "_cap")).select(*by, "_v")
+    limits = caps.join(_spread(capped, by, F.col("_v")), by).select(
+        *by, "_cap", (F.col("_med") - reach * F.col("_mad")).alias("_floor"))
+    clipped = F.when(F.col(col).isNotNull(), F.greatest(F.least(col, "_cap"), "_floor"))
+    return df.join(small_table(limits), by, "left").withColumn(col, clipped).drop("_cap", "_floor")
 
 
 def center_forecast(df: DataFrame, col: str = "y_hat", by: Sequence[str] = ("timestamp",),

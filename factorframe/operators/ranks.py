@@ -34,10 +34,16 @@ def value_ranks(long_df: DataFrame, keys: Sequence[str], value: str = "value",
     """For every distinct non-null value of every key: its multiplicity ``k``,
     the number of smaller values ``below`` and the key's count ``n``.  The number
     of bins follows from the key with the most distinct values."""
+    return running_counts(value_counts(long_df, keys, value), keys, value, values_per_bin)
+
+
+def running_counts(counts: DataFrame, keys: Sequence[str], value: str = "value",
+                   values_per_bin: int = VALUES_PER_BIN) -> DataFrame:
+    """:func:`value_ranks` of values that are already counted, once each, as ``k``."""
     keys = list(keys)
     # the distinct-value counts feed the cut points, the bins and the offsets:
     # write them once instead of recomputing the upstream plan three times
-    counts = cut_lineage(value_counts(long_df, keys, value), "value-counts")
+    counts = cut_lineage(counts, "value-counts")
     widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     bins = max(1, math.ceil(widest / values_per_bin))
     cuts = counts.groupBy(*keys).agg(F.percentile_approx(

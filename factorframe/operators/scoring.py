@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorframe.functions.stats import r_squared_from, signed_root, weighted_r_squared
+from factorframe.functions.stats import (pearson, r_score, r_squared_from, signed_root, squared_spread,
+                                         weighted_r_squared)
 from factorframe.operators.normalize import small_table
 
 # Largest number of runs expanded on the driver.
@@ -40,7 +41,7 @@ def truth_summary(truth: DataFrame, by: Sequence[str]) -> DataFrame:
     return truth.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.sum("y").alias("sum_y"),
         F.sum(F.col("y") * F.col("y")).alias("sum_yy"),
-        (F.var_pop("y") * F.count(F.lit(1))).alias("m2_y"))
+        squared_spread(F.col("y")).alias("m2_y"))
 
 
 def submitted_summary(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,11 +49,28 @@ def submitted_summary(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     y, f = F.col("y"), F.col("y_hat")
     n = F.count(F.lit(1))
     return pairs.groupBy(*by).agg(
-        n.alias("n_s"), F.avg(f).alias("mean_f_s"), (F.var_pop(f) * n).alias("m2_f_s"),
+        n.alias("n_s"), F.min(f).alias("least_f_s"), F.max(f).alias("most_f_s"),
+        F.avg(f).alias("mean_f_s"), squared_spread(f).alias("m2_f_s"),
         F.sum(y).alias("sum_y_s"), F.sum(y * y).alias("sum_yy_s"),
         (F.covar_pop(y, f) * n).alias("c_s"), F.sum((y - f) * (y - f)).alias("sse_s"))
 
 
+def merged_summary(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The moments of groups from those of their parts, as ``submitted_summary`` has them."""
+    whole = Window.partitionBy(*by)
+    n, mean_f, mean_y = F.col("n_s"), F.col("mean_f_s"), F.col("sum_y_s") / F.col("n_s")
+    centred = parts.withColumns({
+        "_f": mean_f - F.sum(n * mean_f).over(whole) / F.sum(n).over(whole),
+        "_y": mean_y - F.sum("sum_y_s").over(whole) / F.sum(n).over(whole)})
+    same = F.min("least_f_s") == F.max("most_f_s")
+    return centred.groupBy(*by).agg(
+        F.sum(n).alias("n_s"), F.min("least_f_s").alias("least_f_s"), F.max("most_f_s").alias("most_f_s"),
+        (F.sum(n * mean_f) / F.sum(n)).alias("mean_f_s"),
+        F.when(same, 0.0).otherwise(F.sum(F.col("m2_f_s") + n * F.col("_f") * F.col("_f"))).alias("m2_f_s"),
+        *[F.sum(c).alias(c) for c in ("sum_y_s", "sum_yy_s", "sse_s")],
+        F.sum(F.col("c_s") + n * F.col("_f") * F.col("_y")).alias("c_s"))
+
+
 def score_columns() -> list[Column]:
     """Columns computing r_score and correlation from joined summaries."""
     n = F.col("n").cast("double")
@@ -70,7 +88,9 @@ def score_columns() -> list[Column]:
         sse_s + F.col("sum_yy") - F.coalesce(F.col("sum_yy_s"), F.lit(0.0)))
     r2 = r_squared_from(sse, F.col("m2_y"))
     den = F.col("m2_y") * m2_f
-    corr = F.when((den > 0) & (n >= 2), c_yf / F.sqrt(den))
+    same = F.coalesce(F.col("least_f_s") == F.col("most_f_s"), F.lit(True)) & (
+        (nu == 0) | (F.coalesce(F.col("most_f_s"), F.lit(0.0)) == 0))
+    corr = F.when(~same & (den > 0) & (n >= 2), c_yf / F.sqrt(den))
     return [signed_root(r2).alias("r_score"), corr.alias("correlation")]
 
 
@@ -82,10 +102,15 @@ def pair_with_truth(latest: DataFrame, truth: DataFrame) -> DataFrame:
 
 def pooled_scores(latest: DataFrame, truth: DataFrame, ids: Sequence) -> DataFrame:
     """Per run: ledger size, pooled r_score and correlation (unsubmitted = 0)."""
-    totals = truth_summary(truth, []).first()
     sub = submitted_summary(pair_with_truth(latest, truth), ["run_id"])
-    runs = latest.sparkSession.createDataFrame([(int(i),) for i in ids], "run_id bigint")
-    joined = F.broadcast(runs).join(sub, "run_id", "left").select(
+    return pooled_from_summary(sub, truth, ids)
+
+
+def pooled_from_summary(submitted: DataFrame, truth: DataFrame, ids: Sequence) -> DataFrame:
+    """Pooled scores of the listed runs from the moments of their submitted pairs."""
+    totals = truth_summary(truth, []).first()
+    runs = truth.sparkSession.createDataFrame([(int(i),) for i in ids], "run_id bigint")
+    joined = F.broadcast(runs).join(submitted, "run_id", "left").select(
         "*", F.lit(totals["n"]).cast("bigint").alias("n"),
         F.lit(totals["sum_y"]).cast("double").alias("sum_y"),
         F.lit(totals["sum_yy"]).cast("double").alias("sum_yy"),
@@ -95,24 +120,23 @@ def pooled_scores(latest: DataFrame, truth: DataFrame, ids: Sequence) -> DataFra
 
 def period_scores(latest: DataFrame, truth: DataFrame, ids: Sequence) -> DataFrame:
     """Per run and test period: ledger rows and the period's r_score."""
-    totals = small_table(truth_summary(truth, ["timestamp"]))
     sub = submitted_summary(pair_with_truth(latest, truth), ["run_id", "timestamp"])
-    grid = with_runs(totals, ids)
-    return (grid.join(sub, ["run_id", "timestamp"], "left")
+    return periods_from_summary(sub, truth, ids)
+
+
+def periods_from_summary(submitted: DataFrame, truth: DataFrame, ids: Sequence) -> DataFrame:
+    """Scores of the listed runs in every period, from the moments of their submitted pairs."""
+    grid = with_runs(small_table(truth_summary(truth, ["timestamp"])), ids)
+    return (grid.join(submitted, ["run_id", "timestamp"], "left")
             .select("run_id", "timestamp", F.col("n").cast("bigint").alias("n"),
                     score_columns()[0]))
 
 
 def pair_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """r_score and Pearson correlation over complete pairs only."""
-    y, f = F.col("y"), F.col("y_hat")
-    sse = F.sum((y - f) * (y - f))
-    sst = F.var_pop(y) * F.count(F.lit(1))
-    sd = F.stddev_samp(y) * F.stddev_samp(f)
     return pairs.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        signed_root(r_squared_from(sse, sst)).alias("r_score"),
-        F.when(sd > 0, F.covar_samp(y, f) / sd).alias("correlation"))
+        F.count(F.lit(1)).alias("n"), r_score("y", "y_hat").alias("r_score"),
+        pearson("y", "y_hat").alias("correlation"))
 
 
 def scores_with_total(ledger: DataFrame, by: Sequence[str], period: str = "timestamp") -> DataFrame:

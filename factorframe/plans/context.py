@@ -15,13 +15,20 @@ from factorframe.sources.tables import Tables
 
 
 class PanelContext:
-    def __init__(self, spark: SparkSession, root: str):
+    """The panel of a folder.  A given ``split`` and ``last`` period replace the panel's own."""
+
+    def __init__(self, spark: SparkSession, root: str, split: TimeSplit | None = None,
+                 last: int | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
+        self.last = last
+        if split:
+            self.split = split
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.tables.panel()
+        panel = self.tables.panel()
+        return panel if self.last is None else panel.where(F.col("timestamp") <= self.last)
 
     @cached_property
     def split(self) -> TimeSplit:

@@ -322,7 +322,11 @@ def market_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def beta_model(spark: SparkSession, root: str) -> DataFrame:
-    return _model_table(spark, SegmentedFactorModel(PanelContext(spark, root)).beta)
+    """Beta models per sign segment.  A segment with too few rows for a model has one
+    row, an intercept without a weight."""
+    result = SegmentedFactorModel(PanelContext(spark, root)).beta.result
+    missing = [(s, None, None, INTERCEPT, None) for s in SIGN_SEGMENTS if s not in result.segments]
+    return spark.createDataFrame(en.coefficient_rows(result) + missing, en.COEFFICIENT_SCHEMA)
 
 
 def dispersion_model(spark: SparkSession, root: str) -> DataFrame:

@@ -192,9 +192,10 @@ def prepare_scoring(test: DataFrame, medians: DataFrame, lookup: nz.RangeLookup,
 
 def score_prepare(spark: SparkSession, root: str) -> DataFrame:
     ctx = PanelContext(spark, root)
-    medians = nz.collected(nz.group_medians(ctx.train(A, with_target=False), A))
-    _, lookup = training_lookup(ctx)
-    return _long_pair(prepare_scoring(ctx.test(A), medians, lookup))
+    train = ctx.train(A, with_target=False)
+    medians = nz.collected(nz.group_medians(train, A))
+    ranges = nz.fit_ranges(nz.impute_medians(train, medians, A), A)
+    return _long_pair(prepare_scoring(ctx.test(A), medians, nz.RangeLookup.from_table(ranges, ["factor"])))
 
 
 def write_bundle(medians: DataFrame, ranges: DataFrame, path: str) -> None:
@@ -234,7 +235,7 @@ def ensemble_segment_scores(ctx: PanelContext, factors: Sequence[str] = B):
     rows = with_class_segments(ctx.train(factors))
     lookup = nz.RangeLookup.from_table(nz.fit_ranges(rows, factors, segment="segment"),
                                        ["segment", "factor"])
-    z = nz.gaussianize(rows, lookup, factors, segment="segment", segments=CLASS_SEGMENTS)
+    z = nz.gaussianize(rows, lookup, factors, segment="segment")
     return z.fillna(0.0, subset=list(factors)), lookup
 
 
@@ -373,7 +374,7 @@ SELECT timestamp, id, factor, value, zsq FROM sc
 
 SCORE_PREPARE_SQL = f"""
 WITH {_BASE}, {_sql_medians(A)}, {_sql_imputed(A, 'test', 'itest')},
-{_sql_buckets('train', A, 'tb')}, {_sql_ranges('tb')},
+{_sql_imputed(A, 'train', 'itrain').replace('mw', 'mt')}, {_sql_buckets('itrain', A, 'tb')}, {_sql_ranges('tb')},
 {_LOOKUP.format(long=q.long_union('itest', ['timestamp', 'id'], A))},
 {_sql_scaled('looked', 'sc')}
 SELECT timestamp, id, factor, value, zsq FROM sc

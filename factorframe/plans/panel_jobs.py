@@ -9,9 +9,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.operators import classes
+from factorframe.operators import classes, monitoring
 from factorframe.operators.split import find_split, period_slice, split_table
 from factorframe.plans import sqltext as q
+from factorframe.plans.context import PanelContext
 from factorframe.schema import CLASS_PRIMARY, FACTORS, SEGMENTED_FACTORS
 from factorframe.sources.panel import (as_clean_double, as_mapped_panel, clean_panel,
                                        factor_map, ingest_panel, table_location)
@@ -164,6 +165,20 @@ def panel_sample(spark: SparkSession, root: str) -> DataFrame:
     return as_mapped_panel(sample_panel(clean))
 
 
+# ---------------------------------------------------------------- watching factors
+
+def factor_screen(spark: SparkSession, root: str) -> DataFrame:
+    """How well each factor orders returns within the training periods."""
+    return monitoring.factor_screen(PanelContext(spark, root).labelled_train(FACTORS), FACTORS)
+
+
+def factor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each factor has moved from the training half, per test period."""
+    ctx = PanelContext(spark, root)
+    return monitoring.factor_drift(ctx.train(FACTORS, with_target=False),
+                                   ctx.test(FACTORS, with_target=False), FACTORS)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL over the raw tables stating what the jobs above return.
 
@@ -278,3 +293,36 @@ FACTOR_STACK_SQL = f"""
 WITH {q.clean_cte(SEGMENTED_FACTORS, with_target=False)}
 {q.long_union("clean", ["timestamp", "id"], SEGMENTED_FACTORS)}
 """
+
+FACTOR_SCREEN_SQL = f"""WITH {q.clean_cte(FACTORS)}, {q.SPLIT_CTE}, {q.train_cte()},
+l AS ({q.long_union('(SELECT * FROM train WHERE y IS NOT NULL)', ['timestamp', 'y'], FACTORS)}),
+r AS (SELECT factor, timestamp, rank() OVER (PARTITION BY factor, timestamp ORDER BY value)
+             + (count(*) OVER (PARTITION BY factor, timestamp, value) - 1) / 2.0 AS a,
+             rank() OVER (PARTITION BY factor, timestamp ORDER BY y)
+             + (count(*) OVER (PARTITION BY factor, timestamp, y) - 1) / 2.0 AS b
+      FROM l WHERE value IS NOT NULL),
+c AS (SELECT factor, timestamp, covar_pop(a, b) / sqrt(var_pop(a) * var_pop(b)) AS ic FROM r
+      GROUP BY ALL HAVING min(a) < max(a) AND min(b) < max(b)),
+f AS (SELECT factor, count(*) AS periods, avg(ic) AS mean_ic, stddev_samp(ic) AS sd_ic,
+             avg(CASE WHEN ic > 1e-9 THEN 1.0 ELSE 0.0 END) AS positive_share FROM c GROUP BY factor)
+SELECT factor, coalesce(periods, 0) AS periods, mean_ic, sd_ic,
+       CASE WHEN sd_ic >= 1e-9 THEN mean_ic / sd_ic * sqrt(periods) END AS t_stat, positive_share
+FROM (SELECT unnest({FACTORS}) AS factor) LEFT JOIN f USING (factor)"""
+
+# Each period's distribution is compared with the training one at all values of both.
+FACTOR_DRIFT_SQL = f"""WITH {q.clean_cte(FACTORS, with_target=False)}, {q.SPLIT_CTE}, {q.train_cte()}, {q.test_cte()},
+a AS ({q.long_union('train', ['timestamp'], FACTORS)}), b AS ({q.long_union('test', ['timestamp'], FACTORS)}),
+ta AS (SELECT factor, count(*) AS n, count(value) AS present, min(value) AS lo, max(value) AS hi FROM a GROUP BY factor),
+tb AS (SELECT factor, timestamp, count(*) AS rows, count(value) AS present FROM b GROUP BY ALL),
+o AS (SELECT factor, timestamp, count(*) AS outside FROM b JOIN ta USING (factor) WHERE value < lo OR value > hi GROUP BY ALL),
+u AS (SELECT factor, t.timestamp, value, count(*) AS ka, 0 AS kb FROM a JOIN (SELECT DISTINCT timestamp FROM test) t ON true
+      WHERE value IS NOT NULL GROUP BY ALL
+      UNION ALL SELECT factor, timestamp, value, 0, count(*) FROM b WHERE value IS NOT NULL GROUP BY ALL),
+v AS (SELECT factor, timestamp, value, sum(ka) AS ka, sum(kb) AS kb FROM u GROUP BY ALL),
+w AS (SELECT factor, timestamp, sum(ka) OVER s AS ca, sum(kb) OVER s AS cb FROM v
+      WINDOW s AS (PARTITION BY factor, timestamp ORDER BY value)),
+d AS (SELECT factor, timestamp, max(abs(ca / ta.present - cb / tb.present)) AS distance
+      FROM w JOIN ta USING (factor) JOIN tb USING (factor, timestamp) WHERE ta.present > 0 AND tb.present > 0 GROUP BY ALL)
+SELECT factor, timestamp, tb.rows, 1 - tb.present / tb.rows AS missing_share, 1 - ta.present / ta.n AS train_missing_share,
+       CASE WHEN ta.present > 0 AND tb.present > 0 THEN coalesce(outside, 0) / tb.present END AS outside_share, distance
+FROM tb JOIN ta USING (factor) LEFT JOIN o USING (factor, timestamp) LEFT JOIN d USING (factor, timestamp)"""

@@ -15,7 +15,7 @@ groups by using one fold per group (at least two).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ from factorframe.functions.labels import sign_label
 from factorframe.functions.stats import r_score
 from factorframe.operators import elastic_net as en
 from factorframe.operators import normalize as nz
-from factorframe.operators import postprocess, risk, scoring
+from factorframe.operators import forecasting, risk, scoring
 from factorframe.operators.classes import POOLED
+from factorframe.operators.forecasting import ENSEMBLE, SEGMENTED, ForecastBundle
+from factorframe.operators.split import TimeSplit
 from factorframe.plans import normalize_jobs as nj
 from factorframe.plans.context import PanelContext
-from factorframe.plans.model_jobs import A, B, SegmentedFactorModel
-from factorframe.schema import CLASS_PRIMARY
+from factorframe.plans.model_jobs import A, B, SegmentedFactorModel, segment_diagnostics
+from factorframe.schema import CLASS_PRIMARY, CLASS_VALUES
 from factorframe.session import cut_lineage
+from factorframe.sources.panel import table_location
 
 KEYS = ["timestamp", "id"]
 COMPONENTS = ["alpha_component", "market_component", "beta_component",
@@ -80,14 +83,13 @@ def test_components(model: SegmentedFactorModel, test: DataFrame | None = None)
     refit models only (test y is never read by them)."""
     if test is None:
         test = model.ctx.test(A)
-    imputed = nz.impute_medians(test, model.medians, A)
+    imputed = nz.impute_medians(test, model.medians, A).withColumn("sign_segment", sign_label(CLASS_PRIMARY))
     z = cut_lineage(nz.gaussianize(imputed, model.lookup, A), "test-scores")
     period = _period_means(z, A)
     period = en.apply_model(model.dispersion, period, "dispersion_pred")
     period = en.apply_model(model.market, period, "market_pred").select(
         "timestamp", "dispersion_pred", "market_pred")
     rows = nz.add_squares(nz.scale_cross_sections(z, A), A)
-    rows = rows.withColumn("sign_segment", sign_label(CLASS_PRIMARY))
     rows = rows.join(nz.small_table(period), "timestamp", "left")
     rows = en.apply_model(model.volatility, rows, "rel_vol")
     rows = en.apply_model(model.alpha, rows, "rel_alpha_pred")
@@ -95,13 +97,12 @@ def test_components(model: SegmentedFactorModel, test: DataFrame | None = None)
     return cut_lineage(_components(rows, _market_intercept(model)), "test-components")
 
 
-def segmented_forecasts(model: SegmentedFactorModel, test: DataFrame | None = None) -> DataFrame:
-    """Test-half forecasts: alpha component clipped at 3 scaled MADs and
-    centred per period (plus a zero market return)."""
-    rows = test_components(model, test).select("timestamp", "id", "y",
-                                         F.col("alpha_component").alias("y_hat"))
-    rows = postprocess.winsorize_mad(rows, "y_hat", ["timestamp"])
-    return postprocess.center_forecast(rows, "y_hat", ["timestamp"]).select("timestamp", "id", "y", "y_hat")
+def segmented_forecasts(model: SegmentedFactorModel) -> DataFrame:
+    """Test-half forecasts of a fitted model, with the returns they are for."""
+    test = model.ctx.test(A)
+    found = fitted_bundle(model.ctx.spark, segmented=model, forecast_only=True).forecast(
+        test.drop("y"), SEGMENTED)
+    return test.select(*KEYS, "y").join(found, KEYS)
 
 
 def segmented_factor_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +149,7 @@ class ClassEnsembleModel:
 
     def scores(self, rows: DataFrame) -> DataFrame:
         """Per-segment normal scores; technical_22 is constant (0) inside a class."""
-        z = nz.gaussianize(nj.with_class_segments(rows), self.lookup, B, segment="segment",
-                           segments=nj.CLASS_SEGMENTS)
+        z = nz.gaussianize(nj.with_class_segments(rows), self.lookup, B, segment="segment")
         return z.withColumn(CLASS_PRIMARY, F.when(F.col("segment") == POOLED, F.col(CLASS_PRIMARY))
                             .otherwise(F.lit(0.0)))
 
@@ -222,29 +222,137 @@ class ClassEnsembleModel:
         return en.fit_cv(self.stack_rows, ["pooled", "class"], "y", "timestamp",
                          fit_intercept=False, positive=True, least_groups=2)
 
-    def stack_weights(self) -> tuple[float, float]:
-        w = next(iter(self.stack.result.segments.values())).full.weights
-        return float(w[0]), float(w[1])
+    def stages(self) -> dict[str, tuple[en.FittedCV, str]]:
+        """Every stage's fit and its target."""
+        return {"market": (self.market, "y"), "beta": (self.beta, "beta"),
+                "dispersion": (self.dispersion, "dispersion"), "volatility": (self.volatility, "rel_dev"),
+                "alpha": (self.alpha, "rel_alpha"), "stack": (self.stack, "y")}
 
     def forecasts(self) -> DataFrame:
-        """Test-half forecasts w_pooled·pooled + w_class·class (class term only
-        for rows in a class); lookups and models come from training only."""
-        z = cut_lineage(self.scores(self.ctx.test(B)), "ensemble-test-scores")
-        period = nz.small_table(z.groupBy("segment", "timestamp").agg(
-            *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in B]))
-        period = en.apply_model(self.dispersion, period, "dispersion_pred").select(
-            "segment", "timestamp", "dispersion_pred")
-        rows = z.fillna(0.0, subset=B).join(nz.small_table(period), ["segment", "timestamp"], "left")
-        rows = en.apply_model(self.volatility, rows, "rel_vol")
-        rows = en.apply_model(self.alpha, rows, "rel_alpha_pred")
-        rows = rows.withColumn("forecast", F.col("dispersion_pred") * F.col("rel_vol") * F.col("rel_alpha_pred"))
-        w0, w1 = self.stack_weights()
-        wide = rows.groupBy(*KEYS).agg(
-            F.first("y").alias("y"),
-            F.max(F.when(F.col("segment") == POOLED, F.col("forecast"))).alias("pooled"),
-            F.max(F.when(F.col("segment") != POOLED, F.col("forecast"))).alias("class"))
-        return wide.select(*KEYS, "y", (F.lit(w0) * F.col("pooled")
-                                        + F.lit(w1) * F.coalesce(F.col("class"), F.lit(0.0))).alias("y_hat"))
+        """Test-half forecasts, with the returns they are for."""
+        test = self.ctx.test(B)
+        found = fitted_bundle(self.ctx.spark, ensemble=self, forecast_only=True).forecast(
+            test.drop("y"), ENSEMBLE)
+        return test.select(*KEYS, "y").join(found, KEYS)
+
+
+# ---------------------------------------------------------------- saved forecasters
+
+SEGMENT_VALUES = {"neg": -0.5, "zero": 0.0, "pos": 0.5, "-0.5": -0.5, "0": 0.0, "0.5": 0.5, POOLED: None}
+FORECAST_STAGES = ("dispersion", "volatility", "alpha", "stack")
+
+
+def fitted_bundle(spark: SparkSession, segmented: SegmentedFactorModel | None = None,
+                  ensemble: ClassEnsembleModel | None = None, forecast_only: bool = False) -> ForecastBundle:
+    """Fitted forecasters as the tables that scoring needs.  ``forecast_only`` leaves out
+    the stages that forecasts don't use, so that they need not be fitted."""
+    def terms(kind: str, model, stages) -> list[tuple]:
+        return [(ForecastBundle.KINDS.index(kind), stage, SEGMENT_VALUES[segment], term, weight, ratio, alpha)
+                for stage in stages if stage != "stack"
+                for segment, ratio, alpha, term, weight in en.coefficient_rows(getattr(model, stage).result)]
+
+    stages = [s for s in ("market", "beta", *FORECAST_STAGES) if s in FORECAST_STAGES or not forecast_only]
+    rows, ranges = [], []
+    if segmented:
+        rows += terms(SEGMENTED, segmented, stages)
+        ranges.append(segmented.lookup.table(spark).withColumn("segment", F.lit(None).cast("string")))
+    if ensemble:
+        rows += terms(ENSEMBLE, ensemble, stages)
+        ranges.append(ensemble.lookup.table(spark))
+        for _, ratio, alpha, term, weight in en.coefficient_rows(ensemble.stack.result):
+            # Rows of no class have the pooled forecast only.
+            rows += [(ForecastBundle.KINDS.index(ENSEMBLE), "stack", value, term, weight, ratio, alpha)
+                     for value in ([None] if term == "pooled" else []) + CLASS_VALUES]
+    medians = segmented.medians if segmented else spark.createDataFrame(
+        [], "technical_22 double, technical_34 double, factor string, median double, n long")
+    columns = ["segment", "factor", "bucket", "lo", "hi", "z"]
+    found = ranges[0].select(columns)
+    for more in ranges[1:]:
+        found = found.union(more.select(columns))
+    return ForecastBundle(medians, found, spark.createDataFrame(
+        rows, f"{forecasting.TERMS}, l1_ratio double, alpha double"))
+
+
+def fit_bundle(ctx: PanelContext) -> ForecastBundle:
+    """Fit both forecasters on the training half."""
+    return fitted_bundle(ctx.spark, SegmentedFactorModel(ctx), ClassEnsembleModel(ctx))
+
+
+def forecast_bundle_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Save both fitted forecasters, read them back, and forecast the test half from
+    the saved tables and the test features alone."""
+    ctx = PanelContext(spark, root)
+    path = table_location(spark, "forecast_bundle", ctx.tables.path("panel"))
+    bundle = ForecastBundle.load(spark, path, fit_bundle(ctx).save(path))
+    parts = [bundle.forecast(ctx.test(factors, with_target=False), kind).select(F.lit(kind).alias("kind"), "*")
+             for kind, factors in ((SEGMENTED, A), (ENSEMBLE, B))]
+    return parts[0].union(parts[1])
+
+
+def stored_run_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Test-half forecasts of every stored run, from raw factors to the final forecast.
+    Medians and value ranges come from the training half; nothing is fitted to returns."""
+    ctx = PanelContext(spark, root)
+    kinds = ctx.tables.runs().select("run_id", "kind")
+
+    def models(kind: str) -> forecasting.StoredModels:
+        return forecasting.StoredModels(ctx.tables.model_terms().join(
+            kinds.where(F.col("kind") == kind), "run_id", "left_semi"))
+
+    medians = nz.collected(nz.group_medians(ctx.train(A, with_target=False), A))
+    imputed = nz.impute_medians(ctx.train(A, with_target=False), medians, A)
+    ranges = nz.RangeLookup.from_table(nz.fit_ranges(imputed, A), ["factor"])
+    segmented = forecasting.segmented_forecasts(ctx.test(A, with_target=False), medians, ranges, models(SEGMENTED))
+    ensemble = forecasting.ensemble_forecasts(ctx.test(B, with_target=False), ClassEnsembleModel(ctx).lookup,
+                                              models(ENSEMBLE))
+    columns = ["run_id", *KEYS, "y_hat"]
+    return segmented.select(columns).union(ensemble.select(columns))
+
+
+def walk_forward_forecast(spark: SparkSession, root: str, blocks: int = 5) -> DataFrame:
+    """Forecast the test half in consecutive blocks of periods, each with a segmented
+    model fitted anew on everything before it."""
+    ctx = PanelContext(spark, root)
+    periods = sorted(row[0] for row in ctx.clean([], with_target=False).select("timestamp").distinct().collect())
+    start = periods.index(ctx.split.cut)
+    test, parts = periods[start:], []
+    for block in range(blocks):
+        own = [p for at, p in enumerate(test) if at * blocks // len(test) == block]
+        if own:
+            earlier = periods[:periods.index(own[0])]
+            split = TimeSplit(len(earlier) + len(own), own[0], earlier[0], earlier[-1])
+            rows = segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root, split, own[-1])))
+            parts.append(cut_lineage(rows.select(
+                *KEYS, F.lit(block).alias("block"), F.lit(earlier[-1]).alias("trained_through"), "y", "y_hat"),
+                "walk-forward"))
+    return reduce(DataFrame.union, parts)
+
+
+# ---------------------------------------------------------------- class-ensemble reports
+
+def class_ensemble_train(spark: SparkSession, root: str) -> DataFrame:
+    """All models of the class ensemble: one row per segment, stage and term.  The class
+    column is the same for all rows of a class and no term of its models."""
+    stages = ClassEnsembleModel(PanelContext(spark, root)).stages()
+    rows = [(segment, stage, *row) for stage, (fit, _) in stages.items()
+            for segment, *row in en.coefficient_rows(fit.result)
+            if segment == POOLED or row[2] != CLASS_PRIMARY]
+    return spark.createDataFrame(rows, "segment string, stage string, l1_ratio double, alpha double, "
+                                       "term string, weight double")
+
+
+def class_ensemble_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties, sparsity and fit quality of each of the ensemble's models; a model that
+    could not be fitted has its row count only."""
+    stages = ClassEnsembleModel(PanelContext(spark, root)).stages()
+    sizes = [(segment, stage, fit.sizes.get(segment, 0)) for stage, (fit, _) in stages.items()
+             for segment in (nj.CLASS_SEGMENTS if stage != "stack" else [POOLED])]
+    found = reduce(DataFrame.unionByName, [
+        segment_diagnostics(fit, target).withColumn("stage", F.lit(stage)) for stage, (fit, target) in stages.items()])
+    return (spark.createDataFrame(sizes, "segment string, stage string, n long")
+            .join(found, ["segment", "stage"], "left")
+            .select("segment", "stage", "n", "l1_ratio", "alpha", "nonzero", "rejected", "train_correlation",
+                    "train_r_score", "cv_correlation", "cv_r_score"))
 
 
 def class_ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:

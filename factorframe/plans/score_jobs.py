@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.operators import postprocess, scoring
+from factorframe.operators import portfolio, postprocess, scoring
 from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
 from factorframe.schema import CLASS_PRIMARY
@@ -122,6 +122,28 @@ def winsorize_mad(spark: SparkSession, root: str) -> DataFrame:
     return postprocess.winsorize_mad(ledger, by=["run_id", "timestamp"])
 
 
+# ---------------------------------------------------------------- using forecasts
+
+def forecast_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Long-short portfolio of every run over the test periods."""
+    ctx = ScoreContext(spark, root)
+    return portfolio.trade(scoring.pair_with_truth(ctx.latest(), ctx.truth()),
+                           portfolio.numbered_periods(ctx.test([], with_target=False)), ctx.run_ids())
+
+
+FIRST_DAY = "2024-01-01"  # of period 0; each period is a day
+
+
+def run_blend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast per test row from all runs, using only what was submitted before the
+    period's day ended and errors of earlier periods."""
+    ctx = ScoreContext(spark, root)
+    ends = F.unix_micros(F.to_timestamp(F.lit(f"{FIRST_DAY}T00:00:00Z"))) + (
+        F.col("timestamp").cast("long") + 1) * 86_400_000_000
+    in_time = ctx.tables.forecasts().where(F.unix_micros("submitted_at") < ends)
+    return portfolio.blend_runs(latest_forecasts(in_time), ctx.test([]))
+
+
 # ---------------------------------------------------------------- replay
 
 Forecaster = Callable[[DataFrame], DataFrame]
@@ -296,3 +318,34 @@ SELECT (SELECT count(*) FROM train) AS train_rows,
        {q.r_score_sql('y', 'y_hat')} AS r_score,
        {q.pearson_sql('y_hat', 'y')} AS correlation
 FROM led"""
+
+FORECAST_PORTFOLIO_SQL = f"""WITH {_LEDGER_CTES}, {_TRUTH_CTES},
+t AS (SELECT timestamp, row_number() OVER (ORDER BY timestamp) AS pos FROM
+      (SELECT DISTINCT timestamp FROM panel WHERE id IS NOT NULL AND timestamp >= (SELECT cut FROM cut))),
+p AS (SELECT run_id, timestamp, id, y, CASE WHEN min(y_hat) OVER k < max(y_hat) OVER k THEN y_hat - avg(y_hat) OVER k ELSE 0 END AS d
+      FROM aligned WHERE submitted WINDOW k AS (PARTITION BY run_id, timestamp)),
+w AS (SELECT run_id, pos, id, y, CASE WHEN d = 0 THEN 0 ELSE d / sum(abs(d)) OVER (PARTITION BY run_id, timestamp) END AS w
+      FROM p JOIN t USING (timestamp)),
+g AS (SELECT run_id, timestamp, pos FROM (SELECT DISTINCT run_id FROM runs) CROSS JOIN t),
+r AS (SELECT run_id, pos, count(*) AS positions, sum(w * y) AS ret FROM w GROUP BY ALL),
+m AS (SELECT run_id, pos, id, w FROM w UNION ALL SELECT run_id, pos + 1, id, -w FROM w),
+n AS (SELECT run_id, pos, sum(abs(w)) AS turnover FROM (SELECT run_id, pos, id, sum(w) AS w FROM m GROUP BY ALL) GROUP BY ALL),
+e AS (SELECT g.run_id, g.timestamp, coalesce(positions, 0) AS positions, coalesce(ret, 0) AS period_return,
+             coalesce(turnover, 0) AS turnover,
+             sum(coalesce(ret, 0)) OVER (PARTITION BY g.run_id ORDER BY g.timestamp) AS equity
+      FROM g LEFT JOIN r USING (run_id, pos) LEFT JOIN n USING (run_id, pos))
+SELECT *, greatest(0, max(equity) OVER (PARTITION BY run_id ORDER BY timestamp)) - equity AS drawdown FROM e"""
+
+RUN_BLEND_FORECAST_SQL = f"""WITH {q.clean_cte([])}, {q.SPLIT_CTE}, {q.test_cte()},
+s AS (SELECT run_id, timestamp, id, {q.clean('y_hat')} FROM forecasts
+      WHERE submitted_at < TIMESTAMP '2024-01-01' + to_days(CAST(timestamp + 1 AS INTEGER))
+      QUALIFY row_number() OVER (PARTITION BY run_id, timestamp, id ORDER BY submitted_at DESC, submission_id DESC) = 1),
+f AS (SELECT s.*, test.y FROM s JOIN test USING (timestamp, id) WHERE y_hat IS NOT NULL),
+e AS (SELECT now.run_id, now.timestamp, avg((f.y - f.y_hat) ** 2) AS e
+      FROM (SELECT DISTINCT run_id, timestamp FROM f) now JOIN f ON f.run_id = now.run_id AND f.timestamp < now.timestamp
+      WHERE f.y IS NOT NULL GROUP BY ALL),
+b AS (SELECT timestamp, id, count(*) FILTER (WHERE e = 0) AS exact, avg(y_hat) FILTER (WHERE e = 0) AS mean, count(*) AS n,
+             sum(y_hat / e) FILTER (WHERE e > 0) / sum(1 / e) FILTER (WHERE e > 0) AS blend
+      FROM f JOIN e USING (run_id, timestamp) GROUP BY ALL)
+SELECT timestamp, id, y, CAST(coalesce(CASE WHEN exact > 0 THEN exact ELSE n END, 0) AS INTEGER) AS runs,
+       CASE WHEN exact > 0 THEN mean ELSE blend END AS y_hat FROM test LEFT JOIN b USING (timestamp, id)"""

@@ -5,9 +5,8 @@ submission_id) and later resubmissions.  The ledger keeps, per key, the
 submission with the latest ``submitted_at`` (ties: larger submission_id) and
 the set of submission ids seen, so replays and reruns change nothing.
 
-Upserts rewrite only the periods a batch touches: the ledger is a Parquet
-table partitioned by ``timestamp`` and written with dynamic partition
-overwrite, after the merged partitions are checkpointed.
+Upserts rewrite only the periods a batch touches, and readers see the new periods
+all at once, so a stop at any point neither loses nor doubles a submission.
 """
 
 from __future__ import annotations
@@ -15,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe.schema import FORECASTS_SCHEMA
 from factorframe.session import cut_lineage
+from factorframe.sources.versions import VersionedTable
 
 LEDGER_KEY = ["run_id", "timestamp", "id"]
 
@@ -58,13 +59,6 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     return ledger_view(ledger_state(forecasts))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def upsert_ledger(batch: DataFrame, path: str) -> None:
     """Merge a batch of submissions into the ledger table at ``path``.
 
@@ -72,18 +66,14 @@ def upsert_ledger(batch: DataFrame, path: str) -> None:
     Newer submissions replace older ones, never the reverse, and applying the
     same rows again leaves the table unchanged.
     """
-    spark = batch.sparkSession
-    incoming = ledger_state(batch)
-    if path_exists(spark, path):
-        touched = incoming.select("timestamp").distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), "timestamp", "left_semi")
-        merged = merge_states(current.unionByName(incoming))
-    else:
-        merged = incoming
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("timestamp").parquet(path))
+    incoming = cut_lineage(ledger_state(batch), "submissions")
+    table = VersionedTable(batch.sparkSession, path)
+    current = table.parts_of(incoming)
+    table.replace(incoming if current is None else merge_states(current.unionByName(incoming)))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return ledger_view(spark.read.parquet(path))
+    state = VersionedTable(spark, path).read()
+    if state is None:
+        state = ledger_state(spark.createDataFrame([], FORECASTS_SCHEMA))
+    return ledger_view(state)

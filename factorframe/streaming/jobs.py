@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.operators import postprocess
+from factorframe.operators.forecasting import SEGMENTED, ForecastBundle
 from factorframe.plans.context import PanelContext
-from factorframe.plans.model_jobs import A, SegmentedFactorModel
-from factorframe.plans.pipeline_jobs import test_components
+from factorframe.plans.model_jobs import A
+from factorframe.plans.pipeline_jobs import fit_bundle
 from factorframe.plans.score_jobs import ScoreContext
 from factorframe.schema import PANEL_SCHEMA
-from factorframe.sources.ledger import path_exists
 from factorframe.sources.panel import as_mapped_panel, table_location
+from factorframe.sources.versions import VersionedTable, publish, published
 from factorframe.streaming.ledger_stream import (ingest_ledger_stream, running_score_stream,
                                                  score_period_stream)
 from factorframe.streaming.panel_stream import ingest_panel_stream, merge_panel_batch
@@ -51,7 +51,7 @@ def stream_period_score(spark: SparkSession, root: str) -> DataFrame:
     source = ctx.tables.path("forecasts")
     base = _where(spark, "period_score_stream", source)
     return score_period_stream(spark, source, ctx.truth(), ctx.run_ids(), f"{base}/ledger",
-                               f"{base}/scores", f"{base}/checkpoint")
+                               f"{base}/summaries", f"{base}/checkpoint")
 
 
 def stream_running_score(spark: SparkSession, root: str) -> DataFrame:
@@ -59,45 +59,43 @@ def stream_running_score(spark: SparkSession, root: str) -> DataFrame:
     source = ctx.tables.path("forecasts")
     base = _where(spark, "running_score_stream", source)
     return running_score_stream(spark, source, ctx.truth(), ctx.run_ids(), f"{base}/ledger",
-                                f"{base}/state", f"{base}/checkpoint")
+                                f"{base}/summaries", f"{base}/checkpoint")
 
 
-def forecast_stream(spark: SparkSession, model: SegmentedFactorModel, source: str, base: str,
+def forecast_stream(spark: SparkSession, bundle: ForecastBundle, cut: int, source: str, base: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Forecast test periods as their cross-sections arrive.
+    """Forecast periods from ``cut`` on as their cross-sections arrive.
 
-    Arriving rows are merged into a buffered panel table; every period a batch
-    touches is then forecast whole from that table (normalised with the
-    training lookups, predicted, clipped and centred per period) and its
-    forecasts are rewritten, so a late row re-forecasts its own period.
+    Arriving rows are merged into a panel table.  Every period that a batch
+    touches is then forecast whole from that table and the bundle, without any
+    fitting, and replaced, so a late row renews its own period's forecasts.
     """
-    cut = model.ctx.split.cut
-    buffer, forecasts = f"{base}/buffer", f"{base}/forecasts"
+    panel, forecasts = f"{base}/panel", VersionedTable(spark, f"{base}/forecasts")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.where(F.col("timestamp") >= F.lit(cut))
         if rows.isEmpty():  # training periods only: nothing to forecast
             return
-        merge_panel_batch(rows, buffer, f"{base}/quarantine", epoch)
-        touched = rows.select("timestamp").distinct()
-        periods = (spark.read.parquet(buffer).join(F.broadcast(touched), "timestamp", "left_semi")
-                   .select("timestamp", "id", *A, "y"))
-        out = test_components(model, periods).select(
-            "timestamp", "id", F.col("alpha_component").alias("y_hat"))
-        out = postprocess.winsorize_mad(out, "y_hat", ["timestamp"])
-        out = postprocess.center_forecast(out, "y_hat", ["timestamp"])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("timestamp").parquet(forecasts))
+        merge_panel_batch(rows, panel, f"{base}/quarantine", epoch)
+        periods = VersionedTable(spark, panel).parts_of(rows).select("timestamp", "id", *A)
+        forecasts.replace(bundle.forecast(periods, SEGMENTED))
 
     run_available(read_stream(spark, source, PANEL_SCHEMA, max_files_per_trigger), handle,
                   f"{base}/checkpoint")
-    if not path_exists(spark, forecasts):
+    found = forecasts.read()
+    if found is None:
         return spark.createDataFrame([], "timestamp int, id bigint, y_hat double")
-    return spark.read.parquet(forecasts).select("timestamp", "id", "y_hat")
+    return found.select("timestamp", "id", "y_hat")
 
 
 def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast test periods as they arrive, with the saved forecasters.  The stream keeps
+    to the version it began with; forecasters are only fitted where none are saved."""
     ctx = PanelContext(spark, root)
-    model = SegmentedFactorModel(ctx)
     source = ctx.tables.path("panel")
-    return forecast_stream(spark, model, source, _where(spark, "forecast_stream", source))
+    base, models = _where(spark, "forecast_stream", source), _where(spark, "forecast_bundle", source)
+    version = published(spark, base)
+    if version is None:
+        version = published(spark, models) or fit_bundle(ctx).save(models)
+        publish(spark, base, version)
+    return forecast_stream(spark, ForecastBundle.load(spark, models, version), ctx.split.cut, source, base)

@@ -1,16 +1,12 @@
 """Streaming maintenance of the forecast ledger and of backtest scores.
 
-* The ledger stream upserts every micro-batch into the latest-forecast table.
-* The period-score stream upserts the ledger, then recomputes the scores of
-  exactly the (run, period) pairs the batch touched, from the ledger and the
-  static truth, and rewrites those periods of the score table.  Scores are
-  recomputed from stored state, so replays and late submissions are exact.
-* The running-score stream keeps a constant-size state per run (moment sums
-  of its submitted forecasts, shifted by a per-run constant so a constant
-  forecast has exactly zero spread) and adds, per batch, the difference
-  between the new and the replaced forecasts of the keys that changed.  The
-  state carries the last applied batch id, written before the ledger, so a
-  replayed batch is never counted twice.
+Every micro-batch is merged into the latest-forecast ledger.  For scores, the
+moments of each run's submitted forecasts are kept per period: those of the
+periods that a batch touches are computed anew from the ledger and replaced.
+Scores by period follow from them directly, and a run's pooled score by merging
+its periods.  The state has one row per run and period, however many forecasts
+arrive.  Nothing is added up from batch to batch, so stops, replays and late
+submissions leave exact scores.
 """
 
 from __future__ import annotations
@@ -21,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators import scoring
-from factorframe.operators.normalize import small_table
 from factorframe.schema import FORECASTS_SCHEMA
 from factorframe.session import cut_lineage
-from factorframe.sources.ledger import (LEDGER_KEY, path_exists, merge_states, ledger_state,
-                                        read_ledger, upsert_ledger)
+from factorframe.sources.ledger import read_ledger, upsert_ledger
+from factorframe.sources.versions import VersionedTable
 from factorframe.streaming.sources import read_stream, run_available
 
 
@@ -36,176 +31,37 @@ def ingest_ledger_stream(spark: SparkSession, source: str, ledger: str, checkpoi
     return read_ledger(spark, ledger)
 
 
-# ---------------------------------------------------------------- per-period scores
+def _keep_summaries(spark: SparkSession, source: str, truth: DataFrame, ledger: str, summaries: str,
+                    checkpoint: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Moments of the submitted forecasts per run and period, after all that has arrived."""
+    table, by = VersionedTable(spark, summaries), ["run_id", "timestamp"]
 
-def _rewrite_periods(fresh: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` in the period-partitioned table at ``path``."""
-    spark = fresh.sparkSession
-    if path_exists(spark, path):
-        touched = fresh.select("timestamp").distinct()
-        current = (spark.read.parquet(path).join(F.broadcast(touched), "timestamp", "left_semi")
-                   .join(fresh.select(*keys), list(keys), "left_anti"))
-        merged = current.unionByName(fresh)
-    else:
-        merged = fresh
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("timestamp").parquet(path))
-
-
-def score_period_stream(spark: SparkSession, source: str, truth: DataFrame, ids: Sequence,
-                        ledger: str, scores: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the per-run, per-period R-score table current as submissions arrive."""
-    truth = cut_lineage(truth.select("timestamp", "id", "y"))
-    totals = small_table(scoring.truth_summary(truth, ["timestamp"]))
-    id_list = [int(i) for i in ids]
-    if not path_exists(spark, scores):
-        nothing = {c: F.lit(None).cast("double") for c in
-                   ["n_s", "mean_f_s", "m2_f_s", "sum_y_s", "sum_yy_s", "c_s", "sse_s"]}
-        baseline = scoring.with_runs(totals, id_list).withColumns(nothing).select(
-            "run_id", "timestamp", F.col("n").cast("bigint").alias("n"),
-            scoring.score_columns()[0])
-        _rewrite_periods(baseline, scores, ["run_id", "timestamp"])
+    def summarize(latest: DataFrame) -> DataFrame:
+        return scoring.submitted_summary(scoring.pair_with_truth(latest, truth), by)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         upsert_ledger(batch, ledger)
-        touched = (batch.select("run_id", "timestamp").distinct()
-                   .where(F.col("run_id").isin(id_list))
-                   .join(totals.select("timestamp"), "timestamp", "left_semi"))
-        touched = small_table(touched)
-        latest = read_ledger(spark, ledger).join(touched, ["run_id", "timestamp"], "left_semi")
-        sub = scoring.submitted_summary(scoring.pair_with_truth(latest, truth), ["run_id", "timestamp"])
-        fresh = (touched.join(totals, "timestamp").join(sub, ["run_id", "timestamp"], "left")
-                 .select("run_id", "timestamp", F.col("n").cast("bigint").alias("n"),
-                         scoring.score_columns()[0]))
-        _rewrite_periods(fresh, scores, ["run_id", "timestamp"])
+        periods = table.list_parts(batch)
+        table.replace(summarize(read_ledger(spark, ledger).where(F.col("timestamp").isin(periods))), periods)
 
     run_available(read_stream(spark, source, FORECASTS_SCHEMA, max_files_per_trigger), handle, checkpoint)
-    out = spark.read.parquet(scores)
-    return out.select("run_id", "timestamp", "n", "r_score")
-
-
-# ---------------------------------------------------------------- running pooled score
-
-STATE_COLUMNS = ["n_s", "s1", "s2", "sy", "syy", "syf", "sse"]
-
-
-def _state_schema() -> str:
-    return ("run_id bigint, shift double, epoch bigint, "
-            + ", ".join(f"{c} double" for c in STATE_COLUMNS))
-
+    found = table.read()
+    return summarize(read_ledger(spark, ledger).limit(0)) if found is None else found
 
-def _contributions(rows: DataFrame, f: str, sign: float) -> list:
-    """Signed moment contributions of forecast column ``f`` (NULL = not submitted)."""
-    y, v = F.col("y"), F.col(f)
-    d = v - F.col("shift")
-    on = v.isNotNull()
-    s = F.lit(sign)
 
-    def part(expr):
-        return F.when(on, expr * s).otherwise(F.lit(0.0))
-
-    return [part(F.lit(1.0)), part(d), part(d * d), part(y), part(y * y), part(y * d),
-            part((y - v) * (y - v))]
+def score_period_stream(spark: SparkSession, source: str, truth: DataFrame, ids: Sequence,
+                        ledger: str, summaries: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every run's R-score per period current as submissions arrive."""
+    truth = cut_lineage(truth.select("timestamp", "id", "y"))
+    kept = _keep_summaries(spark, source, truth, ledger, summaries, checkpoint, max_files_per_trigger)
+    return scoring.periods_from_summary(kept, truth, ids)
 
 
 def running_score_stream(spark: SparkSession, source: str, truth: DataFrame, ids: Sequence,
-                         ledger: str, state: str, checkpoint: str,
+                         ledger: str, summaries: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain per-run pooled score state and return the pooled scores."""
+    """Keep every run's pooled R-score and correlation current as submissions arrive."""
     truth = cut_lineage(truth.select("timestamp", "id", "y"))
-    id_list = [int(i) for i in ids]
-
-    def read_state() -> list:
-        latest = latest_state(spark, state)
-        return [] if latest is None else latest.collect()
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        current = {r["run_id"]: r for r in read_state()}
-        if any(r["epoch"] is not None and r["epoch"] >= epoch for r in current.values()):
-            upsert_ledger(batch, ledger)   # state already holds this batch
-            return
-        incoming = ledger_state(batch.where(F.col("run_id").isin(id_list)))
-        if path_exists(spark, ledger):
-            touched = incoming.select("timestamp").distinct()
-            old = (spark.read.parquet(ledger).join(F.broadcast(touched), "timestamp", "left_semi")
-                   .join(incoming.select(*LEDGER_KEY), LEDGER_KEY, "left_semi"))
-            new = merge_states(old.unionByName(incoming))
-            old_f = old.select(*LEDGER_KEY, F.col("w.y_hat").alias("f_old"))
-        else:
-            new = incoming
-            old_f = None
-        rows = new.select(*LEDGER_KEY, F.col("w.y_hat").alias("f_new"))
-        if old_f is not None:
-            rows = rows.join(old_f, LEDGER_KEY, "left")
-        else:
-            rows = rows.withColumn("f_old", F.lit(None).cast("double"))
-        nan_null = F.lit(None).cast("double")
-        rows = (rows.withColumn("f_new", F.nanvl("f_new", nan_null))
-                .withColumn("f_old", F.nanvl("f_old", nan_null))
-                .where(~F.col("f_new").eqNullSafe(F.col("f_old")))
-                .join(truth, ["timestamp", "id"]))
-        rows = cut_lineage(rows)
-        shifts = {r["run_id"]: r["shift"] for r in current.values() if r["shift"] is not None}
-        firsts = rows.groupBy("run_id").agg(F.min("f_new").alias("m")).collect()
-        for r in firsts:
-            if r["run_id"] not in shifts and r["m"] is not None:
-                shifts[r["run_id"]] = float(r["m"])
-        shift_df = small_table(spark.createDataFrame(
-            [(int(k), float(v)) for k, v in shifts.items()] or [(0, 0.0)], "run_id bigint, shift double"))
-        rows = rows.join(shift_df, "run_id", "left").fillna(0.0, subset=["shift"])
-        plus = _contributions(rows, "f_new", 1.0)
-        minus = _contributions(rows, "f_old", -1.0)
-        deltas = rows.groupBy("run_id").agg(
-            *[F.sum(p + m).alias(c) for p, m, c in zip(plus, minus, STATE_COLUMNS)]).collect()
-        delta_of = {r["run_id"]: r for r in deltas}
-        out = []
-        for run in id_list:
-            base = current.get(run)
-            vals = [float(base[c]) if base is not None else 0.0 for c in STATE_COLUMNS]
-            if run in delta_of:
-                vals = [v + float(delta_of[run][c]) for v, c in zip(vals, STATE_COLUMNS)]
-            out.append((run, shifts.get(run), int(epoch), *vals))
-        # a new state version per batch: earlier versions are never rewritten
-        spark.createDataFrame(out, _state_schema()).write.mode("overwrite").parquet(
-            f"{state}/version={int(epoch)}")
-        upsert_ledger(batch, ledger)
-
-    run_available(read_stream(spark, source, FORECASTS_SCHEMA, max_files_per_trigger), handle, checkpoint)
-    return pooled_from_state(spark, state, truth, id_list)
-
-
-def latest_state(spark: SparkSession, state: str) -> DataFrame | None:
-    """The newest state version (one row per run), or None before the first batch."""
-    if not path_exists(spark, state):
-        return None
-    versions = spark.read.parquet(state)
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else versions.where(F.col("version") == top).drop("version")
-
-
-def pooled_from_state(spark: SparkSession, state: str, truth: DataFrame, ids: Sequence) -> DataFrame:
-    totals = scoring.truth_summary(truth, []).first()
-    runs = spark.createDataFrame([(int(i),) for i in ids], "run_id bigint")
-    st = latest_state(spark, state)
-    if st is None:
-        st = spark.createDataFrame([], _state_schema())
-    n_s = F.coalesce(F.col("n_s"), F.lit(0.0))
-    s1, s2 = F.col("s1"), F.col("s2")
-    m2 = s2 - s1 * s1 / n_s
-    m2 = F.when(F.abs(m2) <= F.lit(1e-12) * F.abs(s2), F.lit(0.0)).otherwise(m2)
-    joined = F.broadcast(runs).join(st, "run_id", "left").select(
-        "run_id",
-        F.lit(totals["n"]).cast("bigint").alias("n"),
-        F.lit(totals["sum_y"]).cast("double").alias("sum_y"),
-        F.lit(totals["sum_yy"]).cast("double").alias("sum_yy"),
-        F.lit(totals["m2_y"]).cast("double").alias("m2_y"),
-        F.when(n_s > 0, n_s).alias("n_s"),
-        F.when(n_s > 0, F.col("shift") + s1 / n_s).alias("mean_f_s"),
-        F.when(n_s > 0, F.greatest(m2, F.lit(0.0))).alias("m2_f_s"),
-        F.when(n_s > 0, F.col("sy")).alias("sum_y_s"),
-        F.when(n_s > 0, F.col("syy")).alias("sum_yy_s"),
-        F.when(n_s > 0, F.col("syf") - F.col("sy") * s1 / n_s).alias("c_s"),
-        F.when(n_s > 0, F.col("sse")).alias("sse_s"))
-    return joined.select("run_id", "n", *scoring.score_columns())
+    kept = _keep_summaries(spark, source, truth, ledger, summaries, checkpoint, max_files_per_trigger)
+    return scoring.pooled_from_summary(scoring.merged_summary(kept, ["run_id"]), truth, ids)

@@ -7,9 +7,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from factorframe.operators import elastic_net as en
+from factorframe.operators.forecasting import ENSEMBLE, SEGMENTED, ForecastBundle
 from factorframe.plans import pipeline_jobs
 from factorframe.plans.context import PanelContext
 from factorframe.schema import PANEL_SCHEMA
+from factorframe.streaming.jobs import forecast_stream
 
 
 def _with_scrambled_test_returns(spark, sf_dir: str) -> str:
@@ -38,34 +41,42 @@ def test_class_ensemble_forecast_ignores_test_returns(spark, sf_dir):
     assert_same_rows(b, a.toPandas(), rel=1e-12, abs_tol=1e-15)
 
 
-def test_stream_forecast_equals_batch(spark, sf_dir):
-    from factorframe.plans.model_jobs import SegmentedFactorModel
-    from factorframe.streaming.jobs import forecast_stream
-    model = SegmentedFactorModel(PanelContext(spark, sf_dir))
-    batch = pipeline_jobs.segmented_forecasts(model).select("timestamp", "id", "y_hat")
-    streamed = forecast_stream(spark, model, f"{sf_dir}/panel.parquet", tempfile.mkdtemp(prefix="run-"))
-    assert_same_rows(streamed.select("timestamp", "id", "y_hat"), batch.toPandas(), rel=1e-9, abs_tol=1e-15)
+def test_saved_forecasters_forecast_as_in_memory(spark, sf_dir, monkeypatch):
+    """From saved tables: both kinds, a single period, and a stream that is stopped once."""
+    ctx, path = PanelContext(spark, sf_dir), tempfile.mkdtemp(prefix="run-")
+    fitted = pipeline_jobs.fit_bundle(ctx)
+    fitted.save(path)
+    first = ForecastBundle.load(spark, path)
+    assert {r["stage"] for r in first.terms.select("stage").distinct().collect()} == {
+        "market", "beta", "dispersion", "volatility", "alpha", "stack"}
+    monkeypatch.setattr(en, "fit_cv", None)  # nothing is fitted from here on
+    memory = {}
+    for kind, factors in ((SEGMENTED, pipeline_jobs.A), (ENSEMBLE, pipeline_jobs.B)):
+        rows = ctx.test(factors, with_target=False)
+        memory[kind] = fitted.forecast(rows, kind).toPandas()
+        assert memory[kind].y_hat.notna().mean() > 0.5  # short panel: one class has no model
+        assert_same_rows(first.forecast(rows, kind), memory[kind], rel=0, abs_tol=1e-17)
+        period = ctx.split.cut + 2
+        assert_same_rows(first.forecast(rows.where(F.col("timestamp") == period), kind),
+                         memory[kind][memory[kind].timestamp == period], rel=1e-9, abs_tol=1e-15)
 
-
-def test_stream_forecast_of_single_periods_survives_a_restart(spark, sf_dir):
-    """Periods arrive one file at a time, training periods first."""
-    from factorframe.plans.model_jobs import SegmentedFactorModel
-    from factorframe.streaming.jobs import forecast_stream
-    ctx = PanelContext(spark, sf_dir)
-    model = SegmentedFactorModel(ctx)
-    cut = ctx.split.cut
     folder, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
 
     def arrive(period: int) -> None:
         ctx.raw.where(F.col("timestamp") == period).coalesce(1).write.mode("append").parquet(folder)
 
+    cut = ctx.split.cut
     for period in (cut - 1, cut):
         arrive(period)
-    forecast_stream(spark, model, folder, base, max_files_per_trigger=1)
+    forecast_stream(spark, first, cut, folder, base, max_files_per_trigger=1)
     arrive(cut + 1)
-    streamed = forecast_stream(spark, model, folder, base, max_files_per_trigger=1)
-    batch = pipeline_jobs.segmented_forecasts(model).where(F.col("timestamp") <= cut + 1)
-    assert_same_rows(streamed, batch.select("timestamp", "id", "y_hat").toPandas(), rel=1e-9, abs_tol=1e-15)
+    streamed = forecast_stream(spark, first, cut, folder, base, max_files_per_trigger=1)
+    expected = memory[SEGMENTED][memory[SEGMENTED].timestamp <= cut + 1]
+    assert_same_rows(streamed, expected, rel=1e-9, abs_tol=1e-15)
+
+    fitted.terms = fitted.terms.where("stage = 'alpha'")
+    fitted.save(path)  # replaces what load finds
+    assert ForecastBundle.load(spark, path).terms.select("stage").distinct().count() == 1
 
 
 def test_fitted_forecasts_are_scored_by_period_and_as_a_whole(spark, sf_dir):

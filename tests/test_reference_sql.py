@@ -25,6 +25,8 @@ CASES = [
     ("factor_select", pj.factor_select, pj.FACTOR_SELECT_SQL),
     ("time_split", pj.time_split, pj.TIME_SPLIT_SQL),
     ("factor_stack", pj.factor_stack, pj.FACTOR_STACK_SQL),
+    ("factor_screen", pj.factor_screen, pj.FACTOR_SCREEN_SQL),
+    ("factor_drift", pj.factor_drift, pj.FACTOR_DRIFT_SQL),
 ]
 
 
@@ -84,6 +86,8 @@ SCORE_CASES = [
     ("score_export", sj.score_export, sj.SCORE_EXPORT_SQL),
     ("class_return_score", sj.class_return_score, sj.CLASS_RETURN_SCORE_SQL),
     ("forecast_reconcile", sj.forecast_reconcile, sj.FORECAST_RECONCILE_SQL),
+    ("forecast_portfolio", sj.forecast_portfolio, sj.FORECAST_PORTFOLIO_SQL),
+    ("run_blend_forecast", sj.run_blend_forecast, sj.RUN_BLEND_FORECAST_SQL),
     ("center_forecast", sj.center_forecast, sj.CENTER_FORECAST_SQL),
     ("winsorize_mad", sj.winsorize_mad, sj.WINSORIZE_MAD_SQL),
     ("backtest", sj.backtest, sj.BACKTEST_SQL),
