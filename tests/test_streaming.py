@@ -127,3 +127,38 @@ def test_ledger_upsert_is_idempotent(spark):
     assert_same_rows(got.select(*expected.columns), expected.toPandas())
     winner = got.where((F.col("run_id") == 1) & (F.col("timestamp") == 2) & (F.col("id") == 1)).first()
     assert winner["y_hat"] == 0.5 and winner["versions"] == 2
+
+
+@pytest.mark.parametrize("kind", ["panel", "ledger"])
+def test_a_stop_before_publication_loses_nothing(spark, monkeypatch, kind):
+    """The second batch's new files are written, but the job stops before they count."""
+    from factorframe.sources import versions
+    rows, late = _forecast_rows()
+    batches, schema = [rows, late], FORECASTS_SCHEMA
+    if kind == "panel":
+        schema = PANEL_SCHEMA
+        batches = [[_panel_row(0, 1, 0.01), _panel_row(0, 2, 0.02), _panel_row(1, 1, 0.03)],
+                   [_panel_row(0, 3, 0.04), _panel_row(0, 1, 0.01)]]
+    source, base = _files_source(spark, batches, schema), tempfile.mkdtemp(prefix="run-")
+
+    def run():
+        if kind == "panel":
+            return ingest_panel_stream(spark, source, f"{base}/t", f"{base}/q", f"{base}/c", 1)
+        return ingest_ledger_stream(spark, source, f"{base}/t", f"{base}/c", 1)
+
+    publish, calls = versions.publish, []
+
+    def stopped(*arguments):
+        calls.append(arguments)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        publish(*arguments)
+
+    monkeypatch.setattr(versions, "publish", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    left = versions.VersionedTable(spark, f"{base}/t").read()
+    assert left.count() == (3 if kind == "panel" else 12)
+    everything = spark.createDataFrame([row for batch in batches for row in batch], schema)
+    expected = clean_panel(everything) if kind == "panel" else latest_forecasts(everything)
+    assert_same_rows(run().select(*expected.columns), expected.toPandas())
