@@ -4,12 +4,13 @@ A rule names a host and the start of a path; it fits the host and all its
 subdomains.  Hosts are written with their labels reversed, so that a rule's key
 is a prefix of the keys it fits: the rule covers an interval of the key order,
 and the intervals of two rules are nested or apart.  A sweep over the sorted
-keys of rules and URLs therefore only has to know the innermost open interval:
-a rule's start opens it, its end returns to the rule around it.
+keys of rules and URLs therefore keeps a stack of open rules: a rule's start
+pushes it, its end pops it, and a URL is judged by the top.
 
-Equal URLs are judged once.  A URL takes part under its host and under every
-parent domain that has rules; domains with very many URLs are swept in several
-parts, each with the domain's rules.
+Equal URLs are judged once.  A rule with a path covers one interval in each
+subdomain, not one over all of them, so a URL takes part under its host and under
+every parent domain that has rules.  Domains with very many URLs are swept in
+several parts, each with the domain's rules.
 """
 
 from __future__ import annotations
@@ -56,7 +57,10 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 def _rule_events(rules: DataFrame) -> DataFrame:
     """Start and end of every rule's interval, with the rule that is innermost
-    from there on."""
+    from there on: the top of a stack that starts push to and ends pop from.
+
+    The running sum of pushes and pops is the stack's height.  What lies on top at
+    some height is the last rule that was pushed to it."""
     rules = (rules.where("verdict is not null and host is not null and path is not null")
              .groupBy(_parents(F.col("host"))[F.size(F.split("host", r"\.")) - 1].alias("domain"),
                       "path")
@@ -64,21 +68,18 @@ def _rule_events(rules: DataFrame) -> DataFrame:
     own = F.struct((F.length("host") + F.length("path")).alias("length"),
                    F.length("host").alias("host_length"),
                    F.concat("host", "path").alias("rule"), "verdict")
-    rules = rules.select("domain", "path", own.alias("own"))
-    starts = F.transform(F.sequence(F.lit(0), F.length("path")),
-                         lambda n: F.substring(F.col("path"), F.lit(1), n))
-    around = (rules.select("domain", "path", F.explode(starts).alias("outer_path"))
-              .where("outer_path != path")
-              .join(rules.select("domain", F.col("path").alias("outer_path"),
-                                 F.col("own").alias("outer")), ["domain", "outer_path"])
-              .groupBy("domain", "path").agg(F.max("outer").alias("outer")))
-    both = rules.join(around, ["domain", "path"], "left")
     # At one key, inner rules end before outer ones and all starts come before URLs.
-    return both.select("domain", F.explode(F.array(
-        F.struct(F.col("path").alias("key"), F.lit(0).alias("turn"), F.col("own").alias("open")),
+    events = rules.withColumn("own", own).select("domain", F.explode(F.array(
+        F.struct(F.col("path").alias("key"), F.lit(0).alias("turn"), F.lit(1).alias("step"),
+                 F.col("own").alias("pushed")),
         F.struct(F.concat("path", F.lit(AFTER_ALL)).alias("key"),
-                 (-F.length("path") - 1).alias("turn"), F.col("outer").alias("open")))
-    ).alias("event")).select("domain", "event.*")
+                 (-F.length("path") - 1).alias("turn"), F.lit(-1).alias("step"),
+                 F.lit(None).alias("pushed")))).alias("event")).select("domain", "event.*")
+    so_far = Window.orderBy("key", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    height = F.sum("step").over(so_far.partitionBy("domain"))
+    top = F.last("pushed", ignorenulls=True).over(so_far.partitionBy("domain", "height"))
+    return (events.withColumn("height", height)
+            .select("domain", "key", "turn", F.when(F.col("height") > 0, top).alias("open")))
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, *, default: str = "allow") -> DataFrame:
@@ -94,16 +95,19 @@ def judge_urls(urls: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     distinct = urls.select("url").where("url is not null").distinct()
     probes = (distinct.select("url", url_path(F.col("url")).alias("key"),
                               F.explode(_parents(url_host(F.col("url")))).alias("domain")))
-    governed = events.select("domain").distinct()
-    parts = (probes.select("domain").join(governed, "domain", "left_semi").groupBy("domain")
-             .agg(F.ceil(F.count(F.lit(1)) / URLS_PER_PART).cast("int").alias("parts")))
+    # Counted before the join, a hot domain is one row for each task that read it.
+    parts = (probes.groupBy("domain").agg(F.ceil(F.count(F.lit(1)) / URLS_PER_PART).cast("int")
+                                          .alias("parts"))
+             .join(events.select("domain").distinct(), "domain", "left_semi"))
     dealt = probes.join(parts, "domain").select(
         "domain", F.pmod(F.xxhash64("url"), F.col("parts")).cast("int").alias("part"), "key",
         F.lit(1).alias("turn"), F.lit(None).cast(events.schema["open"].dataType).alias("open"), "url")
     swept = (events.join(parts, "domain")
              .select("domain", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                      "key", "turn", "open", F.lit(None).cast("string").alias("url"))
-             .unionByName(dealt))
+             .unionByName(dealt)
+             # Rows that the joins left sorted by domain would otherwise stay together.
+             .repartition("domain", "part"))
     # An end that returns to no rule must still override what was open before it.
     along = Window.partitionBy("domain", "part").orderBy("key", "turn").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import numpy as np
 from factorframe.llm import archives, url_rules, vector_links, vector_search
@@ -36,6 +37,29 @@ def test_urls_are_judged_as_one_by_one(spark):
     assert url_rules.judge_urls(rows.limit(0), url_rules.rule_table(spark, RULES)).count() == 0
 
 
+def test_nested_rules_and_hot_domains(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "URLS_PER_PART", 40)
+    draw = np.random.default_rng(8)
+    paths = ["/" + "".join(draw.choice(["a", "b", "/"], draw.integers(0, 7))) for _ in range(500)]
+    rules = [("allow" if i % 2 else "block", host, path) for i, (host, path) in enumerate(
+        sorted({(("hot.com", "com")[i % 2], path[:5]) for i, path in enumerate(paths[:120])}))]
+    urls = spark.createDataFrame([(i, "http://hot.com" + path) for i, path in enumerate(paths)],
+                                 "page_id long, url string")
+    # Without broadcasts the joins deal both sides by domain, as they do with very many rules.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = url_rules.judge_urls(urls, url_rules.rule_table(spark, rules))
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        found = {r.page_id: (r.rule, r.verdict) for r in judged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"hashpartitioning\(domain#\d+, part#\d+", plan)
+    for i, path in enumerate(paths):
+        fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules if path.startswith(p)]
+        assert found[i] == max(fits, default=(0, 0, None, "allow"))[2:]
+
+
 def test_archives_return_every_payload(spark):
     payloads = [b"same", None, b"", b"x" * 3_000_001, b"same", b"\r\n\r\nWARC/1.1\r\n", b"same", b"last"]
     rows = [*enumerate(payloads), (7, b"last")]
