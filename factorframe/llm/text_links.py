@@ -297,3 +297,22 @@ def link_texts(documents: DataFrame, *, threshold: float = 0.8, n: int = 5,
                     (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1)
                     .alias("n_links"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
+
+
+def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    Options are those of :func:`link_texts`.  Repeated rows, which share both
+    ``doc_id`` and text, are kept once.  Documents whose text is null or has no
+    words are near nothing and stay, as do those without ``doc_id``.
+    """
+    kept = (link_texts(documents, **options).where("kept or doc_id is null")
+            .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("times")))
+    kept = cut_lineage(kept, "kept")
+
+    def found(ids: DataFrame) -> DataFrame:
+        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+    # Only repeated keys are compared by text; the other texts are not moved for it.
+    return found(kept.where("times = 1")).unionByName(
+        found(kept.where("times > 1")).dropDuplicates(["doc_id", "text"]))

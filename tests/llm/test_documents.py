@@ -3,9 +3,11 @@ made-up documents, with null, empty, repeated and very long texts."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +100,62 @@ def test_language_of_held_out_texts(spark):
     assert nothing.predict("words")[0] == "und"
 
 
+def test_language_scores_equal_plain_sums(spark):
+    rows = [(prose(i, 30, "abcdef" if i % 2 else "defghi"), "one" if i % 2 else "two") for i in range(40)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    seen: dict[int, dict[str, Counter]] = {n: {"one": Counter(), "two": Counter()} for n in range(6)}
+    for text, name in rows:
+        for word in text.split():
+            seen[0][name][word] += 1
+            for n in range(1, 6):
+                seen[n][name].update(f"<{word}>"[i:i + n] for i in range(len(word) + 3 - n))
+    known = {n: {t for t in {*both["one"], *both["two"]} if both["one"][t] + both["two"][t] >= 3}
+             for n, both in seen.items()}
+
+    def log_share(term: str, n: int, name: str) -> float:
+        return math.log((seen[n][name][term] + 0.5) / sum(seen[n][name][t] + 0.5 for t in known[n]))
+
+    def word_score(word: str, name: str) -> float:
+        if word in known[0]:
+            return log_share(word, 0, name)
+        for n in range(5, 0, -1):
+            parts = [f"<{word}>"[i:i + n] for i in range(len(word) + 3 - n)]
+            if parts := [part for part in parts if part in known[n]]:
+                return sum(log_share(part, n, name) for part in parts) / len(parts)
+        return 0.0
+
+    for text in [rows[0][0], "zzz", "abzz Defzzz", "ab ef gh hi", prose(77, 3, "defg"), prose(78, 2, "cdefgh")]:
+        one, two = (sum(word_score(word, name) for word in text.lower().split()) for name in ("one", "two"))
+        best, score = model.predict(text)
+        assert best == ("one" if one >= two else "two")
+        assert score == pytest.approx(1 / (1 + math.exp(-abs(one - two))))
+
+
+def test_quality_weights_equal_a_direct_fit(spark):
+    rows = [(i, prose(i, 10 + i % 50, "abC1$"[: 2 + i % 4])) for i in range(120)]
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string")).repartition(7)
+    labels = spark.createDataFrame([(i, int(i % 4 > 1)) for i in range(120)], "doc_id long, quality int")
+    model = quality.fit_quality_model(measured, labels, count=20)
+    statistics = np.array([quality.text_statistics(text) for _, text in rows])
+    assert model.features.center == pytest.approx(statistics.mean(axis=0))
+    x, y = model.features(statistics), np.array([i % 4 > 1 for i in range(120)], float)
+    # Ridge regression as least squares with one more row for each held-back weight.
+    held = np.diag([1.0] * 20 + [1e-3])
+    direct = np.linalg.lstsq(np.vstack([x, held]), np.concatenate([y, np.zeros(21)]), rcond=None)[0]
+    assert model.weights == pytest.approx(direct, abs=1e-6)
+
+
+def test_calibration_is_the_best_rising_fit():
+    draw = np.random.default_rng(4)
+    scores, labels, rows = np.arange(40.0), draw.random(40), draw.integers(1, 9, 40).astype(float)
+    steps, chances = quality.isotonic(scores, labels, rows)
+    mean = [[np.average(labels[a:b + 1], weights=rows[a:b + 1]) if a <= b else 0 for b in range(40)]
+            for a in range(40)]
+    best = [max(min(mean[a][b] for b in range(i, 40)) for a in range(i + 1)) for i in range(40)]
+    assert chances == pytest.approx(np.unique(np.round(best, 12)))
+    assert (np.diff(steps) > 0).all()
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 3 else "$$ ## ".join(prose(i, 60).split())) for i in range(240)]
     docs = spark.createDataFrame([*rows, (500, None), (501, "")], "doc_id long, text string")
