@@ -14,6 +14,7 @@ from factorframe.operators.split import find_split, period_slice, split_table
 from factorframe.plans import sqltext as q
 from factorframe.plans.context import PanelContext
 from factorframe.schema import CLASS_PRIMARY, FACTORS, SEGMENTED_FACTORS
+from factorframe.session import cut_lineage
 from factorframe.sources.panel import (as_clean_double, as_mapped_panel, clean_panel,
                                        factor_map, ingest_panel, table_location)
 from factorframe.sources.tables import Tables
@@ -132,37 +133,40 @@ def equity_curve(spark: SparkSession, root: str) -> DataFrame:
     return classes.equity_curve(class_returns(spark, root))
 
 
-def sample_panel(clean: DataFrame, rows: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_panel(panel: DataFrame, rows: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:
     """Seeded two-stage development sample: periods first, then entities.
 
-    With N rows over T periods keep round(sqrt(rows/N)·T) periods, then
-    round(rows/N2·I) of the I entities seen in them (N2 rows).  The draw orders
-    keys by a seeded hash, so it depends only on the seed and the data.  Both
-    chosen key sets are bounded by ``rows``, which is what makes broadcasting
-    them safe.
+    With N keys over T periods keep round(sqrt(rows/N)·T) periods, then
+    round(rows/N2·I) of the I entities seen in them (N2 keys).  The draw orders
+    keys by a seeded hash, so it depends only on the seed and the data.
+
+    Periods and entities are drawn from the two key columns alone; the panel's
+    other columns are read once, for the chosen rows.  Repeated rows count once
+    in the draw and are returned as they are; rows without a key are left out.
     """
-    stats = clean.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("timestamp").alias("t")).first()
-    n, t = int(stats["n"]), int(stats["t"])
-    if n == 0:
-        return clean.limit(0)
-    k = round(math.sqrt(rows / n) * t)
-    periods = clean.select("timestamp").distinct()
-    if k < t:
-        periods = periods.orderBy(F.xxhash64(F.lit(seed), "timestamp"), "timestamp").limit(k)
-    stage = clean.join(F.broadcast(periods), "timestamp", "left_semi")
-    stats2 = stage.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("id").alias("i")).first()
-    n2, ids = int(stats2["n"]), int(stats2["i"])
-    m = round(rows / n2 * ids) if n2 else 0
-    if m >= ids:
-        return stage
-    chosen = (stage.select("id").distinct()
-              .orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(m))
-    return stage.join(F.broadcast(chosen), "id", "left_semi")
+    keys = cut_lineage(panel.select("timestamp", "id").dropna().distinct(), "keys")
+
+    def drawn(found: DataFrame, column: str, count: int) -> DataFrame:
+        return cut_lineage(found.select(column).distinct().orderBy(
+            F.xxhash64(F.lit(seed), column), column).limit(count), "drawn")
+
+    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("timestamp").alias("t")).first()
+    chosen = panel.dropna(subset=["timestamp", "id"])
+    if stats.n == 0:
+        return chosen
+    k = round(math.sqrt(rows / stats.n) * stats.t)
+    if k < stats.t:
+        periods = drawn(keys, "timestamp", k)
+        keys = keys.join(periods, "timestamp", "left_semi")
+        chosen = chosen.join(periods, "timestamp", "left_semi")
+    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("id").alias("i")).first()
+    m = round(rows / stats.n * stats.i) if stats.n else 0
+    return chosen if m >= stats.i else chosen.join(drawn(keys, "id", m), "id", "left_semi")
 
 
 def panel_sample(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_panel(Tables(spark, root).panel())
-    return as_mapped_panel(sample_panel(clean))
+    """A development sample of about 200,000 clean panel rows."""
+    return as_mapped_panel(clean_panel(sample_panel(Tables(spark, root).panel())))
 
 
 # ---------------------------------------------------------------- watching factors

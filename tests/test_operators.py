@@ -205,6 +205,23 @@ def test_panel_sample_laws(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
 
 
+def test_panel_sample_reads_values_once(spark, tmp_path):
+    from factorframe.plans.panel_jobs import sample_panel
+    # a made-up panel whose first period is delivered twice, with two rows lacking a key
+    rows = [(t, i, float(t * 100 + i)) for t in [0, *range(10)] for i in range(20)]
+    rows += [(None, 1, 0.0), (1, None, 0.0)]
+    spark.createDataFrame(rows, "timestamp int, id bigint, y double").write.parquet(f"{tmp_path}/panel")
+    panel = spark.read.parquet(f"{tmp_path}/panel")
+    out = sample_panel(panel, rows=50, seed=42)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("y:double") == 1
+    found = {tuple(r) for r in out.select("timestamp", "id", "y").collect()}
+    once = sample_panel(panel.dropna().distinct(), rows=50, seed=42).select("timestamp", "id", "y")
+    assert len(found) == 50 and found == {tuple(r) for r in once.collect()}
+    assert sample_panel(panel, rows=10_000).count() == 220
+    assert sample_panel(panel.limit(0)).count() == 0
+
+
 def test_scores_with_total_of_worked_ledgers(spark):
     rows = [("a", 1, 1.0, 1.0), ("a", 1, 2.0, 2.0), ("a", 1, 3.0, 4.0),  # 1 - 1/2
             ("a", 2, 5.0, 5.0), ("a", 2, 5.0, 5.0),                      # all equal and right
