@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators.split import TimeSplit, find_split
+from factorframe.session import cut_lineage
 from factorframe.sources.panel import clean_panel
 from factorframe.sources.tables import Tables
 
@@ -45,3 +46,17 @@ class PanelContext:
 
     def labelled_train(self, factors: Sequence[str] | None = None) -> DataFrame:
         return self.train(factors).where(F.col("y").isNotNull())
+
+
+class TrainingRows(PanelContext):
+    """A panel given as rows that are all for training.  The factors that models need are
+    written once, since every stage of a fit reads them again."""
+
+    def __init__(self, rows: DataFrame, factors: Sequence[str]):
+        self.spark = rows.sparkSession
+        self.raw = cut_lineage(clean_panel(rows, factors), "training-rows")
+        count, first, last = self.raw.agg(
+            F.count_distinct("timestamp"), F.min("timestamp"), F.max("timestamp")).first()
+        if not count:
+            raise ValueError("no training rows with an id and a timestamp")
+        self.split = TimeSplit(count, last + 1, first, last)
