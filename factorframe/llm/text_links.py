@@ -306,13 +306,13 @@ def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     ``doc_id`` and text, are kept once.  Documents whose text is null or has no
     words are near nothing and stay, as do those without ``doc_id``.
     """
-    kept = (link_texts(documents, **options).where("kept or doc_id is null")
-            .groupBy(F.col("doc_id").alias("kept_id")).agg(F.count(F.lit(1)).alias("times")))
-    kept = cut_lineage(kept, "kept")
+    ids = cut_lineage(link_texts(documents, **options).groupBy(F.col("doc_id").alias("id")).agg(
+        F.count_if(F.expr("kept or doc_id is null")).alias("times")).where("times != 1"), "not-once")
 
-    def found(ids: DataFrame) -> DataFrame:
-        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        return documents.join(ids, documents["doc_id"].eqNullSafe(ids["id"]), how)
 
-    # Only repeated keys are compared by text; the other texts are not moved for it.
-    return found(kept.where("times = 1")).unionByName(
-        found(kept.where("times > 1")).dropDuplicates(["doc_id", "text"]))
+    # Fewer documents go than stay, so their ids are what is joined with: Spark can send
+    # those to the texts for longer.  Only repeated keys are compared by text.
+    return matched(ids, "left_anti").unionByName(
+        matched(ids.where("times > 1"), "left_semi").dropDuplicates(["doc_id", "text"]))
