@@ -5,32 +5,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorframe.functions.stats import pearson
 from factorframe.operators import ranks
 from factorframe.operators.normalize import small_table
 from factorframe.session import cut_lineage
 
 
-def mean_rank(value: str, group: Sequence[str]) -> Column:
-    """Rank from 1 within the group; equal values share their mean rank."""
-    return (F.rank().over(Window.partitionBy(*group).orderBy(value))
-            + (F.count(F.lit(1)).over(Window.partitionBy(*group, value)) - 1) / 2)
+FACTORS_AT_ONCE = 12  # factors of a period that meet in one group of rows
+
+
+def by_factors(rows: DataFrame, keys: Sequence[str], factors: Sequence[str]) -> DataFrame:
+    """Wide rows in pieces: ``keys``, the number of the piece's first factor and the
+    piece's values as an array.  A piece costs one row, not one for each factor."""
+    pieces = [F.struct(F.lit(at).alias("at"), F.array(*factors[at:at + FACTORS_AT_ONCE]).alias("values"))
+              for at in range(0, len(factors), FACTORS_AT_ONCE)]
+    return rows.select(*keys, F.inline(F.array(*pieces)))
 
 
 def factor_screen(labelled: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Rank correlation of each factor with ``y`` within periods, summed up per factor.
 
     A period counts where neither side is constant.  Rows without the factor take
-    no part in its ranks.
+    no part in its ranks.  One group holds a dozen factors of one period, so what a
+    task needs follows from the number of entities, not from the length of the history.
     """
-    period = ["factor", "timestamp"]
-    long = (labelled.select("timestamp", "y", *factors)
-            .unpivot(["timestamp", "y"], list(factors), "factor", "value").where("value is not null"))
-    ranked = long.select(*period, mean_rank("value", period).alias("a"), mean_rank("y", period).alias("b"))
-    found = ranked.groupBy(*period).agg(pearson("a", "b").alias("ic")).where("ic is not null")
+    factors = list(factors)
+
+    def correlate(group: pa.Table) -> pa.Table:
+        def ranked(values):
+            """Ranks from 0; equal values share their mean rank."""
+            _, of, counts = np.unique(values, return_inverse=True, return_counts=True)
+            return (np.cumsum(counts) - (counts + 1) / 2)[of]
+
+        first = group.column("at")[0].as_py()
+        y = group.column("y").to_numpy()
+        matrix = group.column("values").combine_chunks().flatten().to_numpy(
+            zero_copy_only=False).reshape(len(y), -1)
+        found = []
+        for at, column in enumerate(matrix.T, first):
+            present = ~np.isnan(column)
+            if present.any():
+                a, b = ranked(column[present]), ranked(y[present])
+                a, b = a - a.mean(), b - b.mean()
+                if a.any() and b.any():
+                    found.append((factors[at], a @ b / np.sqrt((a @ a) * (b @ b))))
+        return pa.table({"factor": pa.array([name for name, _ in found], pa.string()),
+                         "ic": pa.array([ic for _, ic in found], pa.float64())})
+
+    found = (by_factors(labelled, ["timestamp", "y"], factors).groupBy("timestamp", "at")
+             .applyInArrow(correlate, "factor string, ic double"))
     per_factor = found.groupBy("factor").agg(
         F.count("ic").alias("periods"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("sd_ic"),
         F.avg((F.col("ic") > 1e-9).cast("double")).alias("positive_share"))
