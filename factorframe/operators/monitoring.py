@@ -3,14 +3,14 @@ the models were fitted."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorframe.operators import ranks
 from factorframe.operators.normalize import small_table
 from factorframe.session import cut_lineage
 
@@ -68,45 +68,102 @@ def factor_screen(labelled: DataFrame, factors: Sequence[str]) -> DataFrame:
         t_stat.alias("t_stat"), "positive_share")
 
 
-def factor_drift(train: DataFrame, test: DataFrame, factors: Sequence[str]) -> DataFrame:
+def factor_drift(train: DataFrame, test: DataFrame, factors: Sequence[str],
+                 values_per_bin: int = 1_000_000) -> DataFrame:
     """Distance of every period of ``test`` from ``train``, by factor: missing values,
     values outside the range seen in training, and the largest difference between
     the two cumulative distributions (Kolmogorov-Smirnov).
 
-    Values are counted before they are sorted, and sorted in bins, so neither a
-    frequent value nor a long history gathers in one task.
+    Values travel once, as arrays of distinct values with their counts, to the bin of
+    their factor that compares them, so neither a frequent value nor a long history
+    gathers in one task.  Approximate cut points only balance the bins.
     """
-    def counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        long = rows.select(*keys, *factors).unpivot(list(keys), list(factors), "factor", "value")
-        return ranks.value_counts(long, ["factor", *keys])
-
-    now = cut_lineage(counted(test, ["timestamp"]), "test-counts")
-    known = counted(train.withColumn("of", F.lit(0)), ["of"]).drop("of")
-    seen = ranks.running_counts(known.unionByName(now.select("factor", "value", F.lit(0).alias("k")))
-                                .groupBy("factor", "value").agg(F.sum("k").alias("k")), ["factor"])
-    seen = seen.select("factor", "value", F.col("below").alias("before"), (F.col("below") + F.col("k")).alias("upto"),
-                       F.col("n").alias("trained"))
-    period = Window.partitionBy("factor", "timestamp")
-    upto = F.sum("k").over(period.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    both = now.join(seen, ["factor", "value"]).withColumns({"own_upto": upto, "present": F.sum("k").over(period)})
-
-    def apart(own: Column, trained: str) -> Column:
-        return F.abs(own / F.col("present") - F.try_divide(F.col(trained), F.col("trained")))
-
-    outside = (F.col("upto") == 0) | (F.col("before") == F.col("trained"))
-    moved = both.groupBy("factor", "timestamp").agg(
-        F.max("present").alias("present"), F.max("trained").alias("trained"),
-        F.sum(F.when(outside, F.col("k")).otherwise(0)).alias("outside"),
-        F.max(F.greatest(apart(F.col("own_upto"), "upto"),
-                         apart(F.col("own_upto") - F.col("k"), "before"))).alias("distance"))
-    sizes = small_table(test.groupBy("timestamp").agg(F.count(F.lit(1)).alias("rows")))
-    shares = train.agg(F.count(F.lit(1)).alias("all"), *[F.count(f).alias(f) for f in factors]).unpivot(
-        ["all"], list(factors), "factor", "present").select(
-        "factor", (1 - F.try_divide("present", "all")).alias("train_missing_share"))
-    comparable = F.coalesce(F.col("trained") > 0, F.lit(False))
-    every = sizes.withColumn("factor", F.explode(F.array(*map(F.lit, factors))))
-    return (every.join(F.broadcast(shares), "factor").join(moved, ["factor", "timestamp"], "left").select(
-        "factor", "timestamp", "rows",
-        (1 - F.coalesce("present", F.lit(0)) / F.col("rows")).alias("missing_share"), "train_missing_share",
-        F.when(comparable, F.col("outside") / F.col("present")).alias("outside_share"),
-        F.when(comparable, F.col("distance")).alias("distance")))
+    factors = list(factors)
+    train = cut_lineage(train.select(*factors), "training-factors")
+    test = cut_lineage(test.select("timestamp", *factors), "test-factors")
+    total = train.count()
+    bins = max(1, math.ceil(total / values_per_bin))
+    steps = [at / bins for at in range(1, bins)] or [0.5]
+    seen = train.agg(*[F.struct(
+        F.count(f).alias("n"), F.min(f).alias("least"), F.max(f).alias("most"),
+        F.percentile_approx(f, steps, max(1000, 10 * bins)).alias("cuts")).alias(f) for f in factors]).first()
+    trained = [seen[f]["n"] for f in factors]
+    limits = [(seen[f]["least"], seen[f]["most"]) for f in factors]
+    cuts = [np.unique(seen[f]["cuts"] or []) if bins > 1 else np.empty(0) for f in factors]
+
+    def packed(columns, first: int, timestamp: int | None = None) -> dict:
+        """Distinct values and their counts, one row per factor and bin."""
+        found = {name: [] for name in ("at", "bin", "timestamp", "present", "before", "outside", "values", "counts")}
+        for at, column in enumerate(columns, first):
+            values, counts = np.unique(column[~np.isnan(column)], return_counts=True)
+            if not trained[at] or not len(values):
+                continue
+            upto, start = np.cumsum(counts), 0
+            outside = np.where((values < limits[at][0]) | (values > limits[at][1]), counts, 0)
+            for number, end in enumerate([*np.searchsorted(values, cuts[at], side="right"), len(values)]):
+                if end > start:
+                    row = (at, number, timestamp, upto[-1], upto[start] - counts[start], outside[start:end].sum(),
+                           values[start:end], counts[start:end])
+                    for name, value in zip(found, row):
+                        found[name].append(value)
+                start = end
+        return found
+
+    types = pa.schema([("at", pa.int32()), ("bin", pa.int32()), ("timestamp", pa.int32()), ("present", pa.int64()),
+                       ("before", pa.int64()), ("outside", pa.int64()), ("values", pa.list_(pa.float64())),
+                       ("counts", pa.list_(pa.int64()))])
+    schema = ("at int, bin int, timestamp int, present long, before long, outside long, "
+              "values array<double>, counts array<long>")
+
+    def pack_training(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(
+                packed([column.to_numpy(zero_copy_only=False) for column in batch.columns], 0), types)
+
+    def pack_period(group: pa.Table) -> pa.Table:
+        matrix = group.column("values").combine_chunks().flatten().to_numpy(
+            zero_copy_only=False).reshape(len(group), -1)
+        return pa.Table.from_pydict(
+            packed(matrix.T, group.column("at")[0].as_py(), group.column("timestamp")[0].as_py()), types)
+
+    def compare(group: pa.Table) -> pa.Table:
+        """Per period, the extremes of the difference within the bin, as if no training value
+        were in lower bins; and one row without a period for the bin's training values."""
+        at, number = group.column("at")[0].as_py(), group.column("bin")[0].as_py()
+        group = group.combine_chunks()
+        training = group.filter(group.column("timestamp").is_null())
+        values, counts = [training.column(name).combine_chunks().flatten().to_numpy() for name in ("values", "counts")]
+        order = np.argsort(values)
+        values, upto = values[order], np.append(0, np.cumsum(counts[order]))
+        rows = [(None, int(upto[-1]), 0, None, None)]
+        for row in group.filter(group.column("timestamp").is_valid()).to_batches():
+            columns = [row.column(name) for name in ("timestamp", "present", "before", "outside", "values", "counts")]
+            for timestamp, present, before, outside, own, k in zip(*columns):
+                own, k = own.values.to_numpy(), k.values.to_numpy()
+                own_upto = before.as_py() + np.cumsum(k)
+                apart = np.concatenate([
+                    own_upto / present.as_py() - upto[np.searchsorted(values, own, side="right")] / trained[at],
+                    (own_upto - k) / present.as_py() - upto[np.searchsorted(values, own, side="left")] / trained[at]])
+                rows.append((timestamp.as_py(), 0, outside.as_py(), apart.max(), apart.min()))
+        kinds = {"timestamp": pa.int32(), "k": pa.int64(), "outside": pa.int64(), "most": pa.float64(),
+                 "least": pa.float64()}
+        return pa.table({"factor": pa.array([factors[at]] * len(rows)), "bin": pa.array([number] * len(rows), pa.int32()),
+                         **{name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), zip(*rows))}})
+
+    periods = by_factors(test, ["timestamp"], factors).groupBy("timestamp", "at").applyInArrow(pack_period, schema)
+    found = cut_lineage(train.mapInArrow(pack_training, schema).unionByName(periods).groupBy("at", "bin").applyInArrow(
+        compare, "factor string, bin int, timestamp int, k long, outside long, most double, least double"), "drift")
+    lower = Window.partitionBy("factor").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    lower_share = found.where("timestamp is null").select("factor", "bin", (
+        F.coalesce(F.sum("k").over(lower), F.lit(0)) / F.sum("k").over(Window.partitionBy("factor"))).alias("lower"))
+    moved = found.where("timestamp is not null").join(small_table(lower_share), ["factor", "bin"]).groupBy(
+        "factor", "timestamp").agg(F.sum("outside").alias("outside"), F.max(F.greatest(
+            F.abs(F.col("most") - F.col("lower")), F.abs(F.col("least") - F.col("lower")))).alias("distance"))
+    sizes = test.groupBy("timestamp").agg(F.count(F.lit(1)).alias("rows"), *[F.count(f).alias(f) for f in factors])
+    shares = train.sparkSession.createDataFrame(
+        [(f, 1 - n / total if total else None) for f, n in zip(factors, trained)],
+        "factor string, train_missing_share double")
+    return (sizes.unpivot(["timestamp", "rows"], factors, "factor", "present").join(F.broadcast(shares), "factor")
+            .join(moved, ["factor", "timestamp"], "left").select(
+                "factor", "timestamp", "rows", (1 - F.col("present") / F.col("rows")).alias("missing_share"),
+                "train_missing_share", (F.col("outside") / F.col("present")).alias("outside_share"), "distance"))
