@@ -4,25 +4,29 @@ clean projections of it."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.operators.split import TimeSplit, find_split
+from factorframe.schema import FACTORS, KEYS, TARGET
 from factorframe.session import cut_lineage
 from factorframe.sources.panel import clean_panel
 from factorframe.sources.tables import Tables
 
 
 class PanelContext:
-    """The panel of a folder.  A given ``split`` and ``last`` period replace the panel's own."""
+    """The panel of a folder.  A given ``split`` and ``last`` period replace the panel's own.
+    ``written`` are its clean rows, if a table has them already."""
 
     def __init__(self, spark: SparkSession, root: str, split: TimeSplit | None = None,
-                 last: int | None = None):
+                 last: int | None = None, written: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.last = last
+        self.written = written if last is None or written is None else written.where(F.col("timestamp") <= last)
         if split:
             self.split = split
 
@@ -35,8 +39,18 @@ class PanelContext:
     def split(self) -> TimeSplit:
         return find_split(self.raw)
 
+    def stored(self, factors: Sequence[str]) -> PanelContext:
+        """The same panel with the clean rows of these factors written once.  Every stage of
+        a fit reads them again, and would clean them again."""
+        found = copy(self)
+        found.written = cut_lineage(self.clean(list(dict.fromkeys(factors))), "clean-panel")
+        return found
+
     def clean(self, factors: Sequence[str] | None = None, with_target: bool = True) -> DataFrame:
-        return clean_panel(self.raw, factors, with_target)
+        if self.written is None:
+            return clean_panel(self.raw, factors, with_target)
+        return self.written.select(*KEYS, *(FACTORS if factors is None else factors),
+                                   *([TARGET] if with_target else []))
 
     def train(self, factors: Sequence[str] | None = None, with_target: bool = True) -> DataFrame:
         return self.split.train(self.clean(factors, with_target))
@@ -54,7 +68,7 @@ class TrainingRows(PanelContext):
 
     def __init__(self, rows: DataFrame, factors: Sequence[str]):
         self.spark = rows.sparkSession
-        self.raw = cut_lineage(clean_panel(rows, factors), "training-rows")
+        self.raw = self.written = cut_lineage(clean_panel(rows, factors), "training-rows")
         count, first, last = self.raw.agg(
             F.count_distinct("timestamp"), F.min("timestamp"), F.max("timestamp")).first()
         if not count:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factorframe.operators.forecasting import SEGMENTED, ForecastBundle
 from factorframe.plans.context import PanelContext
-from factorframe.plans.model_jobs import A
+from factorframe.plans.model_jobs import A, B
 from factorframe.plans.pipeline_jobs import fit_bundle
 from factorframe.plans.score_jobs import ScoreContext
 from factorframe.schema import PANEL_SCHEMA
@@ -96,6 +96,6 @@ def stream_forecast(spark: SparkSession, root: str) -> DataFrame:
     base, models = _where(spark, "forecast_stream", source), _where(spark, "forecast_bundle", source)
     version = published(spark, base)
     if version is None:
-        version = published(spark, models) or fit_bundle(ctx).save(models)
+        version = published(spark, models) or fit_bundle(ctx.stored(A + B)).save(models)
         publish(spark, base, version)
     return forecast_stream(spark, ForecastBundle.load(spark, models, version), ctx.split.cut, source, base)
