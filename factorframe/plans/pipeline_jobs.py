@@ -15,8 +15,10 @@ groups by using one fold per group (at least two).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,18 +108,18 @@ def segmented_forecasts(model: SegmentedFactorModel) -> DataFrame:
 
 
 def segmented_factor_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root)))
+    return segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root).stored(A)))
 
 
 def forecast_components(spark: SparkSession, root: str) -> DataFrame:
-    model = SegmentedFactorModel(PanelContext(spark, root))
+    model = SegmentedFactorModel(PanelContext(spark, root).stored(A))
     return training_components(model).select("timestamp", "id", "y", *COMPONENTS)
 
 
 def component_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """R-score of each component forecast, out-of-fold on the training half
     ('cv') and on the held-out test half ('test')."""
-    model = SegmentedFactorModel(PanelContext(spark, root))
+    model = SegmentedFactorModel(PanelContext(spark, root).stored(A))
     parts = []
     for sample, rows in (("cv", training_components(model)), ("test", test_components(model))):
         long = (rows.where(F.col("y").isNotNull()).select("y", *COMPONENTS)
@@ -281,7 +283,7 @@ def fit_bundle(ctx: PanelContext) -> ForecastBundle:
 def forecast_bundle_restore(spark: SparkSession, root: str) -> DataFrame:
     """Save both fitted forecasters, read them back, and forecast the test half from
     the saved tables and the test features alone."""
-    ctx = PanelContext(spark, root)
+    ctx = PanelContext(spark, root).stored(A + B)
     path = table_location(spark, "forecast_bundle", ctx.tables.path("panel"))
     bundle = ForecastBundle.load(spark, path, fit_bundle(ctx).save(path))
     parts = [bundle.forecast(ctx.test(factors, with_target=False), kind).select(F.lit(kind).alias("kind"), "*")
@@ -292,7 +294,7 @@ def forecast_bundle_restore(spark: SparkSession, root: str) -> DataFrame:
 def stored_run_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Test-half forecasts of every stored run, from raw factors to the final forecast.
     Medians and value ranges come from the training half; nothing is fitted to returns."""
-    ctx = PanelContext(spark, root)
+    ctx = PanelContext(spark, root).stored(A + B)
     kinds = ctx.tables.runs().select("run_id", "kind")
 
     def models(kind: str) -> forecasting.StoredModels:
@@ -311,21 +313,28 @@ def stored_run_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def walk_forward_forecast(spark: SparkSession, root: str, blocks: int = 5) -> DataFrame:
     """Forecast the test half in consecutive blocks of periods, each with a segmented
-    model fitted anew on everything before it."""
-    ctx = PanelContext(spark, root)
+    model fitted anew on everything before it.  Blocks don't need each other, so they are
+    worked on at the same time."""
+    ctx = PanelContext(spark, root).stored(A)
     periods = sorted(row[0] for row in ctx.clean([], with_target=False).select("timestamp").distinct().collect())
     start = periods.index(ctx.split.cut)
-    test, parts = periods[start:], []
-    for block in range(blocks):
+    test = periods[start:]
+
+    def forecast(block: int) -> DataFrame | None:
         own = [p for at, p in enumerate(test) if at * blocks // len(test) == block]
-        if own:
-            earlier = periods[:periods.index(own[0])]
-            split = TimeSplit(len(earlier) + len(own), own[0], earlier[0], earlier[-1])
-            rows = segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root, split, own[-1])))
-            parts.append(cut_lineage(rows.select(
-                *KEYS, F.lit(block).alias("block"), F.lit(earlier[-1]).alias("trained_through"), "y", "y_hat"),
-                "walk-forward"))
-    return reduce(DataFrame.union, parts)
+        if not own:
+            return None
+        earlier = periods[:periods.index(own[0])]
+        split = TimeSplit(len(earlier) + len(own), own[0], earlier[0], earlier[-1])
+        rows = segmented_forecasts(SegmentedFactorModel(PanelContext(spark, root, split, own[-1], ctx.written)))
+        return cut_lineage(rows.select(
+            *KEYS, F.lit(block).alias("block"), F.lit(earlier[-1]).alias("trained_through"), "y", "y_hat"),
+            "walk-forward")
+
+    with ThreadPoolExecutor(blocks) as at_once:
+        running = [at_once.submit(inheritable_thread_target(spark)(forecast), block) for block in range(blocks)]
+        parts = [block.result() for block in running]
+    return reduce(DataFrame.union, [part for part in parts if part is not None])
 
 
 # ---------------------------------------------------------------- class-ensemble reports
@@ -333,7 +342,7 @@ def walk_forward_forecast(spark: SparkSession, root: str, blocks: int = 5) -> Da
 def class_ensemble_train(spark: SparkSession, root: str) -> DataFrame:
     """All models of the class ensemble: one row per segment, stage and term.  The class
     column is the same for all rows of a class and no term of its models."""
-    stages = ClassEnsembleModel(PanelContext(spark, root)).stages()
+    stages = ClassEnsembleModel(PanelContext(spark, root).stored(B)).stages()
     rows = [(segment, stage, *row) for stage, (fit, _) in stages.items()
             for segment, *row in en.coefficient_rows(fit.result)
             if segment == POOLED or row[2] != CLASS_PRIMARY]
@@ -344,7 +353,7 @@ def class_ensemble_train(spark: SparkSession, root: str) -> DataFrame:
 def class_ensemble_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Penalties, sparsity and fit quality of each of the ensemble's models; a model that
     could not be fitted has its row count only."""
-    stages = ClassEnsembleModel(PanelContext(spark, root)).stages()
+    stages = ClassEnsembleModel(PanelContext(spark, root).stored(B)).stages()
     sizes = [(segment, stage, fit.sizes.get(segment, 0)) for stage, (fit, _) in stages.items()
              for segment in (nj.CLASS_SEGMENTS if stage != "stack" else [POOLED])]
     found = reduce(DataFrame.unionByName, [
@@ -356,13 +365,13 @@ def class_ensemble_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_ensemble_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return ClassEnsembleModel(PanelContext(spark, root)).forecasts()
+    return ClassEnsembleModel(PanelContext(spark, root).stored(B)).forecasts()
 
 
 def fitted_forecast_score(spark: SparkSession, root: str) -> DataFrame:
     """Scores of both fitted forecasts per test period and over the whole half.
     Rows without a forecast count as a forecast of 0."""
-    ctx = PanelContext(spark, root)
+    ctx = PanelContext(spark, root).stored(A + B)
     forecasts = {"segmented_factor": segmented_forecasts(SegmentedFactorModel(ctx)),
                  "class_ensemble": ClassEnsembleModel(ctx).forecasts()}
     ledgers = [rows.where(F.col("y").isNotNull()).select(
@@ -374,7 +383,7 @@ def fitted_forecast_score(spark: SparkSession, root: str) -> DataFrame:
 def stack_nonnegative(spark: SparkSession, root: str) -> DataFrame:
     """Blend weights of the pooled and class forecasts (non-negative, no
     intercept), with the chosen penalties."""
-    model = ClassEnsembleModel(PanelContext(spark, root))
+    model = ClassEnsembleModel(PanelContext(spark, root).stored(B))
     rows = [(l1, a, t, w) for _, l1, a, t, w in en.coefficient_rows(model.stack.result)]
     names = {"pooled": "pooled", "class": "class"}
     rows = [(l1, a, names.get(t, t), w) for l1, a, t, w in rows]
